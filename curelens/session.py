@@ -46,9 +46,7 @@ def shared_dir(spark: SparkSession) -> str:
     session without it is an error, because a machine-local folder would not be
     visible to the executors.
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
