@@ -41,3 +41,30 @@ def spec(spark: SparkSession, base_dir: str) -> FeatureSpec:
     return feature_spec(table(spark, base_dir, "loan_features"),
                         table(spark, base_dir, "model_features"),
                         table(spark, base_dir, "feature_catalogue"))
+
+
+# Reference SQL (DuckDB, tables registered as views by name) shared by the
+# checks of the evaluation jobs: the master score table, the day labels and
+# the labelled score rows.
+MASTER_CTE = """master AS (
+  SELECT loan_id, full_date, model_name, user_id, model_version, pred_pd, scored_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY loan_id, full_date, model_name ORDER BY scored_at DESC) AS rn
+    FROM model_scores) WHERE rn = 1)"""
+
+LABELS_CTE = """labels AS (
+  SELECT LOAN_ID, day, AUTO_CURE_FLAG, USER_TYPE FROM (
+    SELECT LOAN_ID, CAST(FULL_DATE AS DATE) AS day, AUTO_CURE_FLAG, USER_TYPE,
+           row_number() OVER (PARTITION BY LOAN_ID, CAST(FULL_DATE AS DATE)
+                              ORDER BY LOADED_AT DESC, FULL_DATE DESC) AS rn
+    FROM loan_features WHERE FULL_DATE IS NOT NULL) WHERE rn = 1)"""
+
+SCORED_CTE = """scored AS (
+  SELECT m.*, CAST(m.full_date AS DATE) AS day, l.AUTO_CURE_FLAG AS label, l.USER_TYPE AS user_type
+  FROM master m LEFT JOIN labels l ON l.LOAN_ID = m.loan_id AND l.day = CAST(m.full_date AS DATE))"""
+
+USABLE = "label IS NOT NULL AND pred_pd IS NOT NULL AND NOT isnan(pred_pd)"
+
+
+def with_scored(*ctes: str) -> str:
+    """``WITH master, labels, scored, <ctes>``."""
+    return "WITH " + ",\n".join([MASTER_CTE, LABELS_CTE, SCORED_CTE, *ctes]) + "\n"

@@ -17,8 +17,8 @@ from curelens.functions.grid import score_band
 from curelens.functions.numbers import trim_ascii
 from curelens.operators import ranking, thresholds
 from curelens.operators.scored import usable
-from curelens.plans.common import (CHALLENGER_MODEL, MAIN_MODEL, TARGET_COVERAGE, master_scores,
-                                   scored_rows, table)
+from curelens.plans.common import (CHALLENGER_MODEL, MAIN_MODEL, MASTER_CTE, TARGET_COVERAGE, USABLE,
+                                   master_scores, scored_rows, table, with_scored)
 
 
 def threshold_sweep(spark: SparkSession, base_dir: str, model: str = MAIN_MODEL,
@@ -223,3 +223,164 @@ def approx_score_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1
         F.percentile_approx("pred_pd", qs, accuracy).alias("_v"))
     return agg.select("model_name", F.posexplode("_v").alias("_i", "value")).select(
         "model_name", F.element_at(F.array(*[F.lit(q) for q in qs]), F.col("_i") + 1).alias("q"), "value")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating the results of the jobs above by brute force.
+
+_SWEEP_CTES = (
+    "s AS (SELECT * FROM scored WHERE model_name = 'DS_MODEL')",
+    "grid AS (SELECT CAST(k AS INTEGER) AS k, k * CAST(0.001 AS DOUBLE) AS threshold FROM range(1000) t(k))",
+    "tot AS (SELECT count(*) AS n FROM s)",
+    """sweep AS (
+  SELECT g.k, g.threshold, CAST(count(s.pred_pd) AS BIGINT) AS flagged,
+         CAST(count(s.pred_pd) FILTER (WHERE s.label = 1) AS BIGINT) AS flagged_pos
+  FROM grid g LEFT JOIN s ON s.pred_pd >= g.threshold AND NOT isnan(s.pred_pd)
+  GROUP BY g.k, g.threshold)""",
+    """sweep_out AS (
+  SELECT k, threshold, flagged,
+         CASE WHEN (SELECT n FROM tot) > 0 THEN flagged / (SELECT n FROM tot) ELSE 0.0 END AS coverage,
+         CASE WHEN flagged > 0 THEN flagged_pos / flagged ELSE 0.0 END AS precision
+  FROM sweep)""",
+    """chosen AS (SELECT threshold, coverage, flagged FROM sweep_out WHERE coverage >= 0.35
+               ORDER BY coverage, threshold LIMIT 1)""",
+)
+
+THRESHOLD_SWEEP_SQL = with_scored(*_SWEEP_CTES) + "SELECT * FROM sweep_out"
+
+THRESHOLD_SELECT_SQL = with_scored(*_SWEEP_CTES) + "SELECT * FROM chosen"
+
+THRESHOLD_CANDIDATES_SQL = with_scored(*_SWEEP_CTES) + """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY coverage, threshold) AS INTEGER) AS rank,
+         k, threshold, flagged, coverage, precision
+  FROM sweep_out WHERE coverage >= 0.35) WHERE rank <= 50"""
+
+DECISION_FLAG_SQL = with_scored(*_SWEEP_CTES) + """
+SELECT loan_id, full_date, model_name, pred_pd,
+       CASE WHEN pred_pd > (SELECT threshold FROM chosen) AND NOT isnan(pred_pd) THEN 1 ELSE 0 END AS flag
+FROM s"""
+
+PRECISION_RECALL_SQL = with_scored(*_SWEEP_CTES, """f AS (
+  SELECT label, CASE WHEN pred_pd > (SELECT threshold FROM chosen) AND NOT isnan(pred_pd) THEN 1 ELSE 0 END AS flag
+  FROM s WHERE label IS NOT NULL)""", """c AS (
+  SELECT CAST(count(*) FILTER (WHERE flag = 1 AND label = 1) AS BIGINT) AS tp,
+         CAST(count(*) FILTER (WHERE flag = 1 AND label <> 1) AS BIGINT) AS fp,
+         CAST(count(*) FILTER (WHERE flag = 0 AND label = 1) AS BIGINT) AS fn,
+         CAST(count(*) FILTER (WHERE flag = 0 AND label <> 1) AS BIGINT) AS tn FROM f)""") + """
+SELECT tp, fp, fn, tn,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0.0 END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0.0 END AS recall FROM c"""
+
+# AUC by counting (positive, negative) pairs, ties one half.
+_PAIR_AUC = """SELECT {keys} CAST(count(*) FILTER (WHERE label = 1) AS BIGINT) AS positives,
+       CAST(count(*) FILTER (WHERE label <> 1) AS BIGINT) AS negatives FROM u {group}"""
+
+ROC_AUC_GINI_SQL = with_scored(
+    f"u AS (SELECT pred_pd, label FROM scored WHERE model_name = 'DS_MODEL' AND {USABLE})",
+    """pairs AS (SELECT sum(CASE WHEN p.pred_pd > n.pred_pd THEN 1.0 WHEN p.pred_pd = n.pred_pd THEN 0.5
+                                ELSE 0.0 END) AS wins
+              FROM u p JOIN u n ON p.label = 1 AND n.label <> 1)""",
+    "pn AS (" + _PAIR_AUC.format(keys="", group="") + ")") + """
+SELECT positives, negatives,
+       CASE WHEN positives > 0 AND negatives > 0 THEN (SELECT wins FROM pairs) / (positives * negatives) END AS auc,
+       CASE WHEN positives > 0 AND negatives > 0 THEN 2 * (SELECT wins FROM pairs) / (positives * negatives) - 1 END AS gini
+FROM pn"""
+
+ROC_CURVE_SQL = with_scored(
+    f"u AS (SELECT pred_pd, label FROM scored WHERE model_name = 'DS_MODEL' AND {USABLE})",
+    "pn AS (" + _PAIR_AUC.format(keys="", group="") + ")") + """
+SELECT CAST('inf' AS DOUBLE) AS threshold,
+       CASE WHEN (SELECT negatives FROM pn) > 0 THEN 0.0 END AS fpr,
+       CASE WHEN (SELECT positives FROM pn) > 0 THEN 0.0 END AS tpr
+UNION ALL
+SELECT d.pred_pd,
+       CASE WHEN (SELECT negatives FROM pn) > 0
+            THEN (SELECT count(*) FROM u WHERE u.label <> 1 AND u.pred_pd >= d.pred_pd) / (SELECT negatives FROM pn) END,
+       CASE WHEN (SELECT positives FROM pn) > 0
+            THEN (SELECT count(*) FROM u WHERE u.label = 1 AND u.pred_pd >= d.pred_pd) / (SELECT positives FROM pn) END
+FROM (SELECT DISTINCT pred_pd FROM u) d"""
+
+KS_STATISTIC_SQL = with_scored(
+    f"u AS (SELECT model_name, day, pred_pd, label FROM scored WHERE {USABLE})",
+    """pn AS (SELECT model_name, day, count(*) FILTER (WHERE label = 1) AS p,
+                     count(*) FILTER (WHERE label <> 1) AS n FROM u GROUP BY ALL)""",
+    """pts AS (
+  SELECT d.model_name, d.day, d.pred_pd AS s,
+         abs((SELECT count(*) FROM u WHERE u.model_name = d.model_name AND u.day = d.day
+                AND u.label = 1 AND u.pred_pd >= d.pred_pd) * pn.n
+           - (SELECT count(*) FROM u WHERE u.model_name = d.model_name AND u.day = d.day
+                AND u.label <> 1 AND u.pred_pd >= d.pred_pd) * pn.p) AS gap, pn.p, pn.n
+  FROM (SELECT DISTINCT model_name, day, pred_pd FROM u) d JOIN pn USING (model_name, day))""") + """
+SELECT model_name, day,
+       CASE WHEN min(p) > 0 AND min(n) > 0 THEN max(gap) / (min(p) * min(n)) END AS ks,
+       CASE WHEN min(p) > 0 AND min(n) > 0 THEN min(s) FILTER (WHERE gap = (SELECT max(gap) FROM pts q
+            WHERE q.model_name = pts.model_name AND q.day = pts.day)) END AS ks_score
+FROM pts GROUP BY model_name, day"""
+
+SCORE_BAND_GAINS_SQL = with_scored(
+    f"""u AS (SELECT model_name, label, least(floor(pred_pd * 10), 9) AS band FROM scored
+         WHERE {USABLE} AND pred_pd >= 0 AND pred_pd <= 1)""",
+    """b AS (SELECT model_name, CAST(band AS INTEGER) AS band, CAST(count(*) AS BIGINT) AS rows,
+                  CAST(count(*) FILTER (WHERE label = 1) AS BIGINT) AS positives FROM u GROUP BY ALL)""") + """
+SELECT model_name, band, rows, positives, positives / rows AS cure_rate,
+       sum(rows) OVER (PARTITION BY model_name ORDER BY band DESC) / sum(rows) OVER (PARTITION BY model_name) AS cum_row_share,
+       CASE WHEN sum(positives) OVER (PARTITION BY model_name) > 0
+            THEN sum(positives) OVER (PARTITION BY model_name ORDER BY band DESC)
+                 / sum(positives) OVER (PARTITION BY model_name) END AS cum_positive_share
+FROM b"""
+
+_GROUP_AUC = """SELECT {keys}, CAST(count(*) FILTER (WHERE label = 1) AS BIGINT) AS positives,
+  CAST(count(*) FILTER (WHERE label <> 1) AS BIGINT) AS negatives,
+  (SELECT sum(CASE WHEN p.s > n.s THEN 1.0 WHEN p.s = n.s THEN 0.5 ELSE 0.0 END)
+     FROM {src} p JOIN {src} n ON p.label = 1 AND n.label <> 1 AND {join}) AS wins
+FROM {src} o GROUP BY {keys}"""
+
+GINI_BY_SEGMENT_SQL = with_scored(
+    f"""seg AS (SELECT pred_pd AS s, label,
+          CASE WHEN upper(trim(user_type)) IS NULL OR upper(trim(user_type)) IN ('', '--') THEN 'MISSING'
+               ELSE upper(trim(user_type)) END AS segment
+        FROM scored WHERE model_name = 'DS_MODEL' AND {USABLE})""",
+    "a AS (" + _GROUP_AUC.format(keys="segment", src="seg", join="p.segment = o.segment AND n.segment = o.segment") + ")") + """
+SELECT segment, positives + negatives AS rows, positives,
+       CASE WHEN positives > 0 AND negatives > 0 THEN wins / (positives * negatives) END AS auc,
+       CASE WHEN positives > 0 AND negatives > 0 THEN 2 * wins / (positives * negatives) - 1 END AS gini
+FROM a"""
+
+MODEL_VERSION_COMPARISON_SQL = with_scored(
+    f"v AS (SELECT model_name, model_version, pred_pd AS s, label FROM scored WHERE {USABLE})",
+    "a AS (" + _GROUP_AUC.format(keys="model_name, model_version", src="v",
+                                 join="p.model_name = o.model_name AND n.model_name = o.model_name "
+                                      "AND p.model_version = o.model_version AND n.model_version = o.model_version") + ")",
+    "span AS (SELECT model_name, model_version, min(day) AS first_day, max(day) AS last_day FROM scored GROUP BY ALL)") + """
+SELECT model_name, model_version, first_day, last_day,
+       CAST(coalesce(positives + negatives, 0) AS BIGINT) AS rows, CAST(coalesce(positives, 0) AS BIGINT) AS positives,
+       CASE WHEN positives > 0 AND negatives > 0 THEN wins / (positives * negatives) END AS auc,
+       CASE WHEN positives > 0 AND negatives > 0 THEN 2 * wins / (positives * negatives) - 1 END AS gini
+FROM span LEFT JOIN a USING (model_name, model_version)"""
+
+CHAMPION_CHALLENGER_AUC_SQL = with_scored(
+    f"""pair AS (
+  SELECT loan_id, day, max(pred_pd) FILTER (WHERE model_name = 'DS_MODEL') AS s_ds,
+         max(pred_pd) FILTER (WHERE model_name = 'ANALYTICS_MODEL') AS s_anl, max(label) AS label
+  FROM scored WHERE {USABLE} AND model_name IN ('DS_MODEL', 'ANALYTICS_MODEL') GROUP BY loan_id, day)""",
+    "both_ AS (SELECT * FROM pair WHERE s_ds IS NOT NULL AND s_anl IS NOT NULL)",
+    """a AS (SELECT o.day, CAST(count(*) AS BIGINT) AS rows, count(*) FILTER (WHERE label = 1) AS p,
+                  count(*) FILTER (WHERE label <> 1) AS n,
+          (SELECT sum(CASE WHEN x.s_ds > y.s_ds THEN 1.0 WHEN x.s_ds = y.s_ds THEN 0.5 ELSE 0.0 END)
+             FROM both_ x JOIN both_ y ON x.label = 1 AND y.label <> 1 AND x.day = o.day AND y.day = o.day) AS w_ds,
+          (SELECT sum(CASE WHEN x.s_anl > y.s_anl THEN 1.0 WHEN x.s_anl = y.s_anl THEN 0.5 ELSE 0.0 END)
+             FROM both_ x JOIN both_ y ON x.label = 1 AND y.label <> 1 AND x.day = o.day AND y.day = o.day) AS w_anl
+        FROM both_ o GROUP BY o.day)""") + """
+SELECT day, rows, CASE WHEN p > 0 AND n > 0 THEN w_ds / (p * n) END AS auc_ds,
+       CASE WHEN p > 0 AND n > 0 THEN w_anl / (p * n) END AS auc_anl,
+       CASE WHEN p > 0 AND n > 0 THEN (w_ds - w_anl) / (p * n) END AS auc_diff
+FROM a"""
+
+EXPOSURE_BY_SCORE_BAND_SQL = "WITH " + MASTER_CTE + """,
+m AS (SELECT loan_id, least(floor(pred_pd * 10), 9) AS band FROM master
+      WHERE model_name = 'DS_MODEL' AND CAST(full_date AS DATE) = DATE '2026-05-20'
+        AND pred_pd IS NOT NULL AND NOT isnan(pred_pd) AND pred_pd >= 0 AND pred_pd <= 1)
+SELECT CAST(m.band AS INTEGER) AS band, CAST(count(l.loan_id) AS BIGINT) AS loans, sum(l.principal) AS principal,
+       CAST(count(*) FILTER (WHERE l.loan_id IS NULL) AS BIGINT) AS unmatched
+FROM m LEFT JOIN loans l ON l.loan_id = m.loan_id GROUP BY m.band"""

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curelens.operators import allocation, dedup
-from curelens.plans.common import CHALLENGER_MODEL, MAIN_MODEL, SPLIT_DATE, day_labels, master_scores, table
+from curelens.plans.common import (CHALLENGER_MODEL, MAIN_MODEL, MASTER_CTE, SPLIT_DATE, day_labels,
+                                   master_scores, table)
 from curelens.session import work_path
 from curelens.sinks.tables import publish, read_published, upsert_latest
 from curelens.sources.tables import as_date, in_date_window
@@ -132,3 +133,7 @@ def ab_test_allocation(spark: SparkSession, base_dir: str, day="2026-05-20", arm
     publish(picked, f"{root}/allocation")
     ranked.unpersist()
     return read_published(spark, f"{root}/allocation")
+
+
+# Reference SQL (DuckDB): the latest score per loan, day and model.
+MASTER_SCORES_UPSERT_SQL = "WITH " + MASTER_CTE + "\nSELECT * FROM master"
