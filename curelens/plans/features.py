@@ -131,3 +131,53 @@ def label_rate_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count("AUTO_CURE_FLAG").cast("long").alias("labelled"),
         F.count_if(F.col("AUTO_CURE_FLAG") == 1).cast("long").alias("cured"))
     return agg.withColumn("cure_rate", F.when(F.col("labelled") > 0, F.col("cured") / F.col("labelled")))
+
+
+# Reference SQL (DuckDB) for the jobs above.
+TIME_SPLIT_SQL = """
+SELECT LOAN_ID, FULL_DATE, LOADED_AT,
+       CASE WHEN FULL_DATE <= TIMESTAMP '2026-05-15 00:00:00' THEN 'train' ELSE 'oot' END AS part
+FROM loan_features WHERE FULL_DATE IS NOT NULL"""
+
+LOAN_DAY_DEDUP_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY LOAN_ID, FULL_DATE ORDER BY LOADED_AT DESC) AS rn
+  FROM loan_features) WHERE rn = 1"""
+
+FEATURE_WINDOW_SCAN_SQL = """
+SELECT * FROM loan_features
+WHERE CAST(FULL_DATE AS DATE) >= DATE '2026-03-01' AND CAST(FULL_DATE AS DATE) < DATE '2026-06-01'"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+SELECT CAST(FULL_DATE AS DATE) AS day, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE CAST(LOADED_AT AS DATE) > CAST(FULL_DATE AS DATE) + 1) AS BIGINT) AS late,
+       CAST(max(CAST(LOADED_AT AS DATE) - CAST(FULL_DATE AS DATE)) AS INTEGER) AS max_delay_days,
+       max(LOADED_AT) AS last_loaded_at
+FROM loan_features GROUP BY 1"""
+
+LABEL_RATE_BY_DAY_SQL = "WITH cur AS (" + LOAN_DAY_DEDUP_SQL + """)
+SELECT CAST(FULL_DATE AS DATE) AS day, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(AUTO_CURE_FLAG) AS BIGINT) AS labelled,
+       CAST(count(*) FILTER (WHERE AUTO_CURE_FLAG = 1) AS BIGINT) AS cured,
+       CASE WHEN count(AUTO_CURE_FLAG) > 0
+            THEN count(*) FILTER (WHERE AUTO_CURE_FLAG = 1) / count(AUTO_CURE_FLAG) END AS cure_rate
+FROM cur GROUP BY 1"""
+
+_SPARK_TYPE = """CASE column_type WHEN 'BIGINT' THEN 'bigint' WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string'
+  WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'INTEGER' THEN 'int' WHEN 'DATE' THEN 'date'
+  WHEN 'BOOLEAN' THEN 'boolean' ELSE lower(column_type) END"""
+
+FEATURE_TYPE_RESOLUTION_SQL = f"""
+WITH cols AS (SELECT column_name, {_SPARK_TYPE} AS physical_type
+              FROM (DESCRIBE SELECT * FROM loan_features)),
+cat AS (SELECT variables, bool_or(Type = 'Categorical') AS c, bool_or(Type = 'Numerical') AS n
+        FROM feature_catalogue GROUP BY variables)
+SELECT cols.column_name,
+       CASE WHEN cat.c THEN 'Categorical' WHEN cat.n THEN 'Numerical' ELSE 'Others' END AS logical_type,
+       physical_type
+FROM cols LEFT JOIN cat ON cat.variables = cols.column_name"""
+
+FEATURE_LIST_LOAD_SQL = """
+WITH cols AS (SELECT column_name FROM (DESCRIBE SELECT * FROM loan_features))
+SELECT m.position, m.variables, EXISTS (SELECT 1 FROM cols WHERE cols.column_name = m.variables) AS in_table
+FROM model_features m"""

@@ -155,3 +155,26 @@ def pca_variance_components(spark: SparkSession, base_dir: str, target: float =
             for k in range(p)]
     wide.unpersist()
     return spark.createDataFrame(rows, "k int, explained double, cumulative double, selected boolean")
+
+
+# Reference SQL (DuckDB) for the score drift jobs.
+_SCORE_BINS = """WITH master AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY loan_id, full_date, model_name
+                                              ORDER BY scored_at DESC) AS rn FROM model_scores) WHERE rn = 1),
+v AS (SELECT model_name, CAST(full_date AS DATE) AS day, least(floor(pred_pd * 10), 9) AS bin,
+             CAST(full_date AS DATE) >= DATE '2026-03-01' AND CAST(full_date AS DATE) < DATE '2026-04-01' AS base
+      FROM master WHERE pred_pd IS NOT NULL AND NOT isnan(pred_pd) AND pred_pd >= 0 AND pred_pd <= 1),
+ac AS (SELECT model_name, day, bin, count(*) AS c FROM v GROUP BY ALL),
+a AS (SELECT model_name, day, bin, c / sum(c) OVER (PARTITION BY model_name, day) AS a FROM ac),
+ec AS (SELECT model_name, bin, count(*) AS c FROM v WHERE base GROUP BY ALL),
+e AS (SELECT model_name, bin, c / sum(c) OVER (PARTITION BY model_name) AS e FROM ec),
+days AS (SELECT DISTINCT model_name, day FROM v),
+has AS (SELECT DISTINCT model_name FROM e)
+SELECT d.model_name, d.day,
+       CASE WHEN d.model_name IN (SELECT model_name FROM has) THEN coalesce(
+         (SELECT sum({term}) FROM a JOIN e USING (model_name, bin)
+          WHERE a.model_name = d.model_name AND a.day = d.day AND a.a > 0 AND e.e > 0), 0.0) END AS {name}
+FROM days d"""
+
+SCORE_PSI_SQL = _SCORE_BINS.format(term="(a.a - e.e) * ln(a.a / e.e)", name="psi")
+KL_DIVERGENCE_SQL = _SCORE_BINS.format(term="a.a * ln(a.a / e.e)", name="kl")

@@ -137,3 +137,12 @@ def ab_test_allocation(spark: SparkSession, base_dir: str, day="2026-05-20", arm
 
 # Reference SQL (DuckDB): the latest score per loan, day and model.
 MASTER_SCORES_UPSERT_SQL = "WITH " + MASTER_CTE + "\nSELECT * FROM master"
+
+MODULE_SCORE_ASSEMBLY_SQL = "WITH " + MASTER_CTE + """
+SELECT loan_id, full_date,
+       max(pred_pd) FILTER (WHERE model_name = 'TXN_MODULE') AS txn_score,
+       max(pred_pd) FILTER (WHERE model_name = 'SMS_MODULE') AS sms_score,
+       max(pred_pd) FILTER (WHERE model_name = 'BUREAU_MODULE') AS bureau_score,
+       CAST(count(pred_pd) AS INTEGER) AS modules
+FROM master WHERE model_name IN ('TXN_MODULE', 'SMS_MODULE', 'BUREAU_MODULE')
+GROUP BY loan_id, full_date"""

@@ -2,7 +2,7 @@
 
 import pytest
 
-from curelens.plans import evaluation, scores
+from curelens.plans import evaluation, features, history, monitoring, repayments, runs, scores
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -20,6 +20,27 @@ CASES = [
     ("champion_challenger_auc", evaluation.champion_challenger_auc, evaluation.CHAMPION_CHALLENGER_AUC_SQL),
     ("exposure_by_score_band", evaluation.exposure_by_score_band, evaluation.EXPOSURE_BY_SCORE_BAND_SQL),
     ("master_scores_upsert", scores.master_scores_upsert, scores.MASTER_SCORES_UPSERT_SQL),
+    ("module_score_assembly", scores.module_score_assembly, scores.MODULE_SCORE_ASSEMBLY_SQL),
+    ("rolling_dpd_entries", history.rolling_dpd_entries, history.ROLLING_DPD_ENTRIES_SQL),
+    ("days_since_dpd_level", history.days_since_dpd_level, history.DAYS_SINCE_DPD_LEVEL_SQL),
+    ("loan_episode_summary", history.loan_episode_summary, history.LOAN_EPISODE_SUMMARY_SQL),
+    ("roll_rate_matrix", history.roll_rate_matrix, history.ROLL_RATE_MATRIX_SQL),
+    ("user_exposure_rollup", history.user_exposure_rollup, history.USER_EXPOSURE_ROLLUP_SQL),
+    ("repayment_dedup", repayments.repayment_dedup, repayments.REPAYMENT_DEDUP_SQL),
+    ("daily_repayment_totals", repayments.daily_repayment_totals, repayments.DAILY_REPAYMENT_TOTALS_SQL),
+    ("repayment_channel_totals", repayments.repayment_channel_totals, repayments.REPAYMENT_CHANNEL_TOTALS_SQL),
+    ("repayment_outcome_merge", repayments.repayment_outcome_merge, repayments.REPAYMENT_OUTCOME_MERGE_SQL),
+    ("scoring_start_date", runs.scoring_start_date, runs.SCORING_START_DATE_SQL),
+    ("run_log_health", runs.run_log_health, runs.RUN_LOG_HEALTH_SQL),
+    ("time_split", features.time_split, features.TIME_SPLIT_SQL),
+    ("loan_day_dedup", features.loan_day_dedup, features.LOAN_DAY_DEDUP_SQL),
+    ("feature_window_scan", features.feature_window_scan, features.FEATURE_WINDOW_SCAN_SQL),
+    ("late_arrival_report", features.late_arrival_report, features.LATE_ARRIVAL_REPORT_SQL),
+    ("label_rate_by_day", features.label_rate_by_day, features.LABEL_RATE_BY_DAY_SQL),
+    ("feature_type_resolution", features.feature_type_resolution, features.FEATURE_TYPE_RESOLUTION_SQL),
+    ("feature_list_load", features.feature_list_load, features.FEATURE_LIST_LOAD_SQL),
+    ("score_psi", monitoring.score_psi, monitoring.SCORE_PSI_SQL),
+    ("kl_divergence", monitoring.kl_divergence, monitoring.KL_DIVERGENCE_SQL),
 ]
 
 
