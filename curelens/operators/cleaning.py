@@ -75,11 +75,12 @@ def feature_cleaning(df: DataFrame, spec: FeatureSpec) -> DataFrame:
             num, txt = imputed_numeric(n, spec.physical[n]), F.lit(None).cast("string")
         else:
             num, txt = coerced(n, spec.physical[n]), F.lit(None).cast("string")
-        cells.append(F.struct(F.lit(lt).alias("logical_type"), num.alias("numeric_value"),
-                              txt.alias("text_value")).alias(n))
-    wide = df.select(*keys, *cells)
-    stacked = wide.unpivot(keys, list(spec.names), "feature", "_cell")
-    return stacked.select(*keys, "feature", "_cell.logical_type", "_cell.numeric_value", "_cell.text_value")
+        cells.append(F.struct(F.lit(n).alias("feature"), F.lit(lt).alias("logical_type"),
+                              num.alias("numeric_value"), txt.alias("text_value")))
+    # explode(array(struct)) rather than unpivot: the array's element type merges
+    # the null flags of nested fields, so a null value is never read as 0.
+    stacked = df.select(*keys, F.explode(F.array(*cells)).alias("_cell"))
+    return stacked.select(*keys, "_cell.feature", "_cell.logical_type", "_cell.numeric_value", "_cell.text_value")
 
 
 def clean_wide(df: DataFrame, spec: FeatureSpec, prefix: str = "") -> DataFrame:
