@@ -181,3 +181,35 @@ FEATURE_LIST_LOAD_SQL = """
 WITH cols AS (SELECT column_name FROM (DESCRIBE SELECT * FROM loan_features))
 SELECT m.position, m.variables, EXISTS (SELECT 1 FROM cols WHERE cols.column_name = m.variables) AS in_table
 FROM model_features m"""
+
+
+def feature_base_build(spark: SparkSession, base_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
+    """Rebuild the overdue loan-day feature rows that the loan master and the
+    repayment feed determine (days past due under a 30-day instalment cycle,
+    repayments by channel, bounces, DPD entries, recency and climbs)."""
+    from curelens.operators.feature_base import feature_table
+    from curelens.operators.dedup import repayment_dedup
+    loans = table(spark, base_dir, "loans")
+    reps = repayment_dedup(table(spark, base_dir, "repayments"))
+    return feature_table(loans, reps, as_date(start), as_date(end))
+
+
+def csv_manifest_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Round trip of the model's manifests through headed CSV, as they are kept in
+    object storage: the feature list and catalogue are written as CSV and read
+    back with fixed schemas; the feature list comes back in file order."""
+    from curelens.session import fresh_path
+    from curelens.sources import schemas
+    from curelens.sources.tables import read_csv_manifest
+    root = fresh_path(spark, "manifests")
+    flist = table(spark, base_dir, "model_features").orderBy("position").coalesce(1)
+    flist.select("variables", "position").write.option("header", True).csv(f"{root}/feature_list")
+    table(spark, base_dir, "feature_catalogue").coalesce(1).write.option("header", True).csv(f"{root}/catalogue")
+    back = read_csv_manifest(spark, f"{root}/feature_list", schemas.MODEL_FEATURES)
+    cat = read_csv_manifest(spark, f"{root}/catalogue", schemas.FEATURE_CATALOGUE)
+    types = resolve_types(table(spark, base_dir, "loan_features"), cat).select(
+        F.col("column_name").alias("variables"), "logical_type")
+    return (back.withColumn("file_order", F.monotonically_increasing_id())
+            .join(F.broadcast(types), "variables", "left")
+            .select("file_order", "position", "variables",
+                    F.coalesce("logical_type", F.lit("Others")).alias("logical_type")))

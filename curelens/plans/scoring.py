@@ -179,3 +179,27 @@ def result_backfill_restart(spark: SparkSession, base_dir: str, first="2026-05-0
         raise ValueError("nothing to backfill")
     cols = ["RUN_DAY"] + [c for c in done.columns if c != "RUN_DAY"]
     return done.where(F.col("RUN_DAY").between(F.lit(d0), F.lit(d1))).select(*cols)
+
+
+def batch_score(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score every loan-feature row with the stored model: row keys and PRED_PD."""
+    rows = table(spark, base_dir, "loan_features")
+    scored, _ = score_rows(spark, base_dir, rows, model_path)
+    return scored.select("LOAN_ID", "FULL_DATE", "LOADED_AT", M.SCORE)
+
+
+def incremental_scan(spark: SparkSession, base_dir: str, run_id: int | None = None,
+                     end="2026-05-31") -> DataFrame:
+    """Loan-feature rows from a run's data start date (from the run log) up to ``end``."""
+    start = run_start_date(spark, base_dir, run_id, before=end)
+    return feature_window_scan(spark, base_dir, min(start, as_date(end)), end)
+
+
+def table_truncate(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """Empty the published daily result table, keeping its schema; no-op when absent.
+    Returns the table as it is afterwards."""
+    from curelens.sinks.tables import truncate_published
+    table_path = table_path or result_path(spark, base_dir, "daily_scoring")
+    truncate_published(spark, table_path)
+    current = read_published(spark, table_path)
+    return current if current is not None else spark.createDataFrame([], "LOAN_ID long")
