@@ -52,27 +52,47 @@ def score_drift(scores: DataFrame, baseline_filter: Column, bands: int = 10) ->
 
 
 def decile_edges(values: DataFrame, group: Sequence[str] = ("feature",), value: str = "value",
-                 parts: int = 10) -> DataFrame:
+                 parts: int = 10, coarse_bins: int = 64) -> DataFrame:
     """Exact bin edges per group: q_j (j = 1..parts-1) is the smallest value v with
     at least j/parts of the group's values <= v.  Equal edges merge.
 
-    Values are first counted per distinct value (partial aggregation); a running
-    count per group then marks the values where some j/parts is first reached.
+    Running counts over a group's distinct values are built in two levels, so
+    no window partition holds a whole group:
+
+    1. values are counted per distinct value (partial aggregation);
+    2. approximate quantiles (one sketch per group) cut each group's values
+       into ``coarse_bins`` ordered ranges of similar row counts;
+    3. per-range totals (at most ``coarse_bins`` rows per group) give each
+       range its offset, and a window per (group, range) finishes the count.
+
     Output: group columns plus ``edges`` (sorted distinct array, at most
     ``parts - 1`` values per group).
     """
     g = list(group)
-    counts = values.where(F.col(value).isNotNull()).groupBy(*g, F.col(value).alias("v")).agg(
-        F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy(*g).orderBy("v")
-    run = counts.select(*g, "v", F.sum("c").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
-                        F.sum("c").over(Window.partitionBy(*g)).alias("n"))
-    # j is first reached at v when parts*(cum - c) < j*n <= parts*cum, i.e. the
+    present = values.where(F.col(value).isNotNull())
+    counts = present.groupBy(*g, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    probs = [i / coarse_bins for i in range(1, coarse_bins)]
+    # One row per group (coarse_bins - 1 bounds each): bounded by the number of groups.
+    bounds = present.groupBy(*g).agg(F.array_distinct(
+        F.percentile_approx(value, probs, 10 * coarse_bins)).alias("_bounds"))
+    ranged = counts.join(F.broadcast(bounds), g).withColumn(
+        "_r", F.size(F.filter("_bounds", lambda x: x < F.col("v")))).drop("_bounds")
+    per_range = ranged.groupBy(*g, "_r").agg(F.sum("c").alias("_rc"))
+    order = Window.partitionBy(*g).orderBy("_r")
+    offsets = per_range.select(
+        *g, "_r", F.coalesce(F.sum("_rc").over(order.rowsBetween(Window.unboundedPreceding, -1)),
+                             F.lit(0)).alias("_off"),
+        F.sum("_rc").over(Window.partitionBy(*g)).alias("n"))
+    within = Window.partitionBy(*g, "_r").orderBy("v")
+    upto = F.sum("c").over(within.rowsBetween(Window.unboundedPreceding, 0))
+    before = F.coalesce(F.sum("c").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    run = ranged.join(offsets, [*g, "_r"]).select(
+        *g, "v", "n", (F.col("_off") + upto).alias("cum"), (F.col("_off") + before).alias("prev"))
+    # j is first reached at v when parts*prev < j*n <= parts*cum, i.e. the
     # integer j range (floor(parts*prev/n), floor(parts*cum/n)] meets 1..parts-1.
-    prev = run.withColumn("prev", F.lag("cum", 1, 0).over(w))
     lo = F.floor(F.col("prev") * parts / F.col("n")) + 1
     hi = F.least(F.floor(F.col("cum") * parts / F.col("n")), F.lit(parts - 1))
-    marks = prev.where(lo <= hi)
+    marks = run.where(lo <= hi)
     return marks.groupBy(*g).agg(F.array_sort(F.collect_list("v")).alias("edges"))
 
 
