@@ -384,3 +384,35 @@ m AS (SELECT loan_id, least(floor(pred_pd * 10), 9) AS band FROM master
 SELECT CAST(m.band AS INTEGER) AS band, CAST(count(l.loan_id) AS BIGINT) AS loans, sum(l.principal) AS principal,
        CAST(count(*) FILTER (WHERE l.loan_id IS NULL) AS BIGINT) AS unmatched
 FROM m LEFT JOIN loans l ON l.loan_id = m.loan_id GROUP BY m.band"""
+
+DAILY_MODEL_METRICS_SQL = with_scored(
+    "grid AS (SELECT CAST(k AS INTEGER) AS k, k * CAST(0.001 AS DOUBLE) AS threshold FROM range(1000) t(k))",
+    "grp AS (SELECT model_name, day, count(*) AS n FROM scored GROUP BY ALL)",
+    """sweep AS (
+  SELECT g.model_name, g.day, grid.threshold,
+         CASE WHEN g.n > 0 THEN (SELECT count(*) FROM scored s WHERE s.model_name = g.model_name AND s.day = g.day
+                                   AND s.pred_pd >= grid.threshold AND NOT isnan(s.pred_pd)) / g.n ELSE 0.0 END AS coverage
+  FROM grp g, grid)""",
+    """chosen AS (SELECT model_name, day, arg_min(threshold, (coverage, threshold)) AS threshold
+               FROM sweep WHERE coverage >= 0.35 GROUP BY ALL)""",
+    """f AS (SELECT s.*, c.threshold,
+                  CASE WHEN s.pred_pd > c.threshold AND NOT isnan(s.pred_pd) THEN 1 ELSE 0 END AS flag
+           FROM scored s LEFT JOIN chosen c USING (model_name, day))""",
+    f"""pairs AS (
+  SELECT p.model_name, p.day, sum(CASE WHEN p.pred_pd > n.pred_pd THEN 1.0 WHEN p.pred_pd = n.pred_pd THEN 0.5
+                                        ELSE 0.0 END) AS wins
+  FROM scored p JOIN scored n ON p.model_name = n.model_name AND p.day = n.day AND p.label = 1 AND n.label <> 1
+  WHERE p.pred_pd IS NOT NULL AND NOT isnan(p.pred_pd) AND n.pred_pd IS NOT NULL AND NOT isnan(n.pred_pd)
+  GROUP BY ALL)""",
+    f"""cls AS (SELECT model_name, day, count(*) FILTER (WHERE label = 1) AS p, count(*) FILTER (WHERE label <> 1) AS q
+            FROM scored WHERE {USABLE} GROUP BY ALL)""") + """
+SELECT f.model_name, f.day, CAST(count(*) AS BIGINT) AS rows, any_value(f.threshold) AS threshold,
+       avg(f.flag) AS flagged_share,
+       coalesce(count(*) FILTER (WHERE f.flag = 1 AND f.label = 1)
+                / nullif(count(*) FILTER (WHERE f.flag = 1 AND f.label IS NOT NULL), 0), 0.0) AS precision,
+       coalesce(count(*) FILTER (WHERE f.flag = 1 AND f.label = 1)
+                / nullif(count(*) FILTER (WHERE f.label = 1), 0), 0.0) AS recall,
+       CASE WHEN any_value(c.p) > 0 AND any_value(c.q) > 0 THEN coalesce(any_value(pr.wins), 0) / (any_value(c.p) * any_value(c.q)) END AS auc,
+       CASE WHEN any_value(c.p) > 0 AND any_value(c.q) > 0 THEN 2 * coalesce(any_value(pr.wins), 0) / (any_value(c.p) * any_value(c.q)) - 1 END AS gini
+FROM f LEFT JOIN cls c USING (model_name, day) LEFT JOIN pairs pr USING (model_name, day)
+GROUP BY f.model_name, f.day"""

@@ -18,6 +18,7 @@ CASES = [
     ("gini_by_segment", evaluation.gini_by_segment, evaluation.GINI_BY_SEGMENT_SQL),
     ("model_version_comparison", evaluation.model_version_comparison, evaluation.MODEL_VERSION_COMPARISON_SQL),
     ("champion_challenger_auc", evaluation.champion_challenger_auc, evaluation.CHAMPION_CHALLENGER_AUC_SQL),
+    ("daily_model_metrics", evaluation.daily_model_metrics, evaluation.DAILY_MODEL_METRICS_SQL),
     ("exposure_by_score_band", evaluation.exposure_by_score_band, evaluation.EXPOSURE_BY_SCORE_BAND_SQL),
     ("master_scores_upsert", scores.master_scores_upsert, scores.MASTER_SCORES_UPSERT_SQL),
     ("module_score_assembly", scores.module_score_assembly, scores.MODULE_SCORE_ASSEMBLY_SQL),
