@@ -36,7 +36,7 @@ def feature_type_resolution(features: DataFrame, catalogue: DataFrame) -> DataFr
         [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(features.schema.fields)],
         "ordinal int, column_name string, physical_type string")
     types = logical_types(catalogue).withColumnRenamed("variables", "column_name")
-    return (cols.join(F.broadcast(types), "column_name", "left")
+    return (cols.join(types, "column_name", "left")
             .select("ordinal", "column_name",
                     F.coalesce("logical_type", F.lit(OTHERS)).alias("logical_type"), "physical_type"))
 

@@ -61,7 +61,7 @@ def chosen_threshold(scored: DataFrame, cut_off: float = TARGET_COVERAGE) -> flo
 def decision_flag(spark: SparkSession, base_dir: str, model: str = MAIN_MODEL, start=None,
                   end=None, cut_off: float = TARGET_COVERAGE) -> DataFrame:
     """Each scored row with flag 1 when its score is strictly above the chosen threshold."""
-    rows = scored_rows(spark, base_dir, model, start, end).cache()
+    rows = scored_rows(spark, base_dir, model, start, end)
     t = chosen_threshold(rows, cut_off)
     return rows.select("loan_id", "full_date", "model_name", "pred_pd",
                        thresholds.flag_column("pred_pd", t).alias("flag"))
@@ -83,7 +83,7 @@ def confusion(rows: DataFrame, flag, group: Sequence[str] = (), label: str = "la
 def precision_recall(spark: SparkSession, base_dir: str, model: str = MAIN_MODEL, start=None,
                      end=None, cut_off: float = TARGET_COVERAGE) -> DataFrame:
     """Confusion counts, precision and recall of the threshold flag (labelled rows only)."""
-    rows = scored_rows(spark, base_dir, model, start, end).cache()
+    rows = scored_rows(spark, base_dir, model, start, end)
     t = chosen_threshold(rows, cut_off)
     return confusion(rows, thresholds.flag_column("pred_pd", t))
 
@@ -125,7 +125,7 @@ def daily_model_metrics(spark: SparkSession, base_dir: str,
     Each (model, day) group gets its own sweep and threshold.
     """
     keys = ["model_name", "day"]
-    rows = scored_rows(spark, base_dir, None).cache()
+    rows = scored_rows(spark, base_dir, None)
     sweep = thresholds.threshold_sweep(rows, keys)
     chosen = thresholds.select_thresholds(sweep, cut_off, keys).select(*keys, "threshold")
     with_t = rows.join(chosen, keys, "left")
@@ -163,7 +163,7 @@ def gini_by_segment(spark: SparkSession, base_dir: str, model: str = MAIN_MODEL)
 def model_version_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per model version: days served and exact AUC/Gini on its labelled rows."""
     keys = ["model_name", "model_version"]
-    rows = scored_rows(spark, base_dir, None).cache()
+    rows = scored_rows(spark, base_dir, None)
     span = rows.groupBy(*keys).agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
     aucs = ranking.roc_auc(rows, keys)
     return (span.join(aucs, keys, "left")
@@ -181,7 +181,7 @@ def champion_challenger_auc(spark: SparkSession, base_dir: str, champion: str =
             .agg(F.max(F.when(F.col("model_name") == champion, F.col("pred_pd"))).alias("s_ds"),
                  F.max(F.when(F.col("model_name") == challenger, F.col("pred_pd"))).alias("s_anl"),
                  F.max("label").alias("label"))
-            .where(F.col("s_ds").isNotNull() & F.col("s_anl").isNotNull())).cache()
+            .where(F.col("s_ds").isNotNull() & F.col("s_anl").isNotNull()))
     counts = pair.groupBy("day").agg(F.count(F.lit(1)).cast("long").alias("rows"))
     ds = ranking.roc_auc(pair, ["day"], score="s_ds").select("day", F.col("auc").alias("auc_ds"))
     anl = ranking.roc_auc(pair, ["day"], score="s_anl").select("day", F.col("auc").alias("auc_anl"))

@@ -68,10 +68,10 @@ def model_monitoring_run(spark: SparkSession, base_dir: str, baseline_start=BASE
     """Daily monitoring table per model: rows, Gini, KS, PSI and KL; published."""
     keys = ["model_name", "day"]
     rows = scored_rows(spark, base_dir, None)
-    rows = rows.where(F.col("pred_pd").isNotNull() & ~F.isnan("pred_pd")).cache()
+    rows = rows.where(F.col("pred_pd").isNotNull() & ~F.isnan("pred_pd"))
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("rows"))
     labelled = rows.where(F.col("label").isNotNull())
-    cum = ranking.cumulative_distribution(ranking.score_distribution(labelled, keys), keys).cache()
+    cum = ranking.cumulative_distribution(ranking.score_distribution(labelled, keys), keys)
     gini = ranking.auc_from_cumulative(cum, keys).select(*keys, "gini")
     ks = ranking.ks_from_cumulative(cum, keys).select(*keys, "ks")
     d = drift.score_drift(rows, _baseline(baseline_start, baseline_end))

@@ -50,8 +50,9 @@ def result_columns(s: FeatureSpec) -> list[str]:
     return [n for n in s.names if n not in tail] + tail
 
 
-def score_rows(spark: SparkSession, base_dir: str, rows: DataFrame, model_path: str | None = None):
-    s = spec(spark, base_dir)
+def score_rows(spark: SparkSession, base_dir: str, rows: DataFrame, model_path: str | None = None,
+               s: FeatureSpec | None = None):
+    s = s or spec(spark, base_dir)
     stored = stored_model(spark, base_dir, model_path)
     return M.score(rows, stored, s), s
 
@@ -74,7 +75,10 @@ def score_window(spark: SparkSession, base_dir: str, start, end, cut_off: float
     rows = feature_window_scan(spark, base_dir, start, end)
     if not rows.select("LOAN_ID").take(1):
         raise ValueError(f"no loan-day rows in [{start}, {end}); the result table is left unchanged")
-    scored, s = score_rows(spark, base_dir, rows, model_path)
+    s = spec(spark, base_dir)
+    # Project before persisting: a persisted frame keeps every column it holds.
+    keep = list(dict.fromkeys([*s.names, *IDENTITY, "AUTO_CURE_FLAG"]))
+    scored, s = score_rows(spark, base_dir, rows.select(*[F.col(f"`{c}`") for c in keep]), model_path, s)
     scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     sweep = thresholds.threshold_sweep(scored, score=M.SCORE, label="AUTO_CURE_FLAG")
     t = float(_checked_selection(sweep, cut_off).first()["threshold"])
@@ -162,7 +166,9 @@ def result_backfill_restart(spark: SparkSession, base_dir: str, first="2026-05-0
         if stop_after_chunks is not None and i >= stop_after_chunks:
             raise RuntimeError(f"stopped after {i} chunks")
         rows = feature_window_scan(spark, base_dir, chunk[0], chunk[-1] + dt.timedelta(days=1))
-        rows = rows.withColumn("RUN_DAY", F.to_date("FULL_DATE")).where(F.col("RUN_DAY").isin(chunk))
+        keep = list(dict.fromkeys([*s.names, *IDENTITY, "AUTO_CURE_FLAG"]))
+        rows = (rows.select(*[F.col(f"`{c}`") for c in keep])
+                .withColumn("RUN_DAY", F.to_date("FULL_DATE")).where(F.col("RUN_DAY").isin(chunk)))
         scored = M.score(rows, stored, s).persist(StorageLevel.MEMORY_AND_DISK)
         sweep = thresholds.threshold_sweep(scored, ["RUN_DAY"], score=M.SCORE, label="AUTO_CURE_FLAG")
         chosen = thresholds.select_thresholds(sweep, cut_off, ["RUN_DAY"]).select("RUN_DAY", "threshold")
