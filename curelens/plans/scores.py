@@ -17,7 +17,8 @@ from curelens.operators import allocation, dedup
 from curelens.plans.common import (CHALLENGER_MODEL, MAIN_MODEL, MASTER_CTE, SPLIT_DATE, day_labels,
                                    master_scores, table)
 from curelens.session import work_path
-from curelens.sinks.tables import publish, read_published, upsert_latest
+from curelens.sinks.tables import (publish, read_partitioned, read_published,
+                                   upsert_latest_partitioned)
 from curelens.sources.tables import as_date, in_date_window
 
 MASTER_KEYS = ["loan_id", "full_date", "model_name"]
@@ -29,18 +30,32 @@ def _key(base_dir: str) -> str:
     return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
 
 
+MASTER_COLUMNS = ["loan_id", "full_date", "model_name", "user_id", "model_version", "pred_pd", "scored_at"]
+MASTER_SCHEMA = ("loan_id long, full_date timestamp_ntz, model_name string, user_id long, "
+                 "model_version string, pred_pd double, scored_at timestamp_ntz")
+
+
 def master_path(spark: SparkSession, base_dir: str) -> str:
-    return work_path(spark, "master", f"model_scores-{_key(base_dir)}")
+    return work_path(spark, "master_by_day", f"model_scores-{_key(base_dir)}")
+
+
+def merge_into_master(batch: DataFrame, path: str) -> None:
+    """Upsert score rows into the master table, partitioned by score day: a batch
+    rewrites only the days it touches, and the latest ``scored_at`` wins."""
+    upsert_latest_partitioned(batch.select(*MASTER_COLUMNS), path, MASTER_KEYS, ["scored_at"],
+                              F.to_date("full_date"))
+
+
+def read_master(spark: SparkSession, path: str) -> DataFrame | None:
+    return read_partitioned(spark, path, MASTER_SCHEMA)
 
 
 def master_scores_upsert(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
     """Merge every score batch into the published master table (latest score per
     loan, day and model); merging the same batches again changes nothing."""
     path = table_path or master_path(spark, base_dir)
-    batch = table(spark, base_dir, "model_scores").select(
-        "loan_id", "full_date", "model_name", "user_id", "model_version", "pred_pd", "scored_at")
-    upsert_latest(batch, path, MASTER_KEYS, ["scored_at"])
-    return read_published(spark, path)
+    merge_into_master(table(spark, base_dir, "model_scores"), path)
+    return read_master(spark, path)
 
 
 def assemble_modules(master: DataFrame) -> DataFrame:
@@ -65,7 +80,9 @@ def combined_prediction_run(spark: SparkSession, base_dir: str, split=SPLIT_DATE
     """Combine the module scores with a second model and write the result into
     the master score table.
 
-    The combination model is a logistic regression on the three module scores
+    By default the result goes to its own master table (all score batches plus
+    the combined scores), so the plain master table keeps only delivered
+    batches.  The combination model is a logistic regression on the three module scores
     (missing scores as 0 with an indicator each), trained on labelled loan-days
     up to the split date.  Every assembled loan-day is scored; rows are upserted
     into the master table as ``COMBINED_MODEL`` with the latest module
@@ -92,12 +109,12 @@ def combined_prediction_run(spark: SparkSession, base_dir: str, split=SPLIT_DATE
         "loan_id", "full_date", F.lit(COMBINED_MODEL).alias("model_name"), "user_id",
         F.lit(version).alias("model_version"),
         vector_to_array("probability").getItem(1).alias("pred_pd"), "scored_at")
-    path = table_path or master_path(spark, base_dir)
-    if read_published(spark, path) is None:
+    path = table_path or work_path(spark, "master_by_day", f"model_scores_combined-{_key(base_dir)}")
+    if read_master(spark, path) is None:
         master_scores_upsert(spark, base_dir, path)
-    upsert_latest(scored, path, MASTER_KEYS, ["scored_at"])
+    merge_into_master(scored, path)
     rows.unpersist()
-    return read_published(spark, path).where(F.col("model_name") == COMBINED_MODEL)
+    return read_master(spark, path).where(F.col("model_name") == COMBINED_MODEL)
 
 
 def ab_test_allocation(spark: SparkSession, base_dir: str, day="2026-05-20", arm_size: int = 65,
