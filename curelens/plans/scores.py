@@ -36,7 +36,7 @@ MASTER_SCHEMA = ("loan_id long, full_date timestamp_ntz, model_name string, user
 
 
 def master_path(spark: SparkSession, base_dir: str) -> str:
-    return work_path(spark, "master_by_day", f"model_scores-{_key(base_dir)}")
+    return work_path(spark, "master", f"scores_by_day-{_key(base_dir)}")
 
 
 def merge_into_master(batch: DataFrame, path: str) -> None:
@@ -109,7 +109,7 @@ def combined_prediction_run(spark: SparkSession, base_dir: str, split=SPLIT_DATE
         "loan_id", "full_date", F.lit(COMBINED_MODEL).alias("model_name"), "user_id",
         F.lit(version).alias("model_version"),
         vector_to_array("probability").getItem(1).alias("pred_pd"), "scored_at")
-    path = table_path or work_path(spark, "master_by_day", f"model_scores_combined-{_key(base_dir)}")
+    path = table_path or work_path(spark, "master", f"scores_with_combined-{_key(base_dir)}")
     if read_master(spark, path) is None:
         master_scores_upsert(spark, base_dir, path)
     merge_into_master(scored, path)
