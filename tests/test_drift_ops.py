@@ -45,3 +45,21 @@ def test_score_drift_shares(spark):
     # baseline 0.5/0.5 in bins 0 and 1; day 05-01 has 0.5 in bin 0 (matching) and 0.5 in bin 9 (no baseline)
     assert got["2026-03-02"]["psi"] == 0.0
     assert got["2026-05-01"]["psi"] == 0.0 and got["2026-05-01"]["kl"] == 0.0
+
+
+def test_dense_codes_match_ranking(spark):
+    from pyspark.sql import Window
+    from curelens.operators.encoding import dense_codes
+    import random
+    rnd = random.Random(5)
+    # Made-up category values for the test, including empty, padded and non-ASCII text.
+    pool = ["", " a", "a", "A", "b ", "é", "é", "zz", "-- ", "𝔘"] + [f"v{i:04d}" for i in range(300)]
+    rows = [(f"f{rnd.randint(0, 3)}", rnd.choice(pool)) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "feature string, value string").distinct().repartition(5)
+    got = dense_codes(df)
+    want = df.withColumn("want", F.row_number().over(Window.partitionBy("feature").orderBy("value")) - 1)
+    assert got.join(want, ["feature", "value"]).where(F.col("code") != F.col("want")).count() == 0
+    assert got.count() == df.count()
+    for r in got.groupBy("feature").agg(F.min("code").alias("lo"), F.max("code").alias("hi"),
+                                         F.count(F.lit(1)).alias("n")).collect():
+        assert r["lo"] == 0 and r["hi"] == r["n"] - 1
