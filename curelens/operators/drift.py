@@ -52,7 +52,7 @@ def score_drift(scores: DataFrame, baseline_filter: Column, bands: int = 10) ->
 
 
 def decile_edges(values: DataFrame, group: Sequence[str] = ("feature",), value: str = "value",
-                 parts: int = 10, coarse_bins: int = 64) -> DataFrame:
+                 parts: int = 10, coarse_bins: int = 16) -> DataFrame:
     """Exact bin edges per group: q_j (j = 1..parts-1) is the smallest value v with
     at least j/parts of the group's values <= v.  Equal edges merge.
 
