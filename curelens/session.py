@@ -19,13 +19,32 @@ DEFAULT_CONF = {
 }
 
 
+# Sizing for cluster sessions: start every shuffle with many partitions and let
+# adaptive execution coalesce them to ~256 MB, split skewed join partitions, and
+# read Parquet in 256 MB splits, so no task is handed more than it can hold.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16384",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4096",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "curelens",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs assume."""
+    """Create (or reuse) a session with the settings the jobs assume.
+
+    Without a local ``master`` (a cluster launch) the :data:`CLUSTER_CONF`
+    sizing applies as well; explicit arguments win over both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in DEFAULT_CONF.items():
+    settings = dict(DEFAULT_CONF)
+    if not (master or "").startswith("local"):
+        settings.update(CLUSTER_CONF)
+    for key, value in settings.items():
         builder = builder.config(key, value)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

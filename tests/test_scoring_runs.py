@@ -83,3 +83,17 @@ def test_backfill_resumes_without_gaps_or_repeats(spark, sf001, model):
         sweep = thresholds.threshold_sweep(rows, score="PRED_PD", label="AUTO_CURE_FLAG")
         t = _checked_selection(sweep, 0.35).first()["threshold"]
         assert rows.where(F.col("PRED_PD_BINARY_TC_THRESH") != (F.col("PRED_PD") > t).cast("long")).count() == 0
+
+
+def test_combined_prediction_run_is_replayable(spark, sf001):
+    from curelens.plans import scores
+    table = os.path.join(tempfile.mkdtemp(prefix="curelens-comb-"), "m")
+    first = scores.combined_prediction_run(spark, sf001, table_path=table)
+    n = first.count()
+    assert n == scores.module_score_assembly(spark, sf001).count()
+    assert first.where((F.col("pred_pd") < 0) | (F.col("pred_pd") > 1) | F.col("pred_pd").isNull()).count() == 0
+    again = scores.combined_prediction_run(spark, sf001, table_path=table)
+    assert again.count() == n and again.exceptAll(first).count() == 0
+    master = scores.read_master(spark, table)
+    assert master.where(F.col("model_name") != "COMBINED_MODEL").count() == scores.master_scores_upsert(
+        spark, sf001, os.path.join(tempfile.mkdtemp(prefix="curelens-m-"), "m")).count()
