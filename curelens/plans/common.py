@@ -43,7 +43,7 @@ def spec(spark: SparkSession, base_dir: str) -> FeatureSpec:
                         table(spark, base_dir, "feature_catalogue"))
 
 
-# Reference SQL (DuckDB, tables registered as views by name) shared by the
+# Expected-result SQL (DuckDB, tables registered as views by name) shared by the
 # checks of the evaluation jobs: the master score table, the day labels and
 # the labelled score rows.
 MASTER_CTE = """master AS (

@@ -226,7 +226,7 @@ def approx_score_quantiles(spark: SparkSession, base_dir: str, accuracy: int = 1
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating the results of the jobs above by brute force.
+# Expected-result SQL (DuckDB) stating the results of the jobs above by brute force.
 
 _SWEEP_CTES = (
     "s AS (SELECT * FROM scored WHERE model_name = 'DS_MODEL')",

@@ -133,7 +133,7 @@ def label_rate_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return agg.withColumn("cure_rate", F.when(F.col("labelled") > 0, F.col("cured") / F.col("labelled")))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Expected-result SQL (DuckDB) for the jobs above.
 TIME_SPLIT_SQL = """
 SELECT LOAN_ID, FULL_DATE, LOADED_AT,
        CASE WHEN FULL_DATE <= TIMESTAMP '2026-05-15 00:00:00' THEN 'train' ELSE 'oot' END AS part

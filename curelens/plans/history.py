@@ -43,7 +43,7 @@ def user_exposure_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.user_rollup(_rows(spark, base_dir))
 
 
-# Reference SQL (DuckDB) for the jobs above.  ``daily`` is one row per loan and
+# Expected-result SQL (DuckDB) for the jobs above.  ``daily`` is one row per loan and
 # calendar day: the greatest LOADED_AT, then the greatest FULL_DATE.
 DAILY_CTE = """daily AS (
   SELECT * EXCLUDE (rn) FROM (

@@ -157,7 +157,7 @@ def pca_variance_components(spark: SparkSession, base_dir: str, target: float =
     return spark.createDataFrame(rows, "k int, explained double, cumulative double, selected boolean")
 
 
-# Reference SQL (DuckDB) for the score drift jobs.
+# Expected-result SQL (DuckDB) for the score drift jobs.
 _SCORE_BINS = """WITH master AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY loan_id, full_date, model_name
                                               ORDER BY scored_at DESC) AS rn FROM model_scores) WHERE rn = 1),

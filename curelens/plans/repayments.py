@@ -34,7 +34,7 @@ def repayment_outcome_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.next_day_outcomes(master_scores(spark, base_dir), clean_repayments(spark, base_dir))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Expected-result SQL (DuckDB) for the jobs above.
 DEDUP_CTE = """rep AS (SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY repayment_id ORDER BY received_at DESC) AS rn FROM repayments)
   WHERE rn = 1)"""

@@ -20,7 +20,7 @@ def run_log_health(spark: SparkSession, base_dir: str) -> DataFrame:
     return runs.run_health(table(spark, base_dir, "run_log"))
 
 
-# Reference SQL (DuckDB) for the jobs above.
+# Expected-result SQL (DuckDB) for the jobs above.
 SCORING_START_DATE_SQL = """
 WITH o AS (
   SELECT r.*, CASE WHEN json_valid(conf) THEN json_extract_string(conf, '$.data_start_date') END AS raw

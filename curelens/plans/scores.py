@@ -152,7 +152,7 @@ def ab_test_allocation(spark: SparkSession, base_dir: str, day="2026-05-20", arm
     return read_published(spark, f"{root}/allocation")
 
 
-# Reference SQL (DuckDB): the latest score per loan, day and model.
+# Expected-result SQL (DuckDB): the latest score per loan, day and model.
 MASTER_SCORES_UPSERT_SQL = "WITH " + MASTER_CTE + "\nSELECT * FROM master"
 
 MODULE_SCORE_ASSEMBLY_SQL = "WITH " + MASTER_CTE + """

@@ -1,4 +1,4 @@
-"""Plain pandas/NumPy versions of the feature jobs, used as test references."""
+"""Plain pandas/NumPy versions of the feature jobs, used as test oracles."""
 
 from __future__ import annotations
 
