@@ -82,18 +82,35 @@ def feature_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.feature_cleaning(table(spark, base_dir, "loan_features"), spec(spark, base_dir))
 
 
-def feature_row_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Text values of catalogue-numerical string columns that are not numbers (quarantine)."""
-    features = table(spark, base_dir, "loan_features")
-    types = type_map(table(spark, base_dir, "feature_catalogue"))
+def validate_rows(features: DataFrame, catalogue: DataFrame, quarantine_path: str) -> DataFrame:
+    """Write the quarantined values (text in catalogue-numerical string columns that
+    is not a number) with their row keys, and pass every row on unchanged."""
+    from curelens.sinks.tables import publish
+    types = type_map(catalogue)
     checked = [f.name for f in features.schema.fields
                if f.dataType.simpleString() == "string" and types.get(f.name) == NUMERICAL]
-    return cleaning.numeric_text_violations(features, checked)
-
-
-def categorical_encode(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Code dictionary of each categorical model feature over the whole table."""
-    return encoding.fit_dictionary(impute_categorical(spark, base_dir))
+    publish(cleaning.numeric_text_violations(features, checked), quarantine_path)
+    return features
+
+
+def feature_row_validation(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
+    """Text values of catalogue-numerical string columns that are not numbers: the
+    quarantine table written by :func:`validate_rows`, read back."""
+    from curelens.session import dataset_key, work_path
+    from curelens.sinks.tables import read_published
+    path = quarantine_path or work_path(spark, "quarantine", f"loan_features-{dataset_key(base_dir)}")
+    validate_rows(table(spark, base_dir, "loan_features"), table(spark, base_dir, "feature_catalogue"), path)
+    return read_published(spark, path)
+
+
+def categorical_encode(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Code dictionary of each categorical model feature over the whole table,
+    stored beside the models so that scoring can use it instead of its own batch."""
+    from curelens.session import dataset_key, work_path
+    from curelens.sinks.tables import publish, read_published
+    path = path or work_path(spark, "models", f"dictionary-{dataset_key(base_dir)}")
+    publish(encoding.fit_dictionary(impute_categorical(spark, base_dir)), path)
+    return read_published(spark, path)
 
 
 def feature_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -29,9 +29,14 @@ def repayment_channel_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.channel_running_totals(daily, clean_repayments(spark, base_dir))
 
 
-def repayment_outcome_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Master score rows with next-day successful repayment outcomes."""
-    return R.next_day_outcomes(master_scores(spark, base_dir), clean_repayments(spark, base_dir))
+def repayment_outcome_merge(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+    """Master score rows with next-day successful repayment outcomes, written as
+    the outcome table and read back."""
+    from curelens.session import dataset_key, work_path
+    from curelens.sinks.tables import publish, read_published
+    path = table_path or work_path(spark, "outcomes", f"next_day_repayment-{dataset_key(base_dir)}")
+    publish(R.next_day_outcomes(master_scores(spark, base_dir), clean_repayments(spark, base_dir)), path)
+    return read_published(spark, path)
 
 
 # Expected-result SQL (DuckDB) for the jobs above.

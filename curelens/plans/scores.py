@@ -4,7 +4,6 @@ score assembly, the combination model and the A/B allocation."""
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 from curelens.operators import allocation, dedup
 from curelens.plans.common import (CHALLENGER_MODEL, MAIN_MODEL, MASTER_CTE, SPLIT_DATE, day_labels,
                                    master_scores, table)
-from curelens.session import work_path
+from curelens.session import dataset_key as _key, work_path
 from curelens.sinks.tables import (publish, read_partitioned, read_published,
                                    upsert_latest_partitioned)
 from curelens.sources.tables import as_date, in_date_window
@@ -26,10 +25,6 @@ MODULES = {"txn_score": "TXN_MODULE", "sms_score": "SMS_MODULE", "bureau_score":
 COMBINED_MODEL = "COMBINED_MODEL"
 
 
-def _key(base_dir: str) -> str:
-    return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 MASTER_COLUMNS = ["loan_id", "full_date", "model_name", "user_id", "model_version", "pred_pd", "scored_at"]
 MASTER_SCHEMA = ("loan_id long, full_date timestamp_ntz, model_name string, user_id long, "
                  "model_version string, pred_pd double, scored_at timestamp_ntz")

@@ -10,7 +10,6 @@ flag, publish the result table and report precision, recall and Gini.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import logging
 
 from pyspark import StorageLevel
@@ -24,7 +23,7 @@ from curelens.plans.evaluation import _checked_selection, confusion
 from curelens.plans.runs import DEFAULT_START
 from curelens.plans.training import stored_model
 from curelens.operators.runs import start_dates
-from curelens.session import work_path
+from curelens.session import dataset_key as _key, work_path
 from curelens.sinks.tables import (done_keys, mark_done, publish, read_published, sink_conform,
                                    write_day_partitions)
 from curelens.sources.tables import as_date, feature_window_scan
@@ -36,10 +35,6 @@ IDENTITY = ["LOAN_ID", "USER_ID", "FULL_DATE"]
 MAIN_DAG = "cure_score_ds_daily"
 
 
-def _key(base_dir: str) -> str:
-    return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
-
-
 def result_path(spark: SparkSession, base_dir: str, name: str) -> str:
     return work_path(spark, "results", f"{name}-{_key(base_dir)}")
 

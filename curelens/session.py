@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -92,3 +93,8 @@ def local_path(path: str) -> str | None:
     if "://" in path:
         return None
     return path if os.path.isabs(path) else None
+
+
+def dataset_key(base_dir: str) -> str:
+    """A short, stable key for a table folder, used to name its outputs."""
+    return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]

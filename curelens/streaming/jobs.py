@@ -10,22 +10,16 @@ restart neither loses nor double-counts rows.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curelens.operators import dedup
-from curelens.session import work_path
+from curelens.session import dataset_key as _key, work_path
 from curelens.sinks.tables import (read_partitioned, read_published, replace_by_key,
                                    upsert_latest_partitioned)
 from curelens.sources import schemas
 
 
-def _key(text: str) -> str:
-    return hashlib.sha1(text.rstrip("/").encode()).hexdigest()[:12]
-
-
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
     """Stream the Parquet files of table ``name`` (``name*.parquet``) in ``folder``."""
     return (spark.readStream.schema(schemas.TABLES[name])
