@@ -28,14 +28,21 @@ def table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1
             .parquet(folder))
 
 
+# Streaming state (seen repayment ids, running aggregates) lives in RocksDB on
+# local disk with its changes checkpointed, so it can outgrow executor memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _run(query_df: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
+    spark = query_df.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     q = (query_df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
          .foreachBatch(handler).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
 def stream_paths(spark: SparkSession, job: str, folder: str, root: str | None = None) -> tuple[str, str]:
-    base = root or work_path(spark, "streams", f"{job}-{_key(folder)}")
+    base = root or work_path(spark, "streaming", f"{job}-{_key(folder)}")
     return f"{base}/checkpoint", f"{base}/table"
 
 
