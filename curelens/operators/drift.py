@@ -107,25 +107,26 @@ def binned_psi(values: DataFrame, part: str = "part", baseline: str = "train", c
     """PSI per feature between the baseline and current parts of long-form
     ``(feature, value, part)`` rows, on decile bins of the baseline values."""
     base = values.where(F.col(part) == baseline)
-    edges = decile_edges(base)
+    edges = decile_edges(base, parts=parts)
+    no_edges = F.array().cast("array<double>")
     # One row per feature (at most parts - 1 edges each): bounded by the
     # number of features, so it is broadcast.
     tagged = (values.where(F.col(part).isin(baseline, current))
               .join(F.broadcast(edges), "feature", "left")
-              .withColumn("bin", bin_index(F.col("value"), F.coalesce("edges", F.array().cast("array<double>")))))
+              .withColumn("bin", bin_index(F.col("value"), F.coalesce("edges", no_edges))))
     shares = band_shares(tagged, ["feature", part], F.col("bin"))
-    cur = shares.where(F.col(part) == current).drop(part)
-    bas = shares.where(F.col(part) == baseline).drop(part)
-    both = cur.select("feature", "bin", F.col("share").alias("a")).join(
-        bas.select("feature", "bin", F.col("share").alias("e")), ["feature", "bin"])
-    psi = (both.where((F.col("a") > 0) & (F.col("e") > 0))
+    cur = shares.where(F.col(part) == current).select("feature", "bin", F.col("share").alias("a"))
+    bas = shares.where(F.col(part) == baseline).select("feature", "bin", F.col("share").alias("e"))
+    psi = (cur.join(bas, ["feature", "bin"]).where((F.col("a") > 0) & (F.col("e") > 0))
            .groupBy("feature").agg(F.sum((F.col("a") - F.col("e")) * F.log(F.col("a") / F.col("e"))).alias("psi")))
-    present = tagged.groupBy("feature").agg(
-        F.count_if(F.col(part) == baseline).alias("_nb"), F.count_if(F.col(part) == current).alias("_nc"),
-        F.max(F.size(F.coalesce("edges", F.array().cast("array<double>")))).alias("_ne"))
-    return present.join(psi, "feature", "left").select(
-        "feature", F.when((F.col("_nb") > 0) & (F.col("_nc") > 0), F.coalesce("psi", F.lit(0.0))).alias("psi"),
-        (F.col("_ne") + 1).cast("int").alias("bins"))
+    present = shares.groupBy("feature").agg(
+        F.sum(F.when(F.col(part) == baseline, F.col("n"))).alias("_nb"),
+        F.sum(F.when(F.col(part) == current, F.col("n"))).alias("_nc"))
+    bins = edges.select("feature", (F.size("edges") + 1).cast("int").alias("bins"))
+    return (present.join(psi, "feature", "left").join(bins, "feature", "left")
+            .select("feature", F.when((F.col("_nb") > 0) & (F.col("_nc") > 0),
+                                      F.coalesce("psi", F.lit(0.0))).alias("psi"),
+                    F.coalesce("bins", F.lit(1)).alias("bins")))
 
 
 def information_value(binned: DataFrame, label: str = "label") -> DataFrame:
