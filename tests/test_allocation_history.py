@@ -58,3 +58,26 @@ def test_consecutive_moves_and_entries(spark):
     eps = sorted((r["start_day"], r["days"]) for r in history.episodes(
         daily(spark, rows).withColumn("USER_ID", F.lit(1)).withColumn("AUTO_CURE_FLAG", F.lit(None).cast("long"))).collect())
     assert eps == [(d0, 10), (end, 1)]
+
+
+def test_binned_auc_close_to_exact_per_model(spark, sf001):
+    from curelens.operators import ranking
+    from curelens.plans import evaluation
+    from curelens.plans.common import scored_rows
+    exact = {r["model_name"]: r for r in ranking.roc_auc(scored_rows(spark, sf001, None), ["model_name"]).collect()}
+    for r in evaluation.binned_roc_auc(spark, sf001).collect():
+        e = exact[r["model_name"]]
+        assert (r["positives"], r["negatives"]) == (e["positives"], e["negatives"])
+        assert abs(r["auc"] - e["auc"]) <= 0.005 and abs(r["gini"] - e["gini"]) <= 0.01
+
+
+def test_ab_membership_halves(spark, sf001):
+    import os
+    import tempfile
+    from curelens.sinks.tables import read_published
+    root = tempfile.mkdtemp(prefix="curelens-ab-")
+    scores.ab_test_allocation(spark, sf001, day="2026-05-12", table_path=root)
+    members = read_published(spark, os.path.join(root, "membership")).collect()
+    n = len(members)
+    ds = sum(1 for m in members if m["MODEL_TYPE"] == "DS")
+    assert ds == n // 2 and len({m["LOAN_ID"] for m in members}) == n
