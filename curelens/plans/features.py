@@ -9,11 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curelens.operators import cleaning, dedup, encoding, profiles
-from curelens.operators.features import (CATEGORICAL, NUMERICAL, ROW_KEYS, feature_list_check,
+from curelens.operators.features import (NUMERICAL, ROW_KEYS, feature_list_check,
                                          feature_type_resolution as resolve_types,
                                          ordered_feature_names, type_map)
+from curelens.operators.feature_base import feature_table
 from curelens.plans.common import SPLIT_DATE, spec, table
-from curelens.sources.tables import as_date, feature_window_scan as window_scan
+from curelens.session import dataset_key, fresh_path, work_path
+from curelens.sinks.tables import publish, read_published
+from curelens.sources import schemas
+from curelens.sources.tables import as_date, feature_window_scan as window_scan, read_csv_manifest
 
 # The whole span of the collections tables, used when a window is not given.
 SPAN_START, SPAN_END = dt.date(2026, 3, 1), dt.date(2026, 6, 1)
@@ -85,7 +89,6 @@ def feature_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
 def validate_rows(features: DataFrame, catalogue: DataFrame, quarantine_path: str) -> DataFrame:
     """Write the quarantined values (text in catalogue-numerical string columns that
     is not a number) with their row keys, and pass every row on unchanged."""
-    from curelens.sinks.tables import publish
     types = type_map(catalogue)
     checked = [f.name for f in features.schema.fields
                if f.dataType.simpleString() == "string" and types.get(f.name) == NUMERICAL]
@@ -96,8 +99,6 @@ def validate_rows(features: DataFrame, catalogue: DataFrame, quarantine_path: st
 def feature_row_validation(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
     """Text values of catalogue-numerical string columns that are not numbers: the
     quarantine table written by :func:`validate_rows`, read back."""
-    from curelens.session import dataset_key, work_path
-    from curelens.sinks.tables import read_published
     path = quarantine_path or work_path(spark, "quarantine", f"loan_features-{dataset_key(base_dir)}")
     validate_rows(table(spark, base_dir, "loan_features"), table(spark, base_dir, "feature_catalogue"), path)
     return read_published(spark, path)
@@ -106,8 +107,6 @@ def feature_row_validation(spark: SparkSession, base_dir: str, quarantine_path:
 def categorical_encode(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Code dictionary of each categorical model feature over the whole table,
     stored beside the models so that scoring can use it instead of its own batch."""
-    from curelens.session import dataset_key, work_path
-    from curelens.sinks.tables import publish, read_published
     path = path or work_path(spark, "models", f"dictionary-{dataset_key(base_dir)}")
     publish(encoding.fit_dictionary(impute_categorical(spark, base_dir)), path)
     return read_published(spark, path)
@@ -204,10 +203,8 @@ def feature_base_build(spark: SparkSession, base_dir: str, start=SPAN_START, end
     """Rebuild the overdue loan-day feature rows that the loan master and the
     repayment feed determine (days past due under a 30-day instalment cycle,
     repayments by channel, bounces, DPD entries, recency and climbs)."""
-    from curelens.operators.feature_base import feature_table
-    from curelens.operators.dedup import repayment_dedup
     loans = table(spark, base_dir, "loans")
-    reps = repayment_dedup(table(spark, base_dir, "repayments"))
+    reps = dedup.repayment_dedup(table(spark, base_dir, "repayments"))
     return feature_table(loans, reps, as_date(start), as_date(end))
 
 
@@ -215,9 +212,6 @@ def csv_manifest_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Round trip of the model's manifests through headed CSV, as they are kept in
     object storage: the feature list and catalogue are written as CSV and read
     back with fixed schemas; the feature list comes back in file order."""
-    from curelens.session import fresh_path
-    from curelens.sources import schemas
-    from curelens.sources.tables import read_csv_manifest
     root = fresh_path(spark, "manifests")
     flist = table(spark, base_dir, "model_features").orderBy("position").coalesce(1)
     flist.select("variables", "position").write.option("header", True).csv(f"{root}/feature_list")

@@ -12,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curelens.operators import allocation, dedup
+from curelens.operators import allocation
 from curelens.plans.common import (CHALLENGER_MODEL, MAIN_MODEL, MASTER_CTE, SPLIT_DATE, day_labels,
                                    master_scores, table)
 from curelens.session import dataset_key as _key, work_path

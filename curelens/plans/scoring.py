@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 
 from curelens.operators import model as M, ranking, thresholds
 from curelens.operators.features import FeatureSpec
-from curelens.plans.common import MAIN_MODEL, TARGET_COVERAGE, spec, table
+from curelens.plans.common import TARGET_COVERAGE, spec, table
 from curelens.plans.evaluation import _checked_selection, confusion
 from curelens.plans.runs import DEFAULT_START
 from curelens.plans.training import stored_model
 from curelens.operators.runs import start_dates
 from curelens.session import dataset_key as _key, work_path
 from curelens.sinks.tables import (done_keys, mark_done, publish, read_published, sink_conform,
-                                   write_day_partitions)
+                                   truncate_published, write_day_partitions)
 from curelens.sources.tables import as_date, feature_window_scan
 
 log = logging.getLogger(__name__)
@@ -199,7 +199,6 @@ def incremental_scan(spark: SparkSession, base_dir: str, run_id: int | None = No
 def table_truncate(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
     """Empty the published daily result table, keeping its schema; no-op when absent.
     Returns the table as it is afterwards."""
-    from curelens.sinks.tables import truncate_published
     table_path = table_path or result_path(spark, base_dir, "daily_scoring")
     truncate_published(spark, table_path)
     current = read_published(spark, table_path)

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curelens.operators import dedup
 from curelens.session import dataset_key as _key, work_path
 from curelens.sinks.tables import (read_partitioned, read_published, replace_by_key,
                                    upsert_latest_partitioned)

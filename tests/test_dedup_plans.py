@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from curelens.operators import dedup
 from curelens.plans import evaluation, features, scoring
