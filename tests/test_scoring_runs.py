@@ -97,3 +97,30 @@ def test_combined_prediction_run_is_replayable(spark, sf001):
     master = scores.read_master(spark, table)
     assert master.where(F.col("model_name") != "COMBINED_MODEL").count() == scores.master_scores_upsert(
         spark, sf001, os.path.join(tempfile.mkdtemp(prefix="curelens-m-"), "m")).count()
+
+
+def test_external_scorer_matches_spark_expression(spark, sf001, model):
+    import numpy as np
+    from curelens.operators import model as M
+    from curelens.plans.common import spec
+
+    path, _ = model
+    stored = M.load(spark, path)
+    s = spec(spark, sf001)
+    weights = np.linspace(-1e-3, 1e-3, len(s.names))   # made-up linear model for the test
+
+    def make():
+        def predict(x):
+            z = np.clip(x, -1e6, 1e6) @ weights
+            return 1.0 / (1.0 + np.exp(-z))
+        return predict
+
+    rows = spark.read.parquet(os.path.join(sf001, "loan_features.parquet"))
+    got = M.score_external(rows, s, stored.dictionary, make, batch_size=128)
+    cols = M.input_columns(list(s.names), s.logical)
+    z = sum((F.greatest(F.least(F.col(c), F.lit(1e6)), F.lit(-1e6)) * float(w) for c, w in zip(cols, weights)),
+            F.lit(0.0))
+    want = M.prepare(rows, s, stored.dictionary).select("LOAN_ID", "LOADED_AT", (1 / (1 + F.exp(-z))).alias("w"))
+    joined = got.select("LOAN_ID", "LOADED_AT", "PRED_PD").join(want, ["LOAN_ID", "LOADED_AT"])
+    assert got.count() == rows.count()
+    assert joined.where(F.abs(F.col("PRED_PD") - F.col("w")) > 1e-9).count() == 0
