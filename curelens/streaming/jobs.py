@@ -3,7 +3,8 @@ monitor.
 
 Each job reads a folder of Parquet files as a stream, keeps its progress in a
 checkpoint folder below the shared folder, and merges every micro-batch into a
-published table inside ``foreachBatch``.  A micro-batch that is replayed after
+partitioned published table inside ``foreachBatch``, rewriting only the
+partitions the batch touches.  A micro-batch that is replayed after
 a stop produces the same merge (the merges depend only on the rows), so a
 restart neither loses nor double-counts rows.
 """
@@ -14,8 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curelens.session import dataset_key as _key, work_path
-from curelens.sinks.tables import (read_partitioned, read_published, replace_by_key,
-                                   upsert_latest_partitioned)
+from curelens.sinks.tables import read_partitioned, upsert_latest_partitioned
 from curelens.sources import schemas
 
 
@@ -41,7 +41,7 @@ def _run(query_df: DataFrame, handler, checkpoint: str, mode: str = "append") ->
 
 
 def stream_paths(spark: SparkSession, job: str, folder: str, root: str | None = None) -> tuple[str, str]:
-    base = root or work_path(spark, "streaming", f"{job}-{_key(folder)}")
+    base = root or work_path(spark, "streaming_jobs", f"{job}-{_key(folder)}")
     return f"{base}/checkpoint", f"{base}/table"
 
 
@@ -63,7 +63,11 @@ def streaming_feature_dedup(spark: SparkSession, folder: str, root: str | None =
     return current if current is not None else spark.createDataFrame([], schemas.LOAN_FEATURES)
 
 
-POSITION_SCHEMA = "loan_id long, paid_amount double, bounces long, last_paid_at timestamp_ntz"
+POSITION_COLUMNS = ["loan_id", "paid_amount", "bounces", "last_paid_at"]
+POSITION_SCHEMA = "loan_id long, paid_amount double, bounces long, last_paid_at timestamp_ntz, _batch long"
+# Position rows are spread over this many hash buckets of loan_id, so a batch
+# that changes few loans rewrites few buckets.
+POSITION_BUCKETS = 256
 
 
 def repayment_positions(stream: DataFrame) -> DataFrame:
@@ -76,26 +80,40 @@ def repayment_positions(stream: DataFrame) -> DataFrame:
         F.max(F.when(st == "SUCCESS", F.col("paid_at"))).alias("last_paid_at"))
 
 
+def _merge_latest_batch(batch: DataFrame, batch_id: int, out: str, keys: list[str], part) -> None:
+    # The aggregation state emits a changed key's complete new row; a later
+    # batch's row replaces the earlier one, and a replayed batch re-writes the
+    # same rows, so the merge is idempotent.
+    rows = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
+    upsert_latest_partitioned(rows, out, keys, ["_batch"], part)
+
+
 def streaming_repayment_status(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Each loan's repayment position, maintained from the repayment feed stream.
 
     Re-deliveries are dropped by the stream's de-duplication state (all seen
     repayment ids, kept across batches and restarts); the aggregation state
     emits the new position of every loan a batch changed, which replaces that
-    loan's row in the published table.
+    loan's row in the published table (only the touched hash buckets are
+    rewritten).
     """
     checkpoint, out = stream_paths(spark, "repayment_status", folder, root)
+    bucket = F.pmod(F.xxhash64("loan_id"), F.lit(POSITION_BUCKETS))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch.take(1):
-            replace_by_key(batch.select("loan_id", "paid_amount", "bounces", "last_paid_at"), out, ["loan_id"])
+            _merge_latest_batch(batch.select(*POSITION_COLUMNS), batch_id, out, ["loan_id"], bucket)
 
     _run(repayment_positions(table_stream(spark, folder, "repayments")), merge, checkpoint, "update")
-    current = read_published(spark, out)
-    return current if current is not None else spark.createDataFrame([], POSITION_SCHEMA)
+    current = read_partitioned(spark, out, POSITION_SCHEMA)
+    if current is None:
+        return spark.createDataFrame([], POSITION_SCHEMA).select(*POSITION_COLUMNS)
+    return current.select(*POSITION_COLUMNS)
 
 
-MONITOR_SCHEMA = "model_name string, day date, rows long, scored long, mean_pd double, last_scored_at timestamp_ntz"
+MONITOR_COLUMNS = ["model_name", "day", "rows", "scored", "mean_pd", "last_scored_at"]
+MONITOR_SCHEMA = ("model_name string, day date, rows long, scored long, mean_pd double, "
+                  "last_scored_at timestamp_ntz, _batch long")
 
 
 def score_monitor(stream: DataFrame) -> DataFrame:
@@ -107,7 +125,8 @@ def score_monitor(stream: DataFrame) -> DataFrame:
 
 def streaming_score_monitor(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Running per-model, per-day score counts and means over a stream of score
-    batches; no watermark, so no row is dropped for arriving late."""
+    batches; no watermark, so no row is dropped for arriving late.  Each batch
+    rewrites only the days it changed."""
     checkpoint, out = stream_paths(spark, "score_monitor", folder, root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -115,8 +134,10 @@ def streaming_score_monitor(spark: SparkSession, folder: str, root: str | None =
             rows = batch.select("model_name", "day", "rows", "scored",
                                 F.when(F.col("scored") > 0, F.col("_sum") / F.col("scored")).alias("mean_pd"),
                                 "last_scored_at")
-            replace_by_key(rows, out, ["model_name", "day"])
+            _merge_latest_batch(rows, batch_id, out, ["model_name", "day"], F.col("day"))
 
     _run(score_monitor(table_stream(spark, folder, "model_scores")), merge, checkpoint, "update")
-    current = read_published(spark, out)
-    return current if current is not None else spark.createDataFrame([], MONITOR_SCHEMA)
+    current = read_partitioned(spark, out, MONITOR_SCHEMA)
+    if current is None:
+        return spark.createDataFrame([], MONITOR_SCHEMA).select(*MONITOR_COLUMNS)
+    return current.select(*MONITOR_COLUMNS)
