@@ -25,7 +25,14 @@ def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = Fals
     fs, p = _fs(spark, path)
     if not overwrite and fs.exists(p):
         return False
-    out = fs.create(p, bool(overwrite))
+    try:
+        # With overwrite=False the file system refuses to create an existing
+        # file, so of two concurrent writers exactly one succeeds.
+        out = fs.create(p, bool(overwrite))
+    except Exception as error:
+        if not overwrite and "exist" in str(error).lower():
+            return False
+        raise
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:

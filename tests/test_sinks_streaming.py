@@ -122,3 +122,11 @@ def test_streaming_score_monitor_in_any_batching(spark, sf0001):
         ok = g["pred_pd"].dropna()
         assert r["rows"] == len(g) and r["scored"] == len(ok)
         assert (r["mean_pd"] is None and ok.empty) or abs(r["mean_pd"] - ok.mean()) < 1e-12
+
+
+def test_commit_file_is_created_once(spark):
+    from curelens.sinks import files
+    path = os.path.join(scratch(), "commit")
+    assert files.write_text(spark, path, "a") is True
+    assert files.write_text(spark, path, "b") is False
+    assert files.read_text(spark, path) == "a"
