@@ -93,7 +93,9 @@ def approx_distinct_per_day(df: DataFrame, columns: dict[str, str], rsd: float =
     """
     day = F.to_date("FULL_DATE").alias("day")
     approx = df.groupBy(day).agg(*[F.approx_count_distinct(c, rsd).alias(out) for out, c in columns.items()])
-    small_days = approx.where(F.least(*[F.col(o) for o in columns]) < exact_below).select("day")
+    estimates = [F.col(o) for o in columns]
+    smallest = estimates[0] if len(estimates) == 1 else F.least(*estimates)
+    small_days = approx.where(smallest < exact_below).select("day")
     tagged = df.select(F.to_date("FULL_DATE").alias("day"), *[F.col(c) for c in set(columns.values())])
     small = tagged.join(small_days, "day", "left_semi")
     exact = small.groupBy("day").agg(*[F.count_distinct(c).alias("_x_" + out) for out, c in columns.items()])
