@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from curelens.functions.grid import GRID_SIZE, grid_bucket, grid_point
 
 
-def _check_cut_off(cut_off: float) -> None:
+def check_cut_off(cut_off: float) -> None:
     if cut_off is None or not (0.0 <= float(cut_off) <= 1.0):
         raise ValueError(f"cut_off must lie in [0, 1], got {cut_off!r}")
 
@@ -97,7 +97,7 @@ def threshold_candidates(sweep: DataFrame, cut_off: float = 0.35, limit: int = 5
 
     This is a top-k report over the 1,000-row sweep, so the limit is the feature.
     """
-    _check_cut_off(cut_off)
+    check_cut_off(cut_off)
     w = Window.orderBy("coverage", "threshold")
     return (sweep.where(F.col("coverage") >= F.lit(float(cut_off)))
             .select(F.row_number().over(w).cast("int").alias("rank"), *SWEEP_COLUMNS)
@@ -107,7 +107,7 @@ def threshold_candidates(sweep: DataFrame, cut_off: float = 0.35, limit: int = 5
 def select_thresholds(sweep: DataFrame, cut_off: float = 0.35, group: Sequence[str] = ()) -> DataFrame:
     """Per group: the grid point with the smallest coverage >= cut_off, ties to the
     smallest threshold.  Groups where no point qualifies are absent."""
-    _check_cut_off(cut_off)
+    check_cut_off(cut_off)
     keep = [c for c in sweep.columns if c not in group]
     best = F.min_by(F.struct(*keep), F.struct("coverage", "threshold"))
     return (sweep.where(F.col("coverage") >= F.lit(float(cut_off)))

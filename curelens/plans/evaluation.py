@@ -36,10 +36,10 @@ def threshold_candidates(spark: SparkSession, base_dir: str, model: str = MAIN_M
     return thresholds.threshold_candidates(sweep, cut_off)
 
 
-def _checked_selection(sweep: DataFrame, cut_off: float) -> DataFrame:
+def select_threshold_or_fail(sweep: DataFrame, cut_off: float) -> DataFrame:
     # A global aggregate always yields one row; raise_error fails the job lazily
     # when no grid point reaches the target.
-    thresholds._check_cut_off(cut_off)
+    thresholds.check_cut_off(cut_off)
     best = F.min_by(F.struct("threshold", "coverage", "flagged"), F.struct("coverage", "threshold"))
     picked = sweep.where(F.col("coverage") >= F.lit(float(cut_off))).agg(best.alias("_b"))
     fail = F.raise_error(F.lit("no threshold reaches the target coverage"))
@@ -51,13 +51,13 @@ def _checked_selection(sweep: DataFrame, cut_off: float) -> DataFrame:
 def threshold_select(spark: SparkSession, base_dir: str, model: str = MAIN_MODEL,
                      start=None, end=None, cut_off: float = TARGET_COVERAGE) -> DataFrame:
     """The threshold with the smallest coverage still >= ``cut_off`` (ties: smallest threshold)."""
-    return _checked_selection(threshold_sweep(spark, base_dir, model, start, end), cut_off)
+    return select_threshold_or_fail(threshold_sweep(spark, base_dir, model, start, end), cut_off)
 
 
 def chosen_threshold(scored: DataFrame, cut_off: float = TARGET_COVERAGE) -> float:
     """Collect the one chosen threshold for ``scored`` (an aggregate of one row)."""
     sweep = thresholds.threshold_sweep(scored)
-    return float(_checked_selection(sweep, cut_off).first()["threshold"])
+    return float(select_threshold_or_fail(sweep, cut_off).first()["threshold"])
 
 
 def decision_flag(spark: SparkSession, base_dir: str, model: str = MAIN_MODEL, start=None,
@@ -113,7 +113,7 @@ def _with_all_groups(values: DataFrame, groups: DataFrame, keys: Sequence[str])
 
 def ks_statistic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per model and day: max |tpr - fpr| over distinct scores and the smallest score at it."""
-    rows = usable(scored_rows(spark, base_dir, None)).withColumnRenamed("day", "day")
+    rows = usable(scored_rows(spark, base_dir, None))
     keys = ["model_name", "day"]
     groups = rows.select(*keys).distinct()
     return _with_all_groups(ranking.ks_statistic(rows, keys), groups, keys).select(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from curelens.operators import model as M, ranking, thresholds
 from curelens.operators.features import FeatureSpec
 from curelens.plans.common import TARGET_COVERAGE, spec, table
-from curelens.plans.evaluation import _checked_selection, confusion
+from curelens.plans.evaluation import select_threshold_or_fail, confusion
 from curelens.plans.runs import DEFAULT_START
 from curelens.plans.training import stored_model
 from curelens.operators.runs import start_dates
@@ -76,7 +76,7 @@ def score_window(spark: SparkSession, base_dir: str, start, end, cut_off: float
     scored, s = score_rows(spark, base_dir, rows.select(*[F.col(f"`{c}`") for c in keep]), model_path, s)
     scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     sweep = thresholds.threshold_sweep(scored, score=M.SCORE, label="AUTO_CURE_FLAG")
-    t = float(_checked_selection(sweep, cut_off).first()["threshold"])
+    t = float(select_threshold_or_fail(sweep, cut_off).first()["threshold"])
     flagged = scored.withColumn(FLAG, thresholds.flag_column(M.SCORE, t).cast("long"))
     return flagged, t, s
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from curelens.operators import thresholds
 from curelens.plans import scoring, training
-from curelens.plans.evaluation import _checked_selection
+from curelens.plans.evaluation import select_threshold_or_fail
 from curelens.sinks.tables import read_published
 
 
@@ -38,7 +38,7 @@ def test_daily_run_rules(spark, sf001, model):
     assert all(c == c.upper() for c in out.columns)
     assert out.where((F.col("PRED_PD") < 0) | (F.col("PRED_PD") > 1)).count() == 0
     sweep = thresholds.threshold_sweep(out, score="PRED_PD", label="AUTO_CURE_FLAG")
-    t = _checked_selection(sweep, 0.35).first()["threshold"]
+    t = select_threshold_or_fail(sweep, 0.35).first()["threshold"]
     bad = out.where(F.col("PRED_PD_BINARY_TC_THRESH") != (F.col("PRED_PD") > t).cast("long"))
     assert bad.count() == 0
     # The raw, uncleaned feature values are published, not the cleaned ones.
@@ -81,7 +81,7 @@ def test_backfill_resumes_without_gaps_or_repeats(spark, sf001, model):
     for day in list(want)[:3]:
         rows = resumed.where(F.col("RUN_DAY") == day)
         sweep = thresholds.threshold_sweep(rows, score="PRED_PD", label="AUTO_CURE_FLAG")
-        t = _checked_selection(sweep, 0.35).first()["threshold"]
+        t = select_threshold_or_fail(sweep, 0.35).first()["threshold"]
         assert rows.where(F.col("PRED_PD_BINARY_TC_THRESH") != (F.col("PRED_PD") > t).cast("long")).count() == 0
 
 

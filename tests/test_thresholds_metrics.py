@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from curelens.functions.grid import grid_bucket
 from curelens.operators import ranking, thresholds
-from curelens.plans.evaluation import _checked_selection, confusion
+from curelens.plans.evaluation import select_threshold_or_fail, confusion
 
 SCHEMA = "pred_pd double, label int"
 EIGHT = [(0.9375, 1), (0.875, 1), (0.75, 1), (0.75, 0), (0.5, 0), (0.375, 1), (0.25, 0), (0.125, 0)]
@@ -26,7 +26,7 @@ def sweep_rows(spark, rows):
 def test_eight_row_case(spark):
     df = frame(spark, EIGHT)
     sweep = thresholds.threshold_sweep(df)
-    chosen = _checked_selection(sweep, 0.35).first()
+    chosen = select_threshold_or_fail(sweep, 0.35).first()
     assert chosen["threshold"] == 501 * 0.001
     assert chosen["coverage"] == 0.5 and chosen["flagged"] == 4
     flagged = df.withColumn("flag", thresholds.flag_column("pred_pd", chosen["threshold"]))
@@ -71,15 +71,15 @@ def test_no_rows_fails_and_bad_cut_off_fails(spark):
     sweep = thresholds.threshold_sweep(empty)
     assert all(r["coverage"] == 0.0 for r in sweep.collect())
     with pytest.raises(Exception):
-        _checked_selection(sweep, 0.35).first()
+        select_threshold_or_fail(sweep, 0.35).first()
     with pytest.raises(ValueError):
-        _checked_selection(thresholds.threshold_sweep(frame(spark, EIGHT)), 1.5)
+        select_threshold_or_fail(thresholds.threshold_sweep(frame(spark, EIGHT)), 1.5)
 
 
 def test_cut_off_limits(spark):
     sweep = thresholds.threshold_sweep(frame(spark, EIGHT))
-    assert _checked_selection(sweep, 0.0).first()["threshold"] == 938 * 0.001   # first point with coverage 0
-    assert _checked_selection(sweep, 1.0).first()["threshold"] == 0.0
+    assert select_threshold_or_fail(sweep, 0.0).first()["threshold"] == 938 * 0.001   # first point with coverage 0
+    assert select_threshold_or_fail(sweep, 1.0).first()["threshold"] == 0.0
 
 
 def test_one_class_and_all_equal(spark):
@@ -94,7 +94,7 @@ def test_strict_flag_may_fall_below_target(spark):
     on_point = 101 * 0.001
     rows = [(0.6, 1), (on_point, 0), (on_point, 1), (0.1005, 0)]
     sweep = thresholds.threshold_sweep(frame(spark, rows))
-    chosen = _checked_selection(sweep, 0.75).first()
+    chosen = select_threshold_or_fail(sweep, 0.75).first()
     assert chosen["threshold"] == on_point and chosen["coverage"] == 0.75
     flags = frame(spark, rows).select(thresholds.flag_column("pred_pd", chosen["threshold"]).alias("f")).collect()
     assert sum(r["f"] for r in flags) == 1
