@@ -145,6 +145,10 @@ def pca_variance_components(spark: SparkSession, base_dir: str, target: float =
     wide = features.select(*[value(n) for n in names]).cache()
     sds = wide.agg(*[F.stddev_samp(n).alias(n) for n in names]).first()
     varying = [n for n in names if sds[n] is not None and sds[n] > 0]
+    schema = "k int, explained double, cumulative double, selected boolean"
+    if not varying:
+        wide.unpersist()
+        return spark.createDataFrame([], schema)
     vec = VectorAssembler(inputCols=varying, outputCol="_v").transform(wide).select("_v")
     corr = np.array(Correlation.corr(vec, "_v").first()[0].toArray())
     eig = np.sort(np.linalg.eigvalsh(corr))[::-1]
@@ -154,7 +158,7 @@ def pca_variance_components(spark: SparkSession, base_dir: str, target: float =
     rows = [(k + 1, explained[k], float(cumulative[k]), (cumulative[k - 1] if k else 0.0) < target)
             for k in range(p)]
     wide.unpersist()
-    return spark.createDataFrame(rows, "k int, explained double, cumulative double, selected boolean")
+    return spark.createDataFrame(rows, schema)
 
 
 # Expected-result SQL (DuckDB) for the score drift jobs.
