@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from curelens.operators import dedup
 from curelens.operators.features import FeatureSpec, feature_spec
 from curelens.operators.scored import labelled_scores
-from curelens.sources.tables import read_table
+from curelens.sinks import files
+from curelens.sources.tables import read_table, table_path
 
 MAIN_MODEL = "DS_MODEL"
 CHALLENGER_MODEL = "ANALYTICS_MODEL"
@@ -37,10 +38,22 @@ def scored_rows(spark: SparkSession, base_dir: str, model: str | None = MAIN_MOD
                            model, start, end, extra)
 
 
+# Resolved feature specs by (session, folder), reused while the two manifests
+# and the feature table's schema file keep their modification times.
+_SPECS: dict = {}
+
+
 def spec(spark: SparkSession, base_dir: str) -> FeatureSpec:
-    return feature_spec(table(spark, base_dir, "loan_features"),
-                        table(spark, base_dir, "model_features"),
-                        table(spark, base_dir, "feature_catalogue"))
+    """The model's ordered features with logical and stored types (manifests read once)."""
+    names = ("loan_features", "model_features", "feature_catalogue")
+    stamp = tuple(files.modified(spark, table_path(base_dir, n)) for n in names)
+    key = (id(spark), base_dir)
+    hit = _SPECS.get(key)
+    if hit is not None and hit[0] == stamp:
+        return hit[1]
+    resolved = feature_spec(*(table(spark, base_dir, n) for n in names))
+    _SPECS[key] = (stamp, resolved)
+    return resolved
 
 
 # Expected-result SQL (DuckDB, tables registered as views by name) shared by the
