@@ -29,3 +29,24 @@ def test_days_past_due_and_repayments(spark):
     assert r["DAYS_SINCE_LAST_PAYMENT"] == "28"
     assert rows[dt.date(2026, 3, 4)]["WENT_INTO_DPD1_UNTIL_NOW"] == 1
     assert rows[dt.date(2026, 4, 3)]["WENT_INTO_DPD1_UNTIL_NOW"] == 2
+
+
+def test_wide_history_columns_equal_long_form_operators(spark, sf0001):
+    import os
+    from pyspark.sql import functions as F
+    from curelens.operators import dedup, feature_base as FB, history as H
+    loans = spark.read.parquet(os.path.join(sf0001, "loans.parquet"))
+    reps = dedup.repayment_dedup(spark.read.parquet(os.path.join(sf0001, "repayments.parquet")))
+    start, end = dt.date(2026, 3, 1), dt.date(2026, 6, 1)
+    wide = FB.feature_table(loans, reps, start, end).withColumn("day", F.to_date("FULL_DATE"))
+    hin = FB.build_features(loans, reps, start, end).select(
+        F.col("loan_id").alias("LOAN_ID"), "day", "dnum", "ASONDATE_DPD")
+    names = dict(zip(H.LEVELS, ("1", "2", "3", "4", "5", "10", "10PLUS")))
+    ent, since = H.rolling_dpd_entries(hin), H.days_since_level(hin)
+    for lv, nm in names.items():
+        e = ent.where(F.col("level") == lv).join(wide, ["LOAN_ID", "day"])
+        assert e.count() == wide.count()
+        assert e.where((F.col("last15") != F.col(f"WENT_INTO_DPD{nm}_LAST15_DAYS"))
+                       | (F.col("until_now") != F.col(f"WENT_INTO_DPD{nm}_UNTIL_NOW"))).count() == 0
+        d = since.where(F.col("level") == lv).join(wide, ["LOAN_ID", "day"])
+        assert d.where(~F.col("days_ago").cast("long").eqNullSafe(F.col(f"DAYS_AGO_INDPD{nm}"))).count() == 0
