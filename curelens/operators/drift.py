@@ -53,28 +53,35 @@ def score_drift(scores: DataFrame, baseline_filter: Column, bands: int = 10) ->
 
 def decile_edges(values: DataFrame, group: Sequence[str] = ("feature",), value: str = "value",
                  parts: int = 10, coarse_bins: int = 64) -> DataFrame:
-    """Exact bin edges per group: q_j (j = 1..parts-1) is the smallest value v with
-    at least j/parts of the group's values <= v.  Equal edges merge.
+    """Exact bin edges per group from raw values; see :func:`decile_edges_from_counts`."""
+    g = list(group)
+    counts = (values.where(F.col(value).isNotNull()).groupBy(*g, F.col(value).alias("v"))
+              .agg(F.count(F.lit(1)).alias("c")))
+    return decile_edges_from_counts(counts, g, parts, coarse_bins)
+
+
+def decile_edges_from_counts(counts: DataFrame, group: Sequence[str] = ("feature",), parts: int = 10,
+                             coarse_bins: int = 64) -> DataFrame:
+    """Exact bin edges per group from ``(group, v, c)`` value counts: q_j
+    (j = 1..parts-1) is the smallest value v with at least j/parts of the
+    group's rows <= v.  Equal edges merge.
 
     Running counts over a group's distinct values are built in two levels, so
     no window partition holds a whole group:
 
-    1. values are counted per distinct value (partial aggregation);
-    2. approximate quantiles (one sketch per group) cut each group's values
-       into ``coarse_bins`` ordered ranges of similar row counts;
-    3. per-range totals (at most ``coarse_bins`` rows per group) give each
+    1. approximate quantiles of the distinct values (one sketch per group) cut
+       each group into ``coarse_bins`` ordered ranges of similar size;
+    2. per-range totals (at most ``coarse_bins`` rows per group) give each
        range its offset, and a window per (group, range) finishes the count.
 
     Output: group columns plus ``edges`` (sorted distinct array, at most
     ``parts - 1`` values per group).
     """
     g = list(group)
-    present = values.where(F.col(value).isNotNull())
-    counts = present.groupBy(*g, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("c"))
     probs = [i / coarse_bins for i in range(1, coarse_bins)]
     # One row per group (coarse_bins - 1 bounds each): bounded by the number of groups.
-    bounds = present.groupBy(*g).agg(F.array_distinct(
-        F.percentile_approx(value, probs, 10 * coarse_bins)).alias("_bounds"))
+    bounds = counts.groupBy(*g).agg(F.array_distinct(
+        F.percentile_approx("v", probs, 10 * coarse_bins)).alias("_bounds"))
     ranged = counts.join(F.broadcast(bounds), g).withColumn(
         "_r", F.size(F.filter("_bounds", lambda x: x < F.col("v")))).drop("_bounds")
     per_range = ranged.groupBy(*g, "_r").agg(F.sum("c").alias("_rc"))
@@ -105,21 +112,26 @@ def bin_index(value: Column, edges: Column) -> Column:
 def binned_psi(values: DataFrame, part: str = "part", baseline: str = "train", current: str = "oot",
                parts: int = 10) -> DataFrame:
     """PSI per feature between the baseline and current parts of long-form
-    ``(feature, value, part)`` rows, on decile bins of the baseline values."""
-    base = values.where(F.col(part) == baseline)
-    edges = decile_edges(base, parts=parts)
+    ``(feature, value, part)`` rows, on decile bins of the baseline values.
+
+    The rows are counted once per (feature, part, distinct value); edges, bins
+    and shares are all computed on those counts.
+    """
+    counts = (values.where(F.col(part).isin(baseline, current) & F.col("value").isNotNull())
+              .groupBy("feature", part, F.col("value").alias("v")).agg(F.count(F.lit(1)).alias("c")))
+    edges = decile_edges_from_counts(counts.where(F.col(part) == baseline).drop(part), parts=parts)
     no_edges = F.array().cast("array<double>")
     # One row per feature (at most parts - 1 edges each): bounded by the
     # number of features, so it is broadcast.
-    tagged = (values.where(F.col(part).isin(baseline, current))
-              .join(F.broadcast(edges), "feature", "left")
-              .withColumn("bin", bin_index(F.col("value"), F.coalesce("edges", no_edges))))
-    shares = band_shares(tagged, ["feature", part], F.col("bin"))
+    tagged = (counts.join(F.broadcast(edges), "feature", "left")
+              .withColumn("bin", bin_index(F.col("v"), F.coalesce("edges", no_edges))))
+    per_bin = tagged.groupBy("feature", part, "bin").agg(F.sum("c").alias("n"))
+    shares = per_bin.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("feature", part)))
     cur = shares.where(F.col(part) == current).select("feature", "bin", F.col("share").alias("a"))
     bas = shares.where(F.col(part) == baseline).select("feature", "bin", F.col("share").alias("e"))
     psi = (cur.join(bas, ["feature", "bin"]).where((F.col("a") > 0) & (F.col("e") > 0))
            .groupBy("feature").agg(F.sum((F.col("a") - F.col("e")) * F.log(F.col("a") / F.col("e"))).alias("psi")))
-    present = shares.groupBy("feature").agg(
+    present = per_bin.groupBy("feature").agg(
         F.sum(F.when(F.col(part) == baseline, F.col("n"))).alias("_nb"),
         F.sum(F.when(F.col(part) == current, F.col("n"))).alias("_nc"))
     bins = edges.select("feature", (F.size("edges") + 1).cast("int").alias("bins"))
@@ -129,14 +141,17 @@ def binned_psi(values: DataFrame, part: str = "part", baseline: str = "train", c
                     F.coalesce("bins", F.lit(1)).alias("bins")))
 
 
-def information_value(binned: DataFrame, label: str = "label") -> DataFrame:
-    """IV per feature from long-form ``(feature, bin, label)`` rows.
+def information_value(binned: DataFrame, label: str = "label", weight: str | None = None) -> DataFrame:
+    """IV per feature from long-form ``(feature, bin, label)`` rows, each row
+    counting ``weight`` times when a weight column is given.
 
     g_i and b_i are the shares of label-1 and label-0 rows in bin i; bins where
     either share is zero are skipped.
     """
+    w = F.col(weight) if weight else F.lit(1)
     per_bin = binned.groupBy("feature", "bin").agg(
-        F.count_if(F.col(label) == 1).alias("_g"), F.count_if(F.col(label) == 0).alias("_b"))
+        F.sum(F.when(F.col(label) == 1, w).otherwise(0)).alias("_g"),
+        F.sum(F.when(F.col(label) == 0, w).otherwise(0)).alias("_b"))
     w = Window.partitionBy("feature")
     shares = per_bin.select("feature", "bin", (F.col("_g") / F.sum("_g").over(w)).alias("g"),
                             (F.col("_b") / F.sum("_b").over(w)).alias("b"))

@@ -110,16 +110,21 @@ def information_value_screen(spark: SparkSession, base_dir: str, split=SPLIT_DAT
     num_cells = [(cleaning.imputed_numeric(n, s.physical[n]) if s.logical[n] == NUMERICAL
                   else cleaning.coerced(n, s.physical[n])).alias(n) for n in nums]
     wide = train.select("_label", *num_cells, *[cleaning.imputed_categorical(n).alias(n) for n in cats])
-    num_long = long_form(wide, ["_label"], nums, "double")
-    edges = drift.decile_edges(num_long)
-    num_binned = (num_long.join(F.broadcast(edges), "feature", "left")
-                  .select("feature", "_label",
-                          F.when(F.col("value").isNull(), F.lit("null"))
-                          .otherwise(drift.bin_index(F.col("value"), F.coalesce(
+    # Rows are counted once per (feature, label, distinct value); edges, bins
+    # and the per-bin label counts are computed on those counts.
+    num_counts = (long_form(wide, ["_label"], nums, "double")
+                  .groupBy("feature", "_label", F.col("value").alias("v")).agg(F.count(F.lit(1)).alias("c")))
+    edges = drift.decile_edges_from_counts(
+        num_counts.where(F.col("v").isNotNull()).groupBy("feature", "v").agg(F.sum("c").alias("c")))
+    num_binned = (num_counts.join(F.broadcast(edges), "feature", "left")
+                  .select("feature", "_label", "c",
+                          F.when(F.col("v").isNull(), F.lit("null"))
+                          .otherwise(drift.bin_index(F.col("v"), F.coalesce(
                               "edges", F.array().cast("array<double>"))).cast("string")).alias("bin")))
-    cat_binned = long_form(wide, ["_label"], cats, "string").select(
-        "feature", "_label", F.concat(F.lit("="), F.col("value")).alias("bin"))
-    iv = drift.information_value(num_binned.unionByName(cat_binned), label="_label")
+    cat_binned = (long_form(wide, ["_label"], cats, "string")
+                  .groupBy("feature", "_label", F.concat(F.lit("="), F.col("value")).alias("bin"))
+                  .agg(F.count(F.lit(1)).alias("c")))
+    iv = drift.information_value(num_binned.unionByName(cat_binned), label="_label", weight="c")
     listed = spark.createDataFrame([(i, n) for i, n in enumerate(s.names)], "ordinal int, feature string")
     return (F.broadcast(listed).join(iv, "feature", "left")
             .select("ordinal", "feature", F.coalesce("iv", F.lit(0.0)).alias("iv"))
