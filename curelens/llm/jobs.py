@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from curelens.llm import line_dedup, simhash
+from curelens.llm import benchmark_overlap, language, line_dedup, simhash
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -22,3 +22,22 @@ def repeated_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _documents(spark, tables_dir)
     kept = line_dedup.kept_lines(documents, line_dedup.drop_bitmaps(documents, least_chars=20, least_documents=3))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def _fold() -> Column:
+    """0 to 2 by document; fold 1 is held out of training."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3))
+
+
+def language_identification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name every document's main language, learned from the labels of two thirds of them."""
+    documents = _documents(spark, tables_dir)
+    model = language.train(documents.filter(_fold() != 1))
+    found = language.identify(documents, model)
+    return found.select("doc_id", (_fold() == 1).alias("held_out"), F.col("language").alias("lang_pred"), "score", "known", "proportions")
+
+
+def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the benchmark items that documents contain, with up to a tenth of their characters edited."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    return benchmark_overlap.find_passages(_documents(spark, tables_dir), benchmark, edit_rate=0.1)
