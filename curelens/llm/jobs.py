@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from curelens.llm import benchmark_overlap, language, line_dedup, simhash
+from curelens.llm import benchmark_overlap, language, line_dedup, mixing, simhash
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -41,3 +41,14 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the benchmark items that documents contain, with up to a tenth of their characters edited."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
     return benchmark_overlap.find_passages(_documents(spark, tables_dir), benchmark, edit_rate=0.1)
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Even out the sources until the smallest is used twice as often as the largest.
+
+    One row for each use of a document: its source, tokens (words), pass over the source and
+    the source's weight in the mixture.
+    """
+    documents = _documents(spark, tables_dir)
+    mixed = mixing.mix(documents, mixing.mix_plan(documents, most_repeats=2.0))
+    return mixed.select("doc_id", "source", mixing.word_count().alias("n_tokens"), "mix_copy", "mix_weight")
