@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from curelens.llm import benchmark_overlap, language, line_dedup, mixing, simhash
+from curelens.llm import benchmark_overlap, language, line_dedup, mixing, simhash, sketch, token_records
+from curelens.session import fresh_path
 
 
 def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,3 +55,22 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = _documents(spark, tables_dir)
     mixed = mixing.mix(documents, mixing.mix_plan(documents, most_repeats=2.0))
     return mixed.select("doc_id", "source", mixing.word_count().alias("n_tokens"), "mix_copy", "mix_weight")
+
+
+def token_id_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every document's token ids to record files and read them back."""
+    return round_trip(_documents(spark, tables_dir))
+
+
+def round_trip(documents: DataFrame) -> DataFrame:
+    """Encode documents with the byte-level vocabulary in TOKENIZER_DIR into a new folder of
+    records, each ending in id 2, and return what the files hold."""
+    folder = fresh_path(documents.sparkSession, "token-records")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    token_records.write_records(documents, folder, tokenizer, end_id=2)
+    return token_records.read_records(documents.sparkSession, folder)
+
+
+def edited_copy_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint every document and a copy with its last third replaced, and compare them."""
+    return sketch.edited_copies(_documents(spark, tables_dir)).withColumnRenamed("edited", "edited_sha256")
