@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from curelens.llm import benchmark_overlap, language, line_dedup, mixing, simhash, sketch, token_records
+from curelens.llm import benchmark_overlap, language, line_dedup, mixing, personal_data, simhash, sketch, token_records
 from curelens.session import fresh_path
 
 
@@ -74,3 +74,10 @@ def round_trip(documents: DataFrame) -> DataFrame:
 def edited_copy_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint every document and a copy with its last third replaced, and compare them."""
     return sketch.edited_copies(_documents(spark, tables_dir)).withColumnRenamed("edited", "edited_sha256")
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find personal data in every document, with a digest of the spans of the base kinds."""
+    found = personal_data.find_personal_data(_documents(spark, tables_dir))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"),
+                        "spans", "n_address", "n_account")
