@@ -36,9 +36,10 @@ class Features:
         for page in pages:
             for place, block in enumerate(page):
                 paths.append([bucket for element in block.path for bucket in _element(*element)] or [0])
-                words.append([crc32(word) % BUCKETS for word in block.text.lower().encode("utf-8", "replace").split()])
+                all_words = block.text.lower().encode("utf-8", "replace").split()
+                words.append(sorted({crc32(word) % BUCKETS for word in set(all_words)}) or [0])
                 size = len(block.text)
-                figures.append((np.log1p(size) / 5, np.log1p(len(words[-1])) / 4, block.linked / size,
+                figures.append((np.log1p(size) / 5, np.log1p(len(all_words)) / 4, block.linked / size,
                                 block.text[-1] in ".!?…\"”", place / len(page), 1 / (1 + place)))
         self.figures = np.array(figures, np.float32).reshape(-1, NUMBERS)
         self.paths, self.path_starts = self._flat(paths)
@@ -64,7 +65,7 @@ class Labeller:
         def start(*shape: int, scale: float = 0.2) -> np.ndarray:
             return (random.standard_normal(shape) * scale).astype(np.float32)
 
-        self.weights = {"path": start(BUCKETS, PATH_SIZE), "word": start(BUCKETS, WORD_SIZE), "out": start(2 * HIDDEN), "bias": start(1)}
+        self.weights = {"path": start(BUCKETS, PATH_SIZE, scale=0.02), "word": start(BUCKETS, WORD_SIZE, scale=0.02), "out": start(2 * HIDDEN), "bias": start(1)}
         for way in ("ahead", "back"):
             self.weights |= {way + "_in": start(size, 4 * HIDDEN), way + "_state": start(HIDDEN, 4 * HIDDEN), way + "_bias": start(4 * HIDDEN)}
 
@@ -133,13 +134,13 @@ class Labeller:
         counts = np.diff(np.append(features.word_starts, len(features.words)))
         for name, ids, starts, part in (("path", features.paths, features.path_starts, flat[:, :PATH_SIZE]),
                                         ("word", features.words, features.word_starts, flat[:, PATH_SIZE:PATH_SIZE + WORD_SIZE] / np.sqrt(counts)[:, None])):
-            grads[name] = np.zeros_like(self.weights[name])
-            np.add.at(grads[name], ids, np.repeat(part, np.diff(np.append(starts, len(ids))), axis=0))
+            owner = np.repeat(np.arange(len(part)), np.diff(np.append(starts, len(ids))))
+            grads[name] = np.stack([np.bincount(ids, column[owner], BUCKETS) for column in part.T], axis=1).astype(np.float32)
         return grads
 
 
 @cache
-def trained(pages: int = 4000, rounds: int = 4, rate: float = 0.01, seed: int = 0) -> Labeller:
+def trained(pages: int = 6000, rounds: int = 4, rate: float = 0.01, seed: int = 0) -> Labeller:
     """A labeller that has learned from ``pages`` made-up layouts; the same for the same arguments."""
     model, layouts, random = Labeller(seed), Layouts(seed), np.random.default_rng(seed)
     made = [layouts.page() for _ in range(pages)]

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from curelens.llm import benchmark_overlap, language, line_dedup, mixing, personal_data, simhash, sketch, token_records
+from curelens.llm import benchmark_overlap, block_labeller, language, line_dedup, mixing, personal_data, simhash, sketch, token_records
 from curelens.session import fresh_path
 
 
@@ -81,3 +81,9 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = personal_data.find_personal_data(_documents(spark, tables_dir))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"),
                         "spans", "n_address", "n_account")
+
+
+def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    texts = block_labeller.extract(spark.read.parquet(f"{tables_dir}/pages.parquet"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))

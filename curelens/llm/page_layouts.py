@@ -41,22 +41,33 @@ class Layouts:
     def __init__(self, seed: int):
         self.random = np.random.default_rng(seed)
         syllables = [a + b for a in "b d f g h k l m n p r s t v th sch é ä ñ".split() for b in "a e i o u en er tion ung é".split()]
-        self.words = ["".join(self.random.choice(syllables, self.random.integers(1, 4))) for _ in range(4000)]
+        self.words = ["".join(syllables[i] for i in self.random.integers(len(syllables), size=size)) for size in self.random.integers(1, 4, 4000)]
 
     def pick(self, words: str) -> str:
-        return str(self.random.choice(words.split()))
+        choices = words.split()
+        return choices[self.random.integers(len(choices))]
 
     def chance(self, share: float) -> bool:
         return self.random.random() < share
 
     def sentence(self, length: float, known: str = "") -> str:
-        words = [str(x) for x in self.random.choice(self.words, max(1, int(self.random.gamma(2, length / 2))))]
+        words = [self.words[i] for i in self.random.integers(len(self.words), size=max(1, int(self.random.gamma(2, length / 2))))]
         if known and self.chance(0.6):
             for _ in range(1 + len(words) // 3):
                 words[self.random.integers(len(words))] = self.pick(known)
         text = " ".join(words)
         return text[:1].upper() + text[1:] + ("." if len(words) > 4 else "")
 
+    def prose(self, length: float) -> str:
+        """Text of an article, now and then in capitals, with signs, figures or stuck on a word."""
+        text = self.sentence(length)
+        if self.chance(0.15):
+            words, odd = text.split(), self.random.integers(5)
+            sign = self.pick("!! *** $$$ | %%% ### &&& ? ...")
+            text = (text.upper(), (sign + " ").join(words) + sign, " ".join(words[:1] * len(words)),
+                    " ".join(str(self.random.integers(10**6)) if i % 2 else w for i, w in enumerate(words)), (sign + " ").join(words).upper())[odd]
+        return text
+
     def names(self, words: str, plain: bool) -> str:
         """A class name; on some pages these say nothing."""
         if plain or self.chance(0.15):
@@ -84,11 +95,11 @@ class Layouts:
         made = []
         if self.chance(0.85):
             top = (*path, ("header", self.names("entry-header post-header title", plain))) if self.chance(0.15) else path
-            made.append((Block((*top, (self.pick("h1 h1 h1 h2"), self.names("title headline entry-title", True))), self.sentence(8), 0), 1))
+            made.append((Block((*top, (self.pick("h1 h1 h1 h2"), self.names("title headline entry-title", True))), self.prose(8), 0), 1))
         for _ in range(self.random.integers(1, 14)):
             inner = self.pick("p p p p p p p p h2 h3 li blockquote pre td figcaption div")
-            length = 5 if inner in ("h2", "h3", "td") else self.random.choice([3, 15, 40, 80])
-            text = self.sentence(length)
+            length = 5 if inner in ("h2", "h3", "td") else (3, 15, 40, 80)[self.random.integers(4)]
+            text = self.prose(length)
             made.append((Block((*path, (inner, "")), text, int(len(text) * self.random.random() * 0.3) if self.chance(0.2) else 0), 1))
             if self.chance(0.05):
                 made += self.part(self.pick("advert sidebar form share notice"), path, False)
@@ -99,6 +110,9 @@ class Layouts:
 
     def page(self) -> list[tuple[Block, int]]:
         plain = self.chance(0.1)
+        if self.chance(0.06):  # a fragment that is nothing but text
+            path = (("html", ""), ("body", ""), ("p", ""))[self.random.integers(4):]
+            return [(Block(path, self.prose(40), 0), 1) for _ in range(self.random.integers(1, 5))]
         around: tuple = (("html", ""), ("body", ""))
         for _ in range(self.random.integers(0, 3)):
             around = (*around, ("div", self.names(WRAPPERS, plain)))
