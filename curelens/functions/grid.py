@@ -27,7 +27,8 @@ def grid_bucket(score: Column) -> Column:
     not ``k / 1000``; it is corrected by one step in either direction.
     """
     s = score.cast("double")
-    k0 = F.floor(s * F.lit(GRID_SIZE)).cast("long")
+    # Scores over the grid, infinite ones included, belong to its last point.
+    k0 = F.floor(F.least(s, F.lit(2.0)) * F.lit(GRID_SIZE)).cast("long")
     k1 = F.when(s < grid_point(k0), k0 - 1).otherwise(k0)
     k2 = F.when(s >= grid_point(k1 + 1), k1 + 1).otherwise(k1)
     k = F.least(k2, F.lit(GRID_SIZE - 1))

@@ -20,16 +20,20 @@ def latest_by(df: DataFrame, keys: Sequence[str | Column], order: Sequence[str |
     """One row per key: the row with the greatest ``order`` tuple, all columns kept.
 
     ``keys`` may be expressions (for instance the calendar day of a timestamp);
-    the output keeps the input columns in their order.
+    the output keeps the input columns in their order.  Columns that are keys are
+    returned as grouped, so filters on them reach the scan below the aggregation.
     """
     cols = df.columns
     key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
     names = list(key_names or [f"__k{i}" for i in range(len(key_cols))])
-    row = F.struct(*[F.col(f"`{c}`") for c in cols])
+    grouped = {k: n for k, n in zip(keys, names) if isinstance(k, str)}
+    rest = [c for c in cols if c not in grouped] or cols
+    row = F.struct(*[F.col(f"`{c}`") for c in rest])
     rank = F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])
     return (df.groupBy(*[k.alias(n) for k, n in zip(key_cols, names)])
             .agg(F.max_by(row, rank).alias("__row"))
-            .select(*[F.col("__row").getField(c).alias(c) for c in cols]))
+            .select(*[F.col(grouped[c]).alias(c) if c in grouped else F.col("__row").getField(c).alias(c)
+                      for c in cols]))
 
 
 def loan_day_dedup(features: DataFrame) -> DataFrame:

@@ -17,10 +17,13 @@ def start_dates(run_log: DataFrame, default="2026-03-01") -> DataFrame:
 
     The run's own override (``conf`` JSON key ``data_start_date``) wins; else
     the calendar day of the latest successful run of the same job that started
-    strictly earlier; else ``default``.  An override that is not a YYYY-MM-DD
+    strictly earlier; else ``default``.  Text that is not valid JSON as a whole
+    gives no override; an override that is not a YYYY-MM-DD
     date fails the job.  The window is per job, ordered by start instant.
     """
-    raw = F.get_json_object(F.col("conf"), f"$.{OVERRIDE_KEY}")
+    # As the only element of an array, the text must be one whole JSON value.
+    whole = F.json_array_length(F.concat(F.lit("["), F.col("conf"), F.lit("]"))) == 1
+    raw = F.when(whole, F.get_json_object(F.col("conf"), f"$.{OVERRIDE_KEY}"))
     has_override = raw.isNotNull() & (raw != "")
     parsed = F.when(raw.rlike(_DATE_TEXT), F.try_to_date(raw, "yyyy-MM-dd"))
     override = F.when(has_override,

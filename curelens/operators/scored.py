@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curelens.sources.tables import in_date_window
+from curelens.sources.tables import as_date, in_date_window
 
 
 def labelled_scores(master: DataFrame, labels: DataFrame, model: str | None = "DS_MODEL",
@@ -21,6 +21,10 @@ def labelled_scores(master: DataFrame, labels: DataFrame, model: str | None = "D
         rows = rows.where(F.col("model_name") == F.lit(model))
     rows = rows.where(in_date_window(F.col("full_date"), start, end))
     rows = rows.withColumn("day", F.to_date("full_date"))
+    if start is not None:
+        labels = labels.where(F.col("day") >= F.lit(as_date(start)))
+    if end is not None:
+        labels = labels.where(F.col("day") < F.lit(as_date(end)))
     lab = labels.select(F.col("LOAN_ID").alias("loan_id"), "day",
                         F.col("AUTO_CURE_FLAG").alias("label"), *extra)
     return rows.join(lab, ["loan_id", "day"], "left")

@@ -115,23 +115,6 @@ def select_thresholds(sweep: DataFrame, cut_off: float = 0.35, group: Sequence[s
             .select(*group, "_b.*"))
 
 
-def threshold_select(sweep: DataFrame, cut_off: float = 0.35) -> DataFrame:
-    """The chosen threshold with its coverage and flagged count (one row).
-
-    The choice is made on aggregates only; the caller decides whether an empty
-    result is an error (see :func:`require_threshold`).
-    """
-    return select_thresholds(sweep, cut_off).select("threshold", "coverage", "flagged")
-
-
-def require_threshold(selected: DataFrame) -> float:
-    """Collect the single chosen threshold; fail if no grid point qualified."""
-    rows = selected.select("threshold").take(2)
-    if not rows:
-        raise ValueError("no threshold reaches the target coverage (no scored rows?)")
-    return float(rows[0][0])
-
-
 def flag_column(score: str, threshold) -> "F.Column":
     """1 when ``score > threshold`` (strict), else 0.  Null or NaN scores, or a
     null threshold, give 0."""

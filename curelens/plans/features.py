@@ -19,12 +19,10 @@ from curelens.sinks.tables import publish, read_published
 from curelens.sources import schemas
 from curelens.sources.tables import as_date, feature_window_scan as window_scan, read_csv_manifest
 
-# The whole span of the collections tables, used when a window is not given.
-SPAN_START, SPAN_END = dt.date(2026, 3, 1), dt.date(2026, 6, 1)
 
-
-def feature_window_scan(spark: SparkSession, base_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
-    """Loan-day rows with ``start <= date(FULL_DATE) < end``, all 279 columns as stored."""
+def feature_window_scan(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
+    """Loan-day rows with ``start <= date(FULL_DATE) < end``, all 279 columns as stored.
+    A limit that is not given leaves that side open."""
     return window_scan(spark, base_dir, start, end)
 
 
@@ -40,7 +38,7 @@ def feature_type_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.orderBy("ordinal").drop("ordinal")
 
 
-def model_feature_select(spark: SparkSession, base_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
+def model_feature_select(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     """Window rows projected onto LOAN_ID, FULL_DATE, LOADED_AT and the listed features
     in position order; an unknown name fails before anything is read."""
     rows = window_scan(spark, base_dir, start, end)
@@ -162,7 +160,7 @@ SELECT * EXCLUDE (rn) FROM (
 
 FEATURE_WINDOW_SCAN_SQL = """
 SELECT * FROM loan_features
-WHERE CAST(FULL_DATE AS DATE) >= DATE '2026-03-01' AND CAST(FULL_DATE AS DATE) < DATE '2026-06-01'"""
+WHERE FULL_DATE IS NOT NULL"""
 
 LATE_ARRIVAL_REPORT_SQL = """
 SELECT CAST(FULL_DATE AS DATE) AS day, CAST(count(*) AS BIGINT) AS rows,
@@ -199,13 +197,17 @@ SELECT m.position, m.variables, EXISTS (SELECT 1 FROM cols WHERE cols.column_nam
 FROM model_features m"""
 
 
-def feature_base_build(spark: SparkSession, base_dir: str, start=SPAN_START, end=SPAN_END) -> DataFrame:
+def feature_base_build(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     """Rebuild the overdue loan-day feature rows that the loan master and the
     repayment feed determine (days past due under a 30-day instalment cycle,
-    repayments by channel, bounces, DPD entries, recency and climbs)."""
+    repayments by channel, bounces, DPD entries, recency and climbs).  Without limits
+    the days run from the first repayment to the last."""
     loans = table(spark, base_dir, "loans")
     reps = dedup.repayment_dedup(table(spark, base_dir, "repayments"))
-    return feature_table(loans, reps, as_date(start), as_date(end))
+    first, last = reps.agg(F.to_date(F.min("paid_at")), F.to_date(F.max("paid_at"))).first()
+    if first is None:
+        raise ValueError("the repayment feed is empty")
+    return feature_table(loans, reps, as_date(start or first), as_date(end or last + dt.timedelta(days=1)))
 
 
 def csv_manifest_scan(spark: SparkSession, base_dir: str) -> DataFrame:

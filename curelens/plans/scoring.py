@@ -65,8 +65,9 @@ def report(scored: DataFrame, flag_col: str = FLAG) -> dict:
 
 
 def score_window(spark: SparkSession, base_dir: str, start, end, cut_off: float = TARGET_COVERAGE,
-                 model_path: str | None = None) -> tuple[DataFrame, float, FeatureSpec]:
-    """Scored and flagged rows of one window (persisted), with the chosen threshold."""
+                 model_path: str | None = None) -> tuple[DataFrame, DataFrame, float, FeatureSpec]:
+    """Flagged rows of one window, the persisted scored rows below them (to be released
+    by the caller), the chosen threshold and the features."""
     rows = feature_window_scan(spark, base_dir, start, end)
     if not rows.select("LOAN_ID").take(1):
         raise ValueError(f"no loan-day rows in [{start}, {end}); the result table is left unchanged")
@@ -78,7 +79,7 @@ def score_window(spark: SparkSession, base_dir: str, start, end, cut_off: float
     sweep = thresholds.threshold_sweep(scored, score=M.SCORE, label="AUTO_CURE_FLAG")
     t = float(select_threshold_or_fail(sweep, cut_off).first()["threshold"])
     flagged = scored.withColumn(FLAG, thresholds.flag_column(M.SCORE, t).cast("long"))
-    return flagged, t, s
+    return flagged, scored, t, s
 
 
 def daily_scoring_run(spark: SparkSession, base_dir: str, start="2026-05-30", end="2026-05-31",
@@ -86,14 +87,14 @@ def daily_scoring_run(spark: SparkSession, base_dir: str, start="2026-05-30", en
                       table_path: str | None = None) -> DataFrame:
     """Score every loan-day row of ``[start, end)`` and replace the result table."""
     table_path = table_path or result_path(spark, base_dir, "daily_scoring")
-    flagged, t, s = score_window(spark, base_dir, start, end, cut_off, model_path)
+    flagged, scored, t, s = score_window(spark, base_dir, start, end, cut_off, model_path)
     figures = report(flagged)
     publish(sink_conform(flagged.select(*[F.col(f"`{c}`") for c in result_columns(s)])), table_path)
     publish(spark.createDataFrame([(str(as_date(start)), str(as_date(end)), t, figures["precision"],
                                     figures["recall"], figures["gini"])],
                                   "start string, end string, threshold double, precision double, "
                                   "recall double, gini double"), f"{table_path}/_report")
-    flagged.unpersist()
+    scored.unpersist()
     return read_published(spark, table_path)
 
 

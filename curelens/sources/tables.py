@@ -51,12 +51,12 @@ def in_date_window(ts: Column, start, end) -> Column:
     return cond & ts.isNotNull()
 
 
-def feature_window_scan(spark: SparkSession, base_dir: str, start, end) -> DataFrame:
+def feature_window_scan(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
     """All loan-feature rows whose calendar day lies in ``[start, end)``.
 
     Repeated and restated rows are all kept; every column is returned as stored.
     """
-    if as_date(start) > as_date(end):
+    if start is not None and end is not None and as_date(start) > as_date(end):
         raise ValueError(f"window start {start} is after its end {end}")
     df = read_table(spark, base_dir, "loan_features")
     return df.where(in_date_window(F.col("FULL_DATE"), start, end))

@@ -11,6 +11,7 @@ restart neither loses nor double-counts rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +20,12 @@ from curelens.sinks.tables import read_partitioned, upsert_latest_partitioned
 from curelens.sources import schemas
 
 
-def table_stream(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
-    """Stream the Parquet files of table ``name`` (``name*.parquet``) in ``folder``."""
+def table_stream(spark: SparkSession, folder: str, name: str, max_bytes: int = 256 << 30) -> DataFrame:
+    """Stream table ``name`` from ``folder``: every ``name*.parquet``, be it a file or
+    a folder of part files.  A micro-batch takes files up to ``max_bytes``."""
     return (spark.readStream.schema(schemas.TABLES[name])
-            .option("pathGlobFilter", f"{name}*.parquet")
-            .option("maxFilesPerTrigger", max_files)
-            .parquet(folder))
+            .option("maxBytesPerTrigger", max_bytes)
+            .parquet(f"{folder.rstrip('/')}/{name}*.parquet"))
 
 
 # Streaming state (seen repayment ids, running aggregates) lives in RocksDB on
@@ -35,8 +36,17 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 def _run(query_df: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
     spark = query_df.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+
+    def handle_once(batch: DataFrame, batch_id: int) -> None:
+        # The merge looks at a batch several times; compute it once.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     q = (query_df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-         .foreachBatch(handler).trigger(availableNow=True).start())
+         .foreachBatch(handle_once).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
