@@ -144,6 +144,11 @@ MODEL_SCORES = T.StructType([
     T.StructField("scored_at", TS),
 ])
 
+INSTALMENTS = T.StructType([
+    T.StructField("instalment_id", L), T.StructField("loan_id", L), T.StructField("due_date", TS),
+    T.StructField("due_amount", D), T.StructField("collected_on_due", D), T.StructField("written_off_at", TS),
+])
+
 RUN_LOG = T.StructType([
     T.StructField("run_id", L), T.StructField("dag_id", S), T.StructField("run_type", S),
     T.StructField("started_at", TS), T.StructField("ended_at", TS), T.StructField("status", S),
@@ -159,6 +164,7 @@ TABLES = {
     "loans": LOANS,
     "repayments": REPAYMENTS,
     "model_scores": MODEL_SCORES,
+    "instalments": INSTALMENTS,
     "run_log": RUN_LOG,
     "model_features": MODEL_FEATURES,
     "feature_catalogue": FEATURE_CATALOGUE,

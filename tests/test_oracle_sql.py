@@ -2,10 +2,12 @@
 
 import pytest
 
-from curelens.plans import evaluation, features, history, monitoring, repayments, runs, scores
+from curelens.plans import evaluation, features, history, monitoring, portfolio, repayments, runs, scores
 from tests.oracle import assert_same, duck
 
 CASES = [
+    ("instalment_settlement", portfolio.instalment_settlement, portfolio.INSTALMENT_SETTLEMENT_SQL),
+    ("vintage_delinquency", portfolio.vintage_delinquency, portfolio.VINTAGE_DELINQUENCY_SQL),
     ("threshold_sweep", evaluation.threshold_sweep, evaluation.THRESHOLD_SWEEP_SQL),
     ("threshold_select", evaluation.threshold_select, evaluation.THRESHOLD_SELECT_SQL),
     ("threshold_candidates", evaluation.threshold_candidates, evaluation.THRESHOLD_CANDIDATES_SQL),
