@@ -73,7 +73,7 @@ def _is_card(value: str) -> bool:
 
 
 def _is_ip(value: str) -> bool:
-    return all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in value.split("."))
+    return all(len(part) < 4 and int(part or 0) <= 255 for part in (part.lstrip("0") for part in value.split(".")))
 
 
 def _is_phone(value: str) -> bool:
