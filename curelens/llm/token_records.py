@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 from pyarrow import fs
@@ -29,6 +30,8 @@ CHARS_AT_ONCE = 1 << 20
 BYTES_AT_ONCE = 1 << 22
 #: Bounds the memory for words whose ids are kept, to about 200 MB.
 WORDS_KEPT = 1_000_000
+#: Latin letters, then ASCII punctuation but no apostrophe; byte-level tokenizers cut between the two.
+PLAIN = re.compile(r"(?<= )([A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@[-`{-~]*)(?= )")
 
 
 class Encoder:
@@ -41,7 +44,7 @@ class Encoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
@@ -53,20 +56,37 @@ class Encoder:
         names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
         self.token_bytes = np.array([len(name) for name in names])
         self.words: dict[str, bytes | None] = {}
+        self.tail = lru_cache(10_000)(self._whole)
+        #: Splits nothing, which is right for plain words if no token holds a space after a letter.
+        #: (Tokens may hold spaces after no-break spaces, written as two characters here.)
+        self.unsplit = None
+        if self.by_word and not any("Ġ" in name.replace("Âł", "").lstrip("Ġ") for name in names):
+            self.unsplit = Tokenizer.from_file(path)
+            self.unsplit.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words in one text and cut its ids where the words begin."""
-        self.words.update((word, None) for word in words if not word or word[-1].isspace())
-        words = [word for word in words if word and not word[-1].isspace()]
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words, those of letters and punctuation in two parts."""
+        new = {word for word in words if word and not word[-1].isspace()}
+        self.words.update(dict.fromkeys(words.difference(new)))
+        if self.unsplit:
+            plain = PLAIN.findall(f" {' '.join(new)} ")
+            self._learn_joined(self.unsplit, list({letters for letters, _ in plain}.difference(self.words)), 100)
+            self.words.update([(letters + marks, self.words[letters] + self.tail(marks)) for letters, marks in plain if marks])
+            new = new.difference(self.words)
+        self._learn_joined(self.tokenizer, list(new), 10_000)
+
+    def _learn_joined(self, tokenizer, words: list[str], at_once: int) -> None:
+        """Encode words in texts of ``at_once`` words and cut the ids where the words begin."""
         for at in range(0, len(words), 10_000):
             part = words[at:at + 10_000]
-            joined = " " + " ".join(part)
-            ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, self.dtype)
+            texts = [" " + " ".join(part[i:i + at_once]) for i in range(0, len(part), at_once)]
+            encoded = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            ids = np.concatenate([np.array(text.ids, self.dtype) for text in encoded])
             ends = np.cumsum(self.token_bytes[ids])
-            begins = np.flatnonzero(np.frombuffer(joined.encode(), np.uint8) == 32)
+            begins = np.flatnonzero(np.frombuffer("".join(texts).encode(), np.uint8) == 32)
             cuts = (np.append(np.searchsorted(ends, begins, "right"), len(ids)) * self.dtype.itemsize).tolist()
             data = ids.tobytes()
             self.words.update(zip(part, [data[a:b] for a, b in zip(cuts, cuts[1:])]))
@@ -79,7 +99,7 @@ class Encoder:
         if len(self.words) > WORDS_KEPT:
             self.words.clear()
         firsts = [words.pop(0) for words in split]
-        self._learn(list(set().union(*split).difference(self.words)))
+        self._learn(set().union(*split).difference(self.words))
         encoded, known = [], self.words.__getitem__
         for text, first, words in zip(texts, firsts, split):
             try:

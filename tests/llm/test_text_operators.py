@@ -64,6 +64,11 @@ def test_personal_data_matches_plain_patterns():
             assert found[kind] == [m.span() for m in re.finditer(pattern, text) if valid[kind](m[0])], text
 
 
+def test_address_with_thousands_of_leading_zeros():
+    text = "0" * 5000 + "1.2.3.4"
+    assert personal_data.find(text)["ip"] == [(0, len(text))]
+
+
 def test_announced_identifiers_and_links():
     text = 'account no. 12345678, token = "ab12cd34ef" at https://bob:pw1@host.example/x but token none'  # made up
     found = personal_data.find(text)
@@ -190,7 +195,8 @@ def test_records_round_trip_and_damage(spark, sf0001):
 
 def test_word_by_word_encoding_is_exact():
     encoder = token_records.encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = ["", " ", " a", "a  b", "a\n b", "a \n b  ", "x\ty z", "l'été don't  we'll", "日本 語　x", "a\x1c y", "<|endoftext|> a<|endoftext|>", "é 😀 é"]
+    texts = ["", " ", " a", "a  b", "a\n b", "a \n b  ", "x\ty z", "l'été don't  we'll", "日本 語　x", "a\x1c y", "<|endoftext|> a<|endoftext|>", "é 😀 é",
+             "x Straße, straße... naïve!? a_b c' d\u00a0e f÷g rock'n'roll word,word (word)"]
     assert encoder.encode(texts) == [encoder._whole(text) for text in texts]
 
 
