@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curelens.functions.grid import score_band
+from curelens.session import shared_dir
 
 
 def band_shares(df: DataFrame, group: Sequence[str], band: Column) -> DataFrame:
@@ -52,55 +53,56 @@ def score_drift(scores: DataFrame, baseline_filter: Column, bands: int = 10) ->
 
 
 def decile_edges(values: DataFrame, group: Sequence[str] = ("feature",), value: str = "value",
-                 parts: int = 10, coarse_bins: int = 64) -> DataFrame:
+                 parts: int = 10, coarse_bins: int | None = None) -> DataFrame:
     """Exact bin edges per group from raw values; see :func:`decile_edges_from_counts`."""
     g = list(group)
     counts = (values.where(F.col(value).isNotNull()).groupBy(*g, F.col(value).alias("v"))
               .agg(F.count(F.lit(1)).alias("c")))
-    return decile_edges_from_counts(counts, g, parts, coarse_bins)
+    return decile_edges_from_counts(ranged_counts(counts, g, coarse_bins), g, parts)
 
 
-def decile_edges_from_counts(counts: DataFrame, group: Sequence[str] = ("feature",), parts: int = 10,
-                             coarse_bins: int = 64) -> DataFrame:
-    """Exact bin edges per group from ``(group, v, c)`` value counts: q_j
+def ranged_counts(counts: DataFrame, group: Sequence[str] = ("feature",), ranges: int | None = None) -> DataFrame:
+    """Value counts ``(group, v, c, ...)`` with ``_range``, their place in the order of group and value.
+
+    A range is one task's share of all rows, so more distinct values make more
+    ranges, not larger ones.  The result is checkpointed, because ranges drawn a
+    second time could have other limits.
+    """
+    shared_dir(counts.sparkSession)
+    order = [*group, "v"]
+    ranged = counts.repartitionByRange(ranges, *order) if ranges else counts.repartitionByRange(*order)
+    return ranged.withColumn("_range", F.spark_partition_id()).checkpoint()
+
+
+def decile_edges_from_counts(counts: DataFrame, group: Sequence[str] = ("feature",), parts: int = 10) -> DataFrame:
+    """Exact bin edges per group from :func:`ranged_counts` without null values: q_j
     (j = 1..parts-1) is the smallest value v with at least j/parts of the
     group's rows <= v.  Equal edges merge.
 
-    Running counts over a group's distinct values are built in two levels, so
-    no window partition holds a whole group:
-
-    1. approximate quantiles of the distinct values (one sketch per group) cut
-       each group into ``coarse_bins`` ordered ranges of similar size;
-    2. per-range totals (at most ``coarse_bins`` rows per group) give each
-       range its offset, and a window per (group, range) finishes the count.
+    The totals of the ranges tell in which of them an edge lies, at most
+    ``parts - 1`` per group.  Only the rows of these are sorted and counted up,
+    each range for itself.
 
     Output: group columns plus ``edges`` (sorted distinct array, at most
     ``parts - 1`` values per group).
     """
     g = list(group)
-    probs = [i / coarse_bins for i in range(1, coarse_bins)]
-    # One row per group (coarse_bins - 1 bounds each): bounded by the number of groups.
-    bounds = counts.groupBy(*g).agg(F.array_distinct(
-        F.percentile_approx("v", probs, 10 * coarse_bins)).alias("_bounds"))
-    ranged = counts.join(F.broadcast(bounds), g).withColumn(
-        "_r", F.size(F.filter("_bounds", lambda x: x < F.col("v")))).drop("_bounds")
-    per_range = ranged.groupBy(*g, "_r").agg(F.sum("c").alias("_rc"))
-    order = Window.partitionBy(*g).orderBy("_r")
-    offsets = per_range.select(
-        *g, "_r", F.coalesce(F.sum("_rc").over(order.rowsBetween(Window.unboundedPreceding, -1)),
-                             F.lit(0)).alias("_off"),
+    order = Window.partitionBy(*g).orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    totals = counts.groupBy(*g, "_range").agg(F.sum("c").alias("_rc")).select(
+        *g, "_range", (F.sum("_rc").over(order) - F.col("_rc")).alias("_off"), "_rc",
         F.sum("_rc").over(Window.partitionBy(*g)).alias("n"))
-    within = Window.partitionBy(*g, "_r").orderBy("v")
-    upto = F.sum("c").over(within.rowsBetween(Window.unboundedPreceding, 0))
-    before = F.coalesce(F.sum("c").over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    run = ranged.join(offsets, [*g, "_r"]).select(
-        *g, "v", "n", (F.col("_off") + upto).alias("cum"), (F.col("_off") + before).alias("prev"))
-    # j is first reached at v when parts*prev < j*n <= parts*cum, i.e. the
-    # integer j range (floor(parts*prev/n), floor(parts*cum/n)] meets 1..parts-1.
-    lo = F.floor(F.col("prev") * parts / F.col("n")) + 1
-    hi = F.least(F.floor(F.col("cum") * parts / F.col("n")), F.lit(parts - 1))
-    marks = run.where(lo <= hi)
-    return marks.groupBy(*g).agg(F.array_sort(F.collect_list("v")).alias("edges"))
+
+    def holds_edge(before: Column, upto: Column) -> Column:
+        # j is first reached when parts*before < j*n <= parts*upto, i.e. the integer
+        # range (floor(parts*before/n), floor(parts*upto/n)] meets 1..parts-1.
+        return F.floor(before * parts / F.col("n")) + 1 <= F.least(F.floor(upto * parts / F.col("n")), F.lit(parts - 1))
+
+    edged = totals.where(holds_edge(F.col("_off"), F.col("_off") + F.col("_rc"))).drop("_rc")
+    within = Window.partitionBy(*g, "_range").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    run = counts.join(F.broadcast(edged), [*g, "_range"]).select(
+        *g, "v", "n", "c", (F.col("_off") + F.sum("c").over(within)).alias("cum"))
+    marks = run.where(holds_edge(F.col("cum") - F.col("c"), F.col("cum")))
+    return marks.groupBy(*g).agg(F.array_sort(F.collect_set("v")).alias("edges"))
 
 
 def bin_index(value: Column, edges: Column) -> Column:
@@ -119,6 +121,7 @@ def binned_psi(values: DataFrame, part: str = "part", baseline: str = "train", c
     """
     counts = (values.where(F.col(part).isin(baseline, current) & F.col("value").isNotNull())
               .groupBy("feature", part, F.col("value").alias("v")).agg(F.count(F.lit(1)).alias("c")))
+    counts = ranged_counts(counts)
     edges = decile_edges_from_counts(counts.where(F.col(part) == baseline).drop(part), parts=parts)
     no_edges = F.array().cast("array<double>")
     # One row per feature (at most parts - 1 edges each): bounded by the
@@ -146,14 +149,20 @@ def information_value(binned: DataFrame, label: str = "label", weight: str | Non
     counting ``weight`` times when a weight column is given.
 
     g_i and b_i are the shares of label-1 and label-0 rows in bin i; bins where
-    either share is zero are skipped.
+    either share is zero are skipped.  With G and B rows of each label in all bins,
+    the sum of (g/G - b/B) * ln((g/G) / (b/B)) is taken apart so that sums over the
+    bins suffice; a feature with very many bins then never meets in one task.
     """
     w = F.col(weight) if weight else F.lit(1)
     per_bin = binned.groupBy("feature", "bin").agg(
-        F.sum(F.when(F.col(label) == 1, w).otherwise(0)).alias("_g"),
-        F.sum(F.when(F.col(label) == 0, w).otherwise(0)).alias("_b"))
-    w = Window.partitionBy("feature")
-    shares = per_bin.select("feature", "bin", (F.col("_g") / F.sum("_g").over(w)).alias("g"),
-                            (F.col("_b") / F.sum("_b").over(w)).alias("b"))
-    term = F.when((F.col("g") > 0) & (F.col("b") > 0), (F.col("g") - F.col("b")) * F.log(F.col("g") / F.col("b")))
-    return shares.groupBy("feature").agg(F.coalesce(F.sum(term), F.lit(0.0)).alias("iv"))
+        F.sum(F.when(F.col(label) == 1, w).otherwise(0)).alias("g"),
+        F.sum(F.when(F.col(label) == 0, w).otherwise(0)).alias("b"))
+    both = (F.col("g") > 0) & (F.col("b") > 0)
+    ratio = F.log(F.col("g") / F.col("b"))
+    sums = per_bin.groupBy("feature").agg(
+        F.sum("g").alias("all_g"), F.sum("b").alias("all_b"),
+        F.sum(F.when(both, F.col("g"))).alias("g"), F.sum(F.when(both, F.col("b"))).alias("b"),
+        F.sum(F.when(both, F.col("g") * ratio)).alias("g_ratio"), F.sum(F.when(both, F.col("b") * ratio)).alias("b_ratio"))
+    iv = (F.col("g_ratio") / F.col("all_g") - F.col("b_ratio") / F.col("all_b")
+          + F.log(F.col("all_b") / F.col("all_g")) * (F.col("g") / F.col("all_g") - F.col("b") / F.col("all_b")))
+    return sums.select("feature", F.when(F.col("g").isNull(), 0.0).otherwise(F.greatest(iv, F.lit(0.0))).alias("iv"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curelens.functions.grid import score_band
@@ -76,18 +76,24 @@ def confusion(rows: DataFrame, flag, group: Sequence[str] = (), label: str = "la
     agg = (rows.where(lab.isNotNull()).groupBy(*group)
            .agg(F.count_if(f & (lab == 1)).alias("tp"), F.count_if(f & (lab != 1)).alias("fp"),
                 F.count_if(~f & (lab == 1)).alias("fn"), F.count_if(~f & (lab != 1)).alias("tn")))
-    return agg.select(
-        *group, *[F.col(c).cast("long").alias(c) for c in ("tp", "fp", "fn", "tn")],
+    return agg.select(*group, *[F.col(c).cast("long").alias(c) for c in ("tp", "fp", "fn", "tn")], *_ratios())
+
+
+def _ratios() -> list[Column]:
+    """Precision and recall from the confusion counts; 0 when undefined."""
+    return [
         F.when(F.col("tp") + F.col("fp") > 0, F.col("tp") / (F.col("tp") + F.col("fp"))).otherwise(0.0).alias("precision"),
-        F.when(F.col("tp") + F.col("fn") > 0, F.col("tp") / (F.col("tp") + F.col("fn"))).otherwise(0.0).alias("recall"))
+        F.when(F.col("tp") + F.col("fn") > 0, F.col("tp") / (F.col("tp") + F.col("fn"))).otherwise(0.0).alias("recall")]
 
 
 def precision_recall(spark: SparkSession, base_dir: str, model: str = MAIN_MODEL, start=None,
                      end=None, cut_off: float = TARGET_COVERAGE) -> DataFrame:
     """Confusion counts, precision and recall of the threshold flag (labelled rows only)."""
-    rows = scored_rows(spark, base_dir, model, start, end)
-    t = chosen_threshold(rows, cut_off)
-    return confusion(rows, thresholds.flag_column("pred_pd", t))
+    counts = thresholds.grid_counts(scored_rows(spark, base_dir, model, start, end))
+    found = thresholds.chosen_confusion(thresholds.sweep_from_counts(counts), cut_off)
+    fail = F.raise_error(F.lit("no threshold reaches the target coverage")).cast("long")
+    return found.withColumn("tp", F.when(F.col("threshold").isNull(), fail).otherwise(F.col("tp"))).select(
+        "tp", "fp", "fn", "tn", *_ratios())
 
 
 def roc_curve(spark: SparkSession, base_dir: str, model: str = MAIN_MODEL,
@@ -128,21 +134,11 @@ def daily_model_metrics(spark: SparkSession, base_dir: str,
     """
     keys = ["model_name", "day"]
     rows = scored_rows(spark, base_dir, None)
-    sweep = thresholds.threshold_sweep(rows, keys)
-    chosen = thresholds.select_thresholds(sweep, cut_off, keys).select(*keys, "threshold")
-    with_t = rows.join(chosen, keys, "left")
-    flag = thresholds.flag_column("pred_pd", F.col("threshold"))
-    shares = with_t.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"),
-                                       F.first("threshold", ignorenulls=True).alias("threshold"),
-                                       F.avg(flag.cast("double")).alias("flagged_share"))
-    conf = confusion(with_t.withColumn("_flag", flag), F.col("_flag"), keys)
+    sweep = thresholds.sweep_from_counts(thresholds.grid_counts(rows, keys), keys)
+    found = thresholds.chosen_confusion(sweep, cut_off, keys)
     aucs = ranking.roc_auc(rows, keys)
-    return (shares.join(conf.select(*keys, "precision", "recall"), keys, "left")
-            .join(aucs.select(*keys, "auc", "gini"), keys, "left")
-            .select("model_name", "day", F.col("rows").cast("long").alias("rows"), "threshold",
-                    "flagged_share",
-                    F.coalesce("precision", F.lit(0.0)).alias("precision"),
-                    F.coalesce("recall", F.lit(0.0)).alias("recall"), "auc", "gini"))
+    return (found.join(aucs.select(*keys, "auc", "gini"), keys, "left")
+            .select("model_name", "day", "rows", "threshold", "flagged_share", *_ratios(), "auc", "gini"))
 
 
 def score_band_gains(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from curelens.operators.features import CATEGORICAL, NUMERICAL, ROW_KEYS, long_f
 from curelens.plans.common import (BASELINE_END, BASELINE_START, SPLIT_DATE, master_scores,
                                    scored_rows, spec, table)
 from curelens.plans.features import split_parts
-from curelens.session import work_path
+from curelens.session import dataset_key, work_path
 from curelens.sinks.tables import publish, read_published
 from curelens.sources.tables import as_date, in_date_window
 
@@ -67,8 +67,9 @@ def model_monitoring_run(spark: SparkSession, base_dir: str, baseline_start=BASE
                          baseline_end=BASELINE_END, table_path: str | None = None) -> DataFrame:
     """Daily monitoring table per model: rows, Gini, KS, PSI and KL; published."""
     keys = ["model_name", "day"]
-    rows = scored_rows(spark, base_dir, None)
-    rows = rows.where(F.col("pred_pd").isNotNull() & ~F.isnan("pred_pd"))
+    rows = scored_rows(spark, base_dir, None).select(*keys, "full_date", "pred_pd", "label")
+    # Four aggregates read these rows, so they are kept until the table is written.
+    rows = rows.where(F.col("pred_pd").isNotNull() & ~F.isnan("pred_pd")).persist()
     counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).cast("long").alias("rows"))
     labelled = rows.where(F.col("label").isNotNull())
     cum = ranking.cumulative_distribution(ranking.score_distribution(labelled, keys), keys)
@@ -77,8 +78,11 @@ def model_monitoring_run(spark: SparkSession, base_dir: str, baseline_start=BASE
     d = drift.score_drift(rows, _baseline(baseline_start, baseline_end))
     out = (counts.join(gini, keys, "left").join(ks, keys, "left").join(d, keys, "left")
            .select(*keys, "rows", "gini", "ks", "psi", "kl"))
-    path = table_path or work_path(spark, "monitoring", "daily_model_monitoring")
-    publish(out, path)
+    path = table_path or work_path(spark, "monitoring", f"daily_model_monitoring-{dataset_key(base_dir)}")
+    try:
+        publish(out, path)
+    finally:
+        rows.unpersist()
     return read_published(spark, path)
 
 
@@ -114,8 +118,8 @@ def information_value_screen(spark: SparkSession, base_dir: str, split=SPLIT_DAT
     # and the per-bin label counts are computed on those counts.
     num_counts = (long_form(wide, ["_label"], nums, "double")
                   .groupBy("feature", "_label", F.col("value").alias("v")).agg(F.count(F.lit(1)).alias("c")))
-    edges = drift.decile_edges_from_counts(
-        num_counts.where(F.col("v").isNotNull()).groupBy("feature", "v").agg(F.sum("c").alias("c")))
+    num_counts = drift.ranged_counts(num_counts)
+    edges = drift.decile_edges_from_counts(num_counts.where(F.col("v").isNotNull()))
     num_binned = (num_counts.join(F.broadcast(edges), "feature", "left")
                   .select("feature", "_label", "c",
                           F.when(F.col("v").isNull(), F.lit("null"))
