@@ -42,9 +42,10 @@ def _keys(df: DataFrame) -> list[str]:
     return [k for k in ROW_KEYS if k in df.columns]
 
 
-def coerce_numeric(df: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Long form: one row per input row and non-categorical listed feature, value double."""
-    names = spec.not_of_type(CATEGORICAL)
+def coerce_numeric(df: DataFrame, spec: FeatureSpec, coerce_all: bool = False) -> DataFrame:
+    """Long form: one row per input row and non-categorical listed feature, value double.
+    With ``coerce_all`` categorical features are converted too."""
+    names = spec.names if coerce_all else spec.not_of_type(CATEGORICAL)
     wide = df.select(*_keys(df), *[coerced(n, spec.physical[n]).alias(n) for n in names])
     return long_form(wide, _keys(df), names, "double")
 

@@ -135,9 +135,9 @@ def chosen_confusion(sweep: DataFrame, cut_off: float = 0.35, group: Sequence[st
                        *[count.cast("long").alias(name) for name, count in counts.items()])
 
 
-def flag_column(score: str, threshold) -> "F.Column":
-    """1 when ``score > threshold`` (strict), else 0.  Null or NaN scores, or a
-    null threshold, give 0."""
+def flag_column(score: str, threshold, inclusive: bool = False) -> "F.Column":
+    """1 when ``score > threshold`` (or equals it, if ``inclusive``), else 0.  Null or NaN
+    scores, or a null threshold, give 0."""
     s = F.col(score)
     t = threshold if not isinstance(threshold, (int, float)) else F.lit(float(threshold))
-    return F.when(s.isNotNull() & ~F.isnan(s) & (s > t), F.lit(1)).otherwise(F.lit(0))
+    return F.when(s.isNotNull() & ~F.isnan(s) & (s >= t if inclusive else s > t), F.lit(1)).otherwise(F.lit(0))

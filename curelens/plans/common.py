@@ -10,7 +10,7 @@ from curelens.operators import dedup
 from curelens.operators.features import FeatureSpec, feature_spec
 from curelens.operators.scored import labelled_scores
 from curelens.sinks import files
-from curelens.sources.tables import read_table, table_path
+from curelens.sources.tables import CATALOG, read_table, table_path
 
 MAIN_MODEL = "DS_MODEL"
 CHALLENGER_MODEL = "ANALYTICS_MODEL"
@@ -46,6 +46,8 @@ _SPECS: dict = {}
 def spec(spark: SparkSession, base_dir: str) -> FeatureSpec:
     """The model's ordered features with logical and stored types (manifests read once)."""
     names = ("loan_features", "model_features", "feature_catalogue")
+    if base_dir.startswith(CATALOG):
+        return feature_spec(*(table(spark, base_dir, n) for n in names))
     stamp = tuple(files.modified(spark, table_path(base_dir, n)) for n in names)
     key = (id(spark), base_dir)
     hit = _SPECS.get(key)

@@ -61,12 +61,13 @@ def chosen_threshold(scored: DataFrame, cut_off: float = TARGET_COVERAGE) -> flo
 
 
 def decision_flag(spark: SparkSession, base_dir: str, model: str = MAIN_MODEL, start=None,
-                  end=None, cut_off: float = TARGET_COVERAGE) -> DataFrame:
-    """Each scored row with flag 1 when its score is strictly above the chosen threshold."""
+                  end=None, cut_off: float = TARGET_COVERAGE, inclusive: bool = False) -> DataFrame:
+    """Each scored row with flag 1 when its score is above the chosen threshold
+    (``inclusive``: or equal to it)."""
     rows = scored_rows(spark, base_dir, model, start, end)
     t = chosen_threshold(rows, cut_off)
     return rows.select("loan_id", "full_date", "model_name", "pred_pd",
-                       thresholds.flag_column("pred_pd", t).alias("flag"))
+                       thresholds.flag_column("pred_pd", t, inclusive).alias("flag"))
 
 
 def confusion(rows: DataFrame, flag, group: Sequence[str] = (), label: str = "label") -> DataFrame:

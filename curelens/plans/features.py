@@ -64,9 +64,9 @@ def loan_day_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     return dedup.loan_day_dedup(table(spark, base_dir, "loan_features"))
 
 
-def coerce_numeric(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Non-categorical model features as doubles in long form; bad text becomes null."""
-    return cleaning.coerce_numeric(table(spark, base_dir, "loan_features"), spec(spark, base_dir))
+def coerce_numeric(spark: SparkSession, base_dir: str, coerce_all: bool = False) -> DataFrame:
+    """Non-categorical (or all) model features as doubles in long form; bad text becomes null."""
+    return cleaning.coerce_numeric(table(spark, base_dir, "loan_features"), spec(spark, base_dir), coerce_all)
 
 
 def impute_numeric(spark: SparkSession, base_dir: str) -> DataFrame:

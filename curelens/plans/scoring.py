@@ -24,7 +24,7 @@ from curelens.plans.runs import DEFAULT_START
 from curelens.plans.training import stored_model
 from curelens.operators.runs import start_dates
 from curelens.session import dataset_key as _key, work_path
-from curelens.sinks.tables import (done_keys, mark_done, publish, read_published, sink_conform,
+from curelens.sinks.tables import (done_keys, mark_done, publish, publish_by_name, read_published, sink_conform,
                                    truncate_published, write_day_partitions)
 from curelens.sources.tables import as_date, feature_window_scan
 
@@ -84,8 +84,9 @@ def score_window(spark: SparkSession, base_dir: str, start, end, cut_off: float
 
 def daily_scoring_run(spark: SparkSession, base_dir: str, start="2026-05-30", end="2026-05-31",
                       cut_off: float = TARGET_COVERAGE, model_path: str | None = None,
-                      table_path: str | None = None) -> DataFrame:
-    """Score every loan-day row of ``[start, end)`` and replace the result table."""
+                      table_path: str | None = None, table_name: str | None = None) -> DataFrame:
+    """Score every loan-day row of ``[start, end)`` and replace the result table, also the
+    catalogue table ``table_name`` if one is given."""
     table_path = table_path or result_path(spark, base_dir, "daily_scoring")
     flagged, scored, t, s = score_window(spark, base_dir, start, end, cut_off, model_path)
     figures = report(flagged)
@@ -95,7 +96,10 @@ def daily_scoring_run(spark: SparkSession, base_dir: str, start="2026-05-30", en
                                   "start string, end string, threshold double, precision double, "
                                   "recall double, gini double"), f"{table_path}/_report")
     scored.unpersist()
-    return read_published(spark, table_path)
+    result = read_published(spark, table_path)
+    if table_name is not None:
+        publish_by_name(result, table_name)
+    return result
 
 
 def run_start_date(spark: SparkSession, base_dir: str, run_id: int | None = None,

@@ -1,7 +1,9 @@
 """Readers for the collections tables.
 
-Every table is read with its declared schema, so a type change upstream fails
-the read instead of silently changing results.  Filters and projections applied
+A place of tables is a folder with one Parquet file or folder for each, or a
+catalogue schema written as ``catalog:<schema>``.  Stored columns are compared with the
+declared ones, so a dropped or retyped column fails the read instead of silently
+changing results.  Filters and projections applied
 afterwards reach the Parquet scan through Catalyst (pushed filters, pruned
 read schema).
 """
@@ -12,21 +14,37 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curelens.sources import schemas
 
+CATALOG = "catalog:"
+
 
 def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def check_schema(name: str, stored: StructType, declared: StructType) -> None:
+    """Fail if a declared column is missing or has another type; more columns are fine."""
+    types = {field.name: field.dataType.simpleString() for field in stored}
+    faults = [f"{field.name} is {types.get(field.name, 'missing')}, not {field.dataType.simpleString()}"
+              for field in declared if types.get(field.name) != field.dataType.simpleString()]
+    if faults:
+        raise ValueError(f"table {name} differs from its declared schema: {'; '.join(faults)}")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one collections table from ``base_dir`` with its declared schema."""
-    schema = schemas.TABLES.get(name)
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(base_dir, name))
+    """Read one collections table from ``base_dir``, its declared columns only."""
+    if base_dir.startswith(CATALOG):
+        rows = spark.table(f"{base_dir[len(CATALOG):]}.{name}")
+    else:
+        rows = spark.read.parquet(table_path(base_dir, name))
+    declared = schemas.TABLES.get(name)
+    if declared is None:
+        return rows
+    check_schema(name, rows.schema, declared)
+    return rows.select(*[F.col(f"`{column}`") for column in declared.names])
 
 
 def as_date(value) -> dt.date:
