@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -14,19 +15,21 @@ from curelens.llm.grams import code_points, gram_hashes, mixed
 from curelens.llm.rows import map_rows
 
 SHINGLE_CHARS = 16
+#: Hashes are cut to so many bytes, which keeps fingerprints short.
+HASH_BYTES = 5
 #: All hashes below this share of their range are kept.
-FRACTION = 1 / 128
+FRACTION = 1 / 8
 #: A short text keeps at least so many of its smallest hashes.
 LEAST_HASHES = 64
 CHARS_AT_ONCE = 1 << 20
-LIMIT = np.uint64(int(FRACTION * 2**64))
+LIMIT = np.uint64(int(FRACTION * 256**HASH_BYTES))
 
 
 def _hashes(text: str) -> Iterator[np.ndarray]:
-    if 0 < len(text) < SHINGLE_CHARS:
-        yield mixed(gram_hashes(code_points(text.ljust(SHINGLE_CHARS, "\0")), SHINGLE_CHARS))
-    for first in range(0, len(text) - SHINGLE_CHARS + 1, CHARS_AT_ONCE):
-        yield mixed(gram_hashes(code_points(text[first:first + CHARS_AT_ONCE + SHINGLE_CHARS - 1]), SHINGLE_CHARS))
+    parts = [text.ljust(SHINGLE_CHARS, "\0")] if 0 < len(text) < SHINGLE_CHARS else (
+        text[first:first + CHARS_AT_ONCE + SHINGLE_CHARS - 1] for first in range(0, len(text) - SHINGLE_CHARS + 1, CHARS_AT_ONCE))
+    for part in parts:
+        yield mixed(gram_hashes(code_points(part), SHINGLE_CHARS)) >> np.uint64(64 - 8 * HASH_BYTES)
 
 
 def sketch(text: str) -> np.ndarray:
@@ -36,14 +39,13 @@ def sketch(text: str) -> np.ndarray:
     short texts are compared by all or most of their shingles.  A text shorter than a shingle
     is one shingle; an empty text has no hashes.
     """
-    kept = np.zeros(0, np.uint64)
+    parts, least = [np.zeros(0, np.uint64)], np.zeros(0, np.uint64)
     for hashes in _hashes(text):
-        below = np.union1d(kept, hashes[hashes < LIMIT])
-        if len(below) < LEAST_HASHES:
-            below = np.union1d(kept, hashes)
-            below = below[:max(LEAST_HASHES, int(np.searchsorted(below, LIMIT)))]
-        kept = below
-    return kept
+        parts.append(np.unique(hashes[hashes < LIMIT]))
+        if len(parts[-1]) < LEAST_HASHES:
+            least = np.union1d(least, hashes)[:LEAST_HASHES]
+    kept = np.unique(np.concatenate(parts))
+    return kept if len(kept) >= LEAST_HASHES else least
 
 
 def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -57,6 +59,12 @@ def _reach(hashes: np.ndarray) -> np.uint64:
     return np.uint64(2**64 - 1) if len(hashes) < LEAST_HASHES else max(hashes[-1], LIMIT)
 
 
+def _comparable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes up to the point where both sketches are complete."""
+    reach = min(_reach(a), _reach(b))
+    return a[:np.searchsorted(a, reach, "right")], b[:np.searchsorted(b, reach, "right")]
+
+
 def containment(a: np.ndarray, b: np.ndarray) -> float:
     """The estimated share of the smaller text's shingles that the other text has too.
 
@@ -65,18 +73,37 @@ def containment(a: np.ndarray, b: np.ndarray) -> float:
     """
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    reach = min(_reach(a), _reach(b))
-    a, b = a[:np.searchsorted(a, reach, "right")], b[:np.searchsorted(b, reach, "right")]
+    a, b = _comparable(a, b)
     return len(np.intersect1d(a, b, assume_unique=True)) / max(1, min(len(a), len(b)))
 
 
+def text_containment(text: str, own: np.ndarray, other: str, theirs: np.ndarray) -> float:
+    """The containment of two texts with these sketches.
+
+    If a sketch has fewer than ``LEAST_HASHES`` to compare, its text has few distinct shingles.
+    These are then looked up in the whole other text, so the result is exact.
+    """
+    near = _comparable(own, theirs)
+    few = [(reduce(np.union1d, _hashes(a), np.zeros(0, np.uint64)), b) for a, b, hashes in ((text, other, near[0]), (other, text, near[1]))
+           if len(hashes) < LEAST_HASHES and a and b]
+    if not few:
+        return containment(own, theirs)
+    shingles, against = min(few, key=lambda pair: len(pair[0]))
+    found = np.zeros(len(shingles), bool)
+    for hashes in _hashes(against):
+        places = np.searchsorted(shingles, hashes).clip(max=len(shingles) - 1)
+        found[places[shingles[places] == hashes]] = True
+    return float(found.mean())
+
+
 def packed(hashes: np.ndarray) -> str:
-    """The sketch as text: base64 of its sorted hashes in eight bytes each, highest first."""
-    return base64.b64encode(hashes.astype(">u8").tobytes()).decode()
+    """The sketch as text: base64 of its sorted hashes in ``HASH_BYTES`` each, highest first."""
+    return base64.b64encode(hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - HASH_BYTES:].tobytes()).decode()
 
 
 def unpacked(text: str) -> np.ndarray:
-    return np.frombuffer(base64.b64decode(text), ">u8").astype(np.uint64)
+    held = np.frombuffer(base64.b64decode(text), np.uint8).reshape(-1, HASH_BYTES)
+    return np.pad(held, ((0, 0), (8 - HASH_BYTES, 0))).view(">u8").ravel().astype(np.uint64)
 
 
 def fingerprints(documents: DataFrame) -> DataFrame:
@@ -128,8 +155,8 @@ def edited_copies(documents: DataFrame) -> DataFrame:
     The next document is the one that follows in descending order of ``doc_id``; the first one
     follows the last.  In the copy, the last third of the text is replaced by the beginning of
     the next document, as many characters of it or all.  Returns ``doc_id``, ``n_chars``,
-    ``edited`` (the copy's SHA-256), both fingerprints and the containment of the document's
-    fingerprint in the copy's and the next document's.  A null text counts as empty.  Null ids
+    ``edited`` (the copy's SHA-256), both fingerprints and the containment of the document in the
+    copy and in the next document.  A null text counts as empty.  Null ids
     come last; rows that repeat an id follow each other in order of text.
     """
     def compared(doc_id: int | None, text: str, own: np.ndarray, following: str, theirs: np.ndarray) -> tuple:
@@ -137,7 +164,8 @@ def edited_copies(documents: DataFrame) -> DataFrame:
         edited = text[:len(text) - moved] + following[:moved]
         copy = sketch(edited) if edited != text else own
         digest = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
-        return doc_id, len(text), digest, packed(own), packed(copy), containment(own, copy), containment(own, theirs)
+        near_edited, near_next = text_containment(text, own, edited, copy), text_containment(text, own, following, theirs)
+        return doc_id, len(text), digest, packed(own), packed(copy), near_edited, near_next
 
     def rows(values: Iterator[tuple]) -> Iterator[tuple]:
         place, held = None, None

@@ -214,6 +214,18 @@ def test_sketches_estimate_containment():
     assert sketch.unpacked(sketch.packed(a)).tolist() == a.tolist()
 
 
+def test_short_texts_are_found_inside_long_ones(spark):
+    long = words(1, 1, 20_000)
+    parts = [long[i * 500:i * 500 + 100] for i in range(100)]
+    whole = sketch.sketch(long)
+    assert all(sketch.containment(sketch.sketch(part), whole) == 1 for part in parts)
+    half = long[700:760] + words(2, 1)[:60]
+    shingles = {half[i:i + 16] for i in range(len(half) - 15)}
+    docs = spark.createDataFrame([(4, half), (3, long), (2, parts[0]), (1, long)], "doc_id long, text string")
+    found = {r.doc_id: r.near_next for r in sketch.edited_copies(docs).collect()}
+    assert found == {4: sum(x in long for x in shingles) / len(shingles), 3: 1, 2: 1, 1: found[4]}
+
+
 def test_labeller_on_unseen_layouts_and_pages(spark, sf001):
     model, made = block_labeller.trained(), [Layouts(77).page() for _ in range(1)] + [Layouts(78 + i).page() for i in range(60)]
     likely = model.probabilities(block_labeller.Features([[block for block, _ in page] for page in made]))
