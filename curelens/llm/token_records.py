@@ -39,7 +39,8 @@ class Encoder:
 
     A byte-level tokenizer never joins a space to the word before it, so the ids of a text are
     those of its words, each with the space in front.  Texts with other white space before a
-    space, and all texts of other kinds of tokenizers, are encoded in one piece.
+    space or with one of the tokenizer's added tokens, such as an end mark, and all texts of
+    other kinds of tokenizers, are encoded in one piece.
     """
 
     def __init__(self, path: str):
@@ -47,11 +48,12 @@ class Encoder:
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         setup = json.loads(self.tokenizer.to_str())
         before = setup["pre_tokenizer"] or {}
         self.by_word = (setup["normalizer"] is None and setup["post_processor"] is None and before.get("type") == "ByteLevel"
                         and before.get("use_regex", True) and not before.get("add_prefix_space", True))
+        self.added = [token["content"] for token in setup["added_tokens"]]
+        self.by_word = self.by_word and not any(" " in token for token in self.added)
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         names = [self.tokenizer.id_to_token(i) or "" for i in range(self.tokenizer.get_vocab_size())]
         self.token_bytes = np.array([len(name) for name in names])
@@ -95,15 +97,16 @@ class Encoder:
         """The ids of each text, as packed integers of ``dtype``."""
         if not self.by_word:
             return [self._whole(text) for text in texts]
-        split = [text.split(" ") for text in texts]
+        apart = [any(token in text for token in self.added) for text in texts]
+        split = [[""] if whole else text.split(" ") for text, whole in zip(texts, apart)]
         if len(self.words) > WORDS_KEPT:
             self.words.clear()
         firsts = [words.pop(0) for words in split]
         self._learn(set().union(*split).difference(self.words))
         encoded, known = [], self.words.__getitem__
-        for text, first, words in zip(texts, firsts, split):
+        for text, whole, first, words in zip(texts, apart, firsts, split):
             try:
-                if words and (not first or first[-1].isspace()):
+                if whole or words and (not first or first[-1].isspace()):
                     encoded.append(self._whole(text))
                 else:
                     encoded.append(self._whole(first) + b"".join(map(known, words)))

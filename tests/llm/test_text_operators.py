@@ -194,10 +194,13 @@ def test_records_round_trip_and_damage(spark, sf0001):
 
 
 def test_word_by_word_encoding_is_exact():
-    encoder = token_records.encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    texts = ["", " ", " a", "a  b", "a\n b", "a \n b  ", "x\ty z", "l'été don't  we'll", "日本 語　x", "a\x1c y", "<|endoftext|> a<|endoftext|>", "é 😀 é",
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, plain = token_records.encoder(path), Tokenizer.from_file(path)
+    texts = ["", " ", " a", "a  b", "a\n b", "a \n b  ", "x\ty z", "l'été don't  we'll", "日本 語　x", "a\x1c y", "<|endoftext|> a<|endoftext|>", "one <|endoftext|> two", "é 😀 é",
              "x Straße, straße... naïve!? a_b c' d\u00a0e f÷g rock'n'roll word,word (word)"]
-    assert encoder.encode(texts) == [encoder._whole(text) for text in texts]
+    expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(texts)] == expected
 
 
 def test_checksum_of_the_standard_text():
