@@ -29,10 +29,17 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"[^\s/?#@\"'<>]+@[A-Za-z0-9.-]+(?::[0-9]+)?")
 LINKED = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+|\+?[0-9][().0-9-]{5,}[0-9]")
-VALUE = re.compile(r"(?: ?(?:number|no\.?|id|key|code))?[\"']? ?[:=#]? ?[\"']?"
+#: What may stand between a cue and its value.
+SORT = r"(?i:[ _-]?(?:no\.|(?:access|number|no|id|key|code)(?![a-z]))){0,2}"
+VALUE = re.compile(SORT + r"[\"']? ?[:=#]? ?[\"']?"
                    r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b|[A-Za-z0-9][A-Za-z0-9_/+-]{6,})")
+#: A secret that is assigned: all that stands in quotes, or up to white space or a separator.
+SECRET = re.compile(SORT + r"[\"']? ?[:=] ?(?:\"([^\"\n]{4,})\"|'([^'\n]{4,})'|([^\s\"'<>,;&]{3,}[^\s\"'<>,;&.)]))")
+#: A token, with or without dots inside.
+TOKEN = re.compile(SORT + r"[\"']? ?[:=]? ?(?:Bearer )?[\"']?([A-Za-z0-9](?:\.?[A-Za-z0-9_/+-]){6,}=*)")
 SCHEMES = ("http://", "https://", "ftp://", "sftp://", "ssh://", "mailto:", "tel:", "sms:")
-CUES = ("iban", "account", "acct", "passport", "token", "password", "passwd", "secret", "api_key", "apikey", "ssn", "customer")
+SECRETS, TOKENS = ("password", "passwd", "secret"), ("token", "api_key", "apikey")
+CUES = ("iban", "account", "acct", "passport", "ssn", "customer", *SECRETS, *TOKENS)
 
 
 @cache
@@ -91,10 +98,11 @@ class _Finder:
     def __init__(self, text: str):
         self.text, self.spans, self.after = text, {kind: [] for kind in KINDS}, dict.fromkeys(KINDS, 0)
 
-    def take(self, kind: str, match: re.Match | None, valid: Callable[[str], bool], group: int = 0) -> bool:
-        """Keep a match that is valid; either way the search goes on behind it."""
+    def take(self, kind: str, match: re.Match | None, valid: Callable[[str], bool]) -> bool:
+        """Keep a match, or the group in it, that is valid; either way the search goes on behind it."""
         if match is None:
             return False
+        group = match.lastindex or 0
         self.after[kind] = match.end()
         if valid(match[group]):
             self.spans[kind].append(match.span(group))
@@ -126,7 +134,9 @@ class _Finder:
     def cue(self, place: int, end: int) -> None:
         before = self.text[place - 1:place]
         if place >= self.after["account"] and not before.isalnum() and not self.text[end:end + 1].isalpha():
-            self.take("account", VALUE.match(self.text, end), _is_account, group=1)
+            word = self.text[place:end].lower()
+            if word not in SECRETS or not self.take("account", SECRET.match(self.text, end), bool):
+                self.take("account", (VALUE if word not in SECRETS + TOKENS else TOKEN).match(self.text, end), _is_account)
 
 
 def find(text: str | None) -> dict[str, list[tuple[int, int]]]:

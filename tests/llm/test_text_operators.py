@@ -76,6 +76,16 @@ def test_announced_identifiers_and_links():
     assert [text[a:b] for a, b in found["address"]] == ["https://bob:pw1@host.example"]
 
 
+@pytest.mark.parametrize("text, value", [  # all made up
+    ("account_number=12345678", "12345678"), ("Customer ID: 12345678", "12345678"), ("customer_id: 12345678", "12345678"), ("account-no 12345678.", "12345678"),
+    ('secret_key = "ab!cd efgh"', "ab!cd efgh"), ('{"password": "correct-horse"}', "correct-horse"), ("passwd=Pa$$word!", "Pa$$word!"),
+    ("aws_secret_access_key = abcd/efgh+ij", "abcd/efgh+ij"), ("The password: swordfish.", "swordfish"), ("password hunter2024", "hunter2024"),
+    ("token: eyJhbGciOi1.eyJzdWIiOi22.c2ln-bmF0_dXJl3", "eyJhbGciOi1.eyJzdWIiOi22.c2ln-bmF0_dXJl3"),
+    ("password protected", None), ("a secret ingredient", None), ("customer_id: unknown", None), ("account: overdrawn", None)])
+def test_forms_of_announced_identifiers(text, value):
+    assert [text[a:b] for a, b in personal_data.find(text)["account"]] == ([value] if value else [])
+
+
 def test_language_of_held_out_documents_and_mixtures(spark, sf001):
     found = jobs.language_identification(spark, sf001).where("held_out")
     labelled = found.join(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id").where("lang is not null")
