@@ -23,6 +23,9 @@ TEXTS_AT_ONCE = 256
 ROUNDS = 8
 #: Log-likelihood that one more language must gain, for each doubling of the text.
 PENALTY = 6.0
+#: Log-likelihood that shows a text to hold something in no learned language.  An unknown trigram
+#: adds two or three; neighbours overlap, so one odd word is no proof.
+PROOF = 20.0
 LETTER = regex.compile(r"\p{L}")
 UNDETERMINED = "und"
 
@@ -111,7 +114,7 @@ def _fit(scores: np.ndarray, starts: np.ndarray, allowed: np.ndarray) -> tuple[n
 
 def mixtures(model: LanguageModel, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The proportions of each text's languages, one column each and the last for none of them,
-    and the number of stretches that they were fitted to.
+    and by how much log-likelihood that last one beats all languages, in the stretches where it does.
 
     Every text is fitted with all languages first, then with only its 1, 2, ... strongest.
     The set whose log-likelihood is greatest after :data:`PENALTY` is kept.
@@ -128,16 +131,18 @@ def mixtures(model: LanguageModel, texts: list[str]) -> tuple[np.ndarray, np.nda
         shares, likelihood = _fit(flat, starts, (rank < size).astype(float))
         better = likelihood - price * size > value
         best, value = np.where(better[:, None], shares, best), np.where(better, likelihood - price * size, value)
-    return best, sizes
+    foreign = (flat[:, -1] - flat[:, :-1].max(axis=1, initial=-np.inf)).clip(min=0)
+    return best, np.add.reduceat(foreign, starts)
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """The main language of every document.
 
     Returns ``doc_id``, ``language``, ``score`` (its proportion), ``known`` (the proportion
-    of all learned languages), ``stretches`` (how many were scored) and ``proportions``.  A text that is null or has no letter, and
-    any text if no language was learned, is ``und`` with scores of 0.  Of equally strong
-    languages the first by name wins.  Repeated rows give repeated rows.
+    of all learned languages), ``foreign`` (the log-likelihood that speaks for text in none of
+    them) and ``proportions``.  A text that is null or has no letter, and any text if no language
+    was learned, is ``und`` with scores of 0.  Of equally strong languages the first by name wins.
+    Repeated rows give repeated rows.
     """
     names = model.languages
 
@@ -146,12 +151,12 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
         found = iter(zip(*mixtures(model, told))) if told else iter(())
         for doc_id, text in held:
             if not (names and text and LETTER.search(text)):
-                yield doc_id, UNDETERMINED, 0.0, 0.0, 0, {}
+                yield doc_id, UNDETERMINED, 0.0, 0.0, 0.0, {}
                 continue
-            shares, stretches = next(found)
+            shares, foreign = next(found)
             own = shares[:-1].clip(0, 1)
             first = int(own.argmax())
-            yield (doc_id, names[first], float(own[first]), float(min(own.sum(), 1)), int(stretches),
+            yield (doc_id, names[first], float(own[first]), float(min(own.sum(), 1)), float(foreign),
                    {name: float(x) for name, x in zip(names, own) if x > 0.001})
 
     def rows(values: Iterator[tuple]) -> Iterator[tuple]:
@@ -165,17 +170,16 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
         yield from predict(held)
 
     return map_rows(documents.select("doc_id", "text"), rows,
-                    "doc_id bigint, language string, score double, known double, stretches bigint, proportions map<string,double>")
+                    "doc_id bigint, language string, score double, known double, foreign double, proportions map<string,double>")
 
 
-def in_known_languages(documents: DataFrame, model: LanguageModel, least_known: float = 0.5,
-                       least_stretches: int = 16) -> DataFrame:
+def in_known_languages(documents: DataFrame, model: LanguageModel, least_known: float = 0.5) -> DataFrame:
     """``documents`` without those that have no letter or are mostly in no learned language.
 
-    Texts of fewer than ``least_stretches`` are too short to say the latter and stay, as do
-    rows without a ``doc_id``.
+    The latter needs :data:`PROOF`, which a few letters cannot give.  Rows without a ``doc_id``
+    stay.
     """
     verdicts = identify(documents, model)
-    foreign = (F.col("known") < least_known) & (F.col("stretches") >= least_stretches)
+    foreign = (F.round("known", 3) < least_known) & (F.col("foreign") >= PROOF)
     rejected = verdicts.filter((F.col("language") == UNDETERMINED) | foreign)
     return documents.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti")

@@ -104,6 +104,13 @@ def test_unknown_script_is_rejected_but_short_text_stays(spark):
     assert kept == {*range(9), 21}
 
 
+def test_clear_cases_are_rejected_at_any_length(spark, sf001):
+    model = language.train(spark.read.parquet(f"{sf001}/documents.parquet"))
+    texts = ["быстрая лиса прыгает через забор", "быстрая лиса прыгает через забор " * 12, "да", "the dog", "the people and their houses"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id for r in language.in_known_languages(docs, model).collect()} == {2, 3, 4}
+
+
 def brute_fingerprint(text):
     tokens = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(tokens[i:i + 3]) for i in range(max(1, len(tokens) - 2))] if tokens else []
