@@ -35,7 +35,7 @@ class Features:
         paths, words, figures, self.lengths = [], [], [], np.array([len(page) for page in pages])
         for page in pages:
             for place, block in enumerate(page):
-                paths.append([bucket for element in block.path for bucket in _element(*element)] or [0])
+                paths.append(sorted({bucket for element in block.path for bucket in _element(*element)}) or [0])
                 all_words = block.text.lower().encode("utf-8", "replace").split()
                 words.append(sorted({crc32(word) % BUCKETS for word in set(all_words)}) or [0])
                 size = len(block.text)

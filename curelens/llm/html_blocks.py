@@ -10,12 +10,14 @@ from html import unescape
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
 NAMED = re.compile(r"(?:\A|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)|'([^']*)|([^\s\"'>]+))", re.I)
 #: Elements whose content is never shown as text.
-UNSEEN = frozenset("script style title noscript template svg math iframe object textarea".split())
+UNSEEN = frozenset("script style title noscript template svg annotation annotation-xml iframe object textarea".split())
 #: Elements that hold no content and so are never closed.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID = frozenset("area base br col embed hr img input link meta mspace param source track wbr".split())
 #: Elements within a line of text; all others begin a new block.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
-                   "small span strike strong sub sup time tt u var wbr".split())
+                   "small span strike strong sub sup time tt u var wbr "
+                   "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+                   "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
 #: Elements that end an open one of the same group when they begin.
 SIBLINGS = {name: group for group in (frozenset({"li"}), frozenset({"dt", "dd"}), frozenset({"tr"}), frozenset({"td", "th"}),
                                       frozenset({"option"})) for name in group}
@@ -23,8 +25,8 @@ SIBLINGS = {name: group for group in (frozenset({"li"}), frozenset({"dt", "dd"})
 
 @dataclass
 class Block:
-    """A run of text without a block boundary inside.  ``path`` has the elements around it,
-    from the outermost, each as its name and the words of its class, id and role."""
+    """A run of text without a block boundary inside.  ``path`` has all different block elements
+    around it, from the outermost, each as its name and the words of its class, id and role."""
 
     path: tuple[tuple[str, str], ...]
     text: str
@@ -36,6 +38,7 @@ class _Reader:
         self.blocks: list[Block] = []
         self.open: list[tuple[str, str]] = []
         self.names: Counter[str] = Counter()
+        self.around: Counter[tuple[str, str]] = Counter()
         self.parts: list[str] = []
         self.linked = 0
 
@@ -47,16 +50,20 @@ class _Reader:
 
     def end_block(self) -> None:
         if self.parts and (text := " ".join(unescape("".join(self.parts)).split())):
-            path = tuple(element for element in self.open[-12:] if element[0] not in INLINE)
-            self.blocks.append(Block(path, text, min(self.linked, len(text))))
+            self.blocks.append(Block(tuple(self.around), text, min(self.linked, len(text))))
         self.parts, self.linked = [], 0
 
     def close(self, names: frozenset[str]) -> None:
         """Close the innermost open element of these names and all inside it."""
         if any(self.names[name] for name in names):
             while self.open:
-                name = self.open.pop()[0]
+                element = self.open.pop()
+                name = element[0]
                 self.names[name] -= 1
+                if name not in INLINE:
+                    self.around[element] -= 1
+                    if not self.around[element]:
+                        del self.around[element]
                 if name in names:
                     break
 
@@ -73,6 +80,8 @@ class _Reader:
             words = " ".join(" ".join(found) for found in NAMED.findall(attributes)) if attributes else ""
             self.open.append((name, words))
             self.names[name] += 1
+            if name not in INLINE:
+                self.around[name, words] += 1
 
     def end(self, name: str) -> None:
         if name not in INLINE:

@@ -74,11 +74,19 @@ class Layouts:
             return "" if self.chance(0.5) else "c" + str(self.random.integers(1000))
         return self.pick(words) + (" " + self.pick(words + " " + WRAPPERS) if self.chance(0.3) else "")
 
+    def nested(self, path: tuple) -> tuple:
+        """The path with many more elements that say nothing, on some pages."""
+        if self.deep:
+            for _ in range(self.random.integers(1, 20)):
+                path = (*path, (self.pick("div div div section"), self.names(WRAPPERS + " " + " ".join(self.words[:200]), False)))
+        return path
+
     def part(self, kind: str, around: tuple, plain: bool) -> list[tuple[Block, int]]:
         tags, classes, known = PARTS[kind]
         tag = self.pick(tags)
         # A bare div is only told from the main text by its name or its place.
         path = (*around, (tag, self.names(classes, plain and tag not in ("div", "section", "ul", "ol", "p"))))
+        path = self.nested(path)
         length = WORDY.get(kind, 2) if self.chance(0.7) else 2
         made = []
         for _ in range(self.random.integers(1, 9 if kind in ("menu", "comments", "sidebar") else 4)):
@@ -92,6 +100,7 @@ class Layouts:
         path = around if self.chance(0.06) else (*around, (tag, self.names(MAIN, plain) if tag == "div" or self.chance(0.4) else ""))
         if self.chance(0.25):
             path = (*path, ("div", self.names(MAIN, plain)))
+        path = self.nested(path)
         made = []
         if self.chance(0.85):
             top = (*path, ("header", self.names("entry-header post-header title", plain))) if self.chance(0.15) else path
@@ -109,13 +118,14 @@ class Layouts:
         return made
 
     def page(self) -> list[tuple[Block, int]]:
-        plain = self.chance(0.1)
+        plain, self.deep = self.chance(0.1), self.chance(0.2)
         if self.chance(0.06):  # a fragment that is nothing but text
             path = (("html", ""), ("body", ""), ("p", ""))[self.random.integers(4):]
             return [(Block(path, self.prose(40), 0), 1) for _ in range(self.random.integers(1, 5))]
         around: tuple = (("html", ""), ("body", ""))
         for _ in range(self.random.integers(0, 3)):
             around = (*around, ("div", self.names(WRAPPERS, plain)))
+        around = self.nested(around)
         made = []
         for kind in ("notice", "header", "menu", "advert", "form", "sidebar"):
             if self.chance({"menu": 0.8, "header": 0.5}.get(kind, 0.25)):

@@ -260,6 +260,16 @@ def test_labeller_on_unseen_layouts_and_pages(spark, sf001):
     assert sum(found[k] == v for k, v in truth.items()) / len(truth) > 0.98
 
 
+def test_deeply_nested_pages_and_formulas():
+    story = "The town hall was rebuilt in the spring, and many people came to see the work of the masons. " * 3
+    deep = lambda text: "<div class=row><div class=inner>" * 10 + f"<p>{text}</p>" + "</div></div>" * 10
+    formula = "So <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>2</mn></mrow><annotation>x=2</annotation></semantics></math> holds for all of these houses."
+    page = (f"<body><nav class=menu>{deep('Home')}</nav><article>{deep(story)}<p>{formula}</p></article>"
+            f"<div class=comments>{deep(story + 'I agree.')}</div><footer>{deep('© 2024 All rights reserved')}</footer>")
+    assert [block.path[1][0] for block in html_blocks.blocks(page)] == ["nav", "article", "article", "div", "footer"]
+    assert block_labeller.main_texts(block_labeller.trained(), [page]) == [f"{story.strip()}\nSo x=2 holds for all of these houses."]
+
+
 def test_preference_examples(spark):
     shared = [("user", "Hi"), ("assistant", "Hello")]  # made-up turns
     sides = {(1, True): shared + [("user", "Why?"), ("assistant", "Because.")], (1, False): shared + [("user", "Why?"), ("assistant", "No.")],
