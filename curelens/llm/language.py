@@ -127,7 +127,7 @@ def mixtures(model: LanguageModel, texts: list[str]) -> tuple[np.ndarray, np.nda
     rank = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1)
     price = PENALTY * np.log2(1 + sizes)
     best, value = full, likelihood - price * flat.shape[1]
-    for size in range(1, min(flat.shape[1], 4)):
+    for size in range(1, flat.shape[1]):
         shares, likelihood = _fit(flat, starts, (rank < size).astype(float))
         better = likelihood - price * size > value
         best, value = np.where(better[:, None], shares, best), np.where(better, likelihood - price * size, value)

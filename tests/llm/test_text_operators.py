@@ -97,6 +97,15 @@ def test_language_of_held_out_documents_and_mixtures(spark, sf001):
     assert model.languages == ["en", "es"] and 0.35 < both[0][0] < 0.65 and 0.35 < both[0][1] < 0.65
 
 
+def test_text_in_four_of_six_languages():
+    samples = ["".join(chr(97 + 4 * i + j % 4) * (1 + j % 3) for j in range(600)) for i in range(6)]  # each has letters of its own
+    counts = [np.bincount(np.concatenate(list(language.gram_buckets(text))), minlength=language.BUCKETS) + 0.01 for text in samples]
+    scores = np.log([*[x / x.sum() for x in counts], np.full(language.BUCKETS, 1 / language.BUCKETS)]).T.astype(np.float32)
+    model = language.LanguageModel(list("abcdef"), np.ascontiguousarray(scores))
+    (shares,), _ = language.mixtures(model, [" ".join(samples[:4])])
+    assert shares[:4].min() > 0.2 and shares[4:].tolist() == [0, 0, 0]
+
+
 def test_unknown_script_is_rejected_but_short_text_stays(spark):
     english = [(i, "the cat and the dog were in the house " * 9, "en") for i in range(9)]
     docs = spark.createDataFrame(english + [(20, "быстрая лиса прыгает через забор " * 40, None), (21, "да", None), (22, "123", None)], "doc_id long, text string, lang string")
