@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from curelens.llm import benchmark_overlap, block_labeller, language, line_dedup, mixing, personal_data, simhash, sketch, token_records
+from curelens.llm import (benchmark_overlap, block_labeller, fill_in_middle, importance, language, line_dedup, mixing, personal_data, quality,
+                          simhash, sketch, token_records)
+from curelens.llm.components import stored
 from curelens.session import fresh_path
 
 
@@ -27,9 +29,9 @@ def repeated_line_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
-def _fold() -> Column:
-    """0 to 2 by document; fold 1 is held out of training."""
-    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3))
+def _fold(folds: int = 3) -> Column:
+    """The part of the documents that one belongs to; one part is held out of training."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(folds))
 
 
 def language_identification(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,3 +89,27 @@ def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Extract the main text of every web page."""
     texts = block_labeller.extract(spark.read.parquet(f"{tables_dir}/pages.parquet"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document's quality, learned from the labels of four fifths of them."""
+    figures = stored(quality.all_figures(_documents(spark, tables_dir)), "figures")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").filter(_fold(5) != 0)
+    scored = quality.score(figures, quality.train(figures, labels))
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rearrange nine of ten documents for fill-in-the-middle training; digests of the result
+    and of the text that is restored from it."""
+    made = fill_in_middle.fill_in_middle(_documents(spark, tables_dir), percent=90, suffix_first=20, seed=1)
+    own = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(own, 256).alias("restored_sha256"))
+
+
+def benchmark_like_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, preferring those that resemble the benchmark."""
+    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    drawn = importance.resample(_documents(spark, tables_dir), benchmark, percent=25, least_words=20)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
