@@ -12,7 +12,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curelens.operators import allocation
+from curelens.operators import allocation, audit
+from curelens.operators.features import ordered_feature_names
 from curelens.plans.common import (CHALLENGER_MODEL, MAIN_MODEL, MASTER_CTE, SPLIT_DATE, day_labels,
                                    master_scores, table)
 from curelens.session import dataset_key as _key, work_path
@@ -146,6 +147,14 @@ def ab_test_allocation(spark: SparkSession, base_dir: str, day="2026-05-20", arm
     return read_published(spark, f"{root}/allocation")
 
 
+def scoring_input_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every score: the feature load that existed when the model ran, the current load,
+    and how many model features were restated in between."""
+    features = table(spark, base_dir, "loan_features")
+    names = ordered_feature_names(table(spark, base_dir, "model_features"), features.columns)
+    return audit.scoring_inputs(master_scores(spark, base_dir), audit.day_loads(features, names))
+
+
 # Expected-result SQL (DuckDB): the latest score per loan, day and model.
 MASTER_SCORES_UPSERT_SQL = "WITH " + MASTER_CTE + "\nSELECT * FROM master"
 

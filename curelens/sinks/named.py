@@ -1,0 +1,36 @@
+"""Result tables that other tools open by their catalogue name."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from curelens.session import fresh_path
+from curelens.sources import schemas
+from curelens.sources.tables import table_path
+
+
+def replace_table(rows: DataFrame, name: str) -> DataFrame:
+    """Replace the columns and rows of catalogue table ``name`` and read it back.
+
+    The rows are written to a new folder first and the name is then pointed at it, so a run
+    that fails leaves the earlier table as it was.
+    """
+    spark, path = rows.sparkSession, fresh_path(rows.sparkSession, "named", name)
+    rows.write.parquet(path)
+    if spark.catalog.tableExists(name) and spark.table(name).schema == spark.read.parquet(path).schema:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def name_tables(spark: SparkSession, base_dir: str, schema: str) -> str:
+    """Give the collections tables of a folder names in a catalogue schema, without copying
+    them, and return the schema's name.  Names that exist are pointed at the folder."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
+    for name in schemas.TABLES:
+        spark.sql(f"DROP VIEW IF EXISTS {schema}.{name}")
+        spark.sql(f"CREATE VIEW {schema}.{name} AS SELECT * FROM parquet.`{table_path(base_dir, name)}`")
+    return schema
