@@ -8,22 +8,28 @@ gives the true number of edits.
 
 from __future__ import annotations
 
+import os
 import sys
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
+from pyarrow import fs, parquet
 from pyspark.sql import DataFrame, functions as F
 
 from curelens.llm.grams import code_points, gram_hashes
 from curelens.llm.rows import map_rows
+from curelens.session import fresh_path
 
 GRAM = 8
-#: Shorter items hold too little text to tell a leak from common words.
-LEAST_CHARS = 32
+#: Shorter items must occur as they are and as whole words; a change would leave too little of them.
+EXACT_BELOW = 32
 #: Items are searched in groups of about so many characters, which bounds a task's memory.
 ITEM_CHARS_AT_ONCE = 1 << 20
+#: So many characters of documents are held while one group of items after the other is searched.
+HELD_CHARS = 1 << 24
 CHARS_AT_ONCE = 1 << 13
 PREFIX_BITS = 20
 
@@ -61,12 +67,17 @@ class Passages:
     """The q-grams of a group of benchmark items, ready for lookup."""
 
     def __init__(self, items: list[tuple[int, str]], edit_rate: float):
-        self.items = []
+        self.items: list[Item] = []
+        #: Items shorter than a q-gram, by their letters and digits.
+        self.words: dict[bytes, list[int]] = {}
         for item_id, text in items:
             codes = normalised(text)[0]
             codes = codes[:-1] if len(codes) and codes[-1] == 0 else codes
-            if len(codes) >= LEAST_CHARS:
-                self.items.append(Item(item_id, codes, min(int(edit_rate * len(codes)), (len(codes) - GRAM) // GRAM)))
+            if len(codes) >= GRAM:
+                edits = 0 if len(codes) < EXACT_BELOW else min(int(edit_rate * len(codes)), (len(codes) - GRAM) // GRAM)
+                self.items.append(Item(item_id, codes, edits))
+            elif len(codes):
+                self.words.setdefault(codes.tobytes(), []).append(item_id)
         grams = [gram_hashes(item.codes, GRAM) for item in self.items]
         flat = np.concatenate([*grams, np.zeros(0, np.uint64)])
         order = np.argsort(flat, kind="stable")
@@ -81,6 +92,18 @@ class Passages:
         self.width = np.array([item.edits + 1 for item in self.items], np.int64)
         self.longest = max((len(item.codes) + item.edits for item in self.items), default=0)
 
+    def short(self, codes: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(item_id, start, end)`` of items shorter than a q-gram, which are whole words."""
+        before = np.concatenate(([0], codes[:-1]))
+        starts, ends = np.flatnonzero((codes > 0) & (before == 0)), np.flatnonzero((codes == 0) & (before > 0))
+        ends = ends if len(ends) == len(starts) else np.append(ends, len(codes))
+        for words in range(GRAM // 2):  # so many more words than one can be in a short item
+            begin, end = starts[:len(starts) - words], ends[words:]
+            for length in {len(key) // codes.itemsize for key in self.words}:
+                for at in begin[end - begin == length].tolist():
+                    for item_id in self.words.get(codes[at:at + length].tobytes(), ()):
+                        yield item_id, at, at + length
+
     def candidates(self, codes: np.ndarray) -> Iterator[tuple[Item, int]]:
         """Items and the first diagonal of bands that share enough q-grams with them."""
         hashes = gram_hashes(codes, GRAM)
@@ -134,22 +157,35 @@ def aligned(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int, in
 
 def matches(passages: Passages, text: str) -> list[tuple[int, int, int, int]]:
     """``(item_id, start, end, edits)`` of every passage in the text, in code points."""
-    found: list[tuple[int, int, int, int]] = []
-    step = max(CHARS_AT_ONCE, 4 * passages.longest)
     codes, places = normalised(text)
-    for first in range(0, max(len(codes), 1), step):
+    found = {(0, *match) for match in passages.short(codes)} if passages.words else set()
+    step = max(CHARS_AT_ONCE, 4 * passages.longest)
+    for first in range(0, max(len(codes), 1), step) if passages.items else ():
         window = codes[first:first + step + 2 * passages.longest]
         for item, diagonal in passages.candidates(window):
             low = max(0, diagonal - item.edits)
             part = window[low:diagonal + 3 * (item.edits + 1) + len(item.codes)]
             if hit := aligned(item.codes, part, item.edits):
-                edits, start, end = hit
-                found.append((edits, item.item_id, int(places[first + low + start]), int(places[first + low + end - 1]) + 1))
-    kept: list[tuple[int, int, int, int]] = []
-    for edits, item_id, start, end in sorted(set(found)):
-        if all(item_id != other[0] or end <= other[1] or start >= other[2] for other in kept):
-            kept.append((item_id, start, end, edits))
-    return sorted(kept, key=lambda match: (match[1], match[0]))
+                edits, start, end = hit[0], first + low + hit[1], first + low + hit[2]
+                if len(item.codes) >= EXACT_BELOW or not (codes[max(start - 1, 0):start].any() or codes[end:end + 1].any()):
+                    found.add((edits, item.item_id, start, end))
+    # Of overlapping places of one item the one with the fewest edits stays.
+    kept: dict[int, list[tuple[int, int, int]]] = {}
+    for edits, item_id, start, end in sorted(found):
+        own = kept.setdefault(item_id, [])
+        at = bisect(own, (start, end, edits))
+        if (at == 0 or own[at - 1][1] <= start) and (at == len(own) or own[at][0] >= end):
+            own.insert(at, (start, end, edits))
+    return sorted([(item_id, int(places[start]), int(places[end - 1]) + 1, edits)
+                   for item_id, own in kept.items() for start, end, edits in own], key=lambda match: (match[1], match[0]))
+
+
+@lru_cache(2)
+def _group(folder: str, group: int, edit_rate: float) -> Passages:
+    """One group of items from the shared folder; a worker keeps the last two."""
+    system, path = fs.FileSystem.from_uri(f"{folder}/part={group}")
+    table = parquet.read_table(path, filesystem=system, columns=["item_id", "text"], partitioning=None)
+    return Passages(list(zip(*[column.to_pylist() for column in table.columns])), edit_rate)
 
 
 def find_passages(documents: DataFrame, benchmark: DataFrame, edit_rate: float = 0.1) -> DataFrame:
@@ -157,27 +193,40 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, edit_rate: float =
 
     Returns ``doc_id``, ``item_id``, ``start`` and ``end`` (code points, end exclusive) and
     ``edits``.  Case, punctuation and white space do not count.  An item may differ in
-    ``edit_rate`` of its characters, short ones in one of every eight at most.  Items that are
-    null or shorter than ``LEAST_CHARS`` match nothing; neither do null or empty documents.
-    Repeated rows give repeated matches.  A large benchmark is searched group by group.
+    ``edit_rate`` of its characters, one of every eight at most; one shorter than
+    ``EXACT_BELOW`` must occur unchanged, as whole words.  Items without a letter or digit match
+    nothing; neither do null or empty documents.  Repeated rows give repeated matches.
+
+    Items are written to the shared folder in groups.  Each task reads its documents once and
+    loads one group after the other, so neither it nor the driver ever holds a large benchmark.
     """
-    items = benchmark.select("item_id", "text").filter(F.length("text") >= LEAST_CHARS)
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    groups = 1 + chars // ITEM_CHARS_AT_ONCE
-    found = None
-    for group in range(groups):
-        held = [tuple(x) for x in items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).collect()]
-
-        def rows(values: Iterator[tuple], held: list[tuple] = held) -> Iterator[tuple]:
-            passages = Passages(held, edit_rate)
-            for doc_id, text in values:
-                if text and passages.items:
-                    for match in matches(passages, text):
-                        yield doc_id, *match
-
-        part = map_rows(documents.select("doc_id", "text"), rows, "doc_id bigint, item_id bigint, start bigint, end bigint, edits int")
-        found = found.union(part) if found is not None else part
-    return found
+    items = benchmark.select("item_id", "text").filter(F.length("text") > 0)
+    groups = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // ITEM_CHARS_AT_ONCE
+    folder = fresh_path(documents.sparkSession, "benchmark")
+    items = items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)))
+    items.repartition("part").write.partitionBy("part").parquet(folder)
+    filled = [row.part for row in items.select("part").distinct().collect()]
+    folder = folder if "://" in folder or folder.startswith("file:") else f"file://{os.path.abspath(folder)}"
+
+    def searched(held: list[tuple]) -> Iterator[tuple]:
+        for group in sorted(filled):
+            passages = _group(folder, group, edit_rate)
+            for doc_id, text in held:
+                for match in matches(passages, text):
+                    yield doc_id, *match
+
+    def rows(values: Iterator[tuple]) -> Iterator[tuple]:
+        held, chars = [], 0
+        for doc_id, text in values:
+            if text:
+                held.append((doc_id, text))
+                chars += len(text)
+            if chars > HELD_CHARS:
+                yield from searched(held)
+                held, chars = [], 0
+        yield from searched(held)
+
+    return map_rows(documents.select("doc_id", "text"), rows, "doc_id bigint, item_id bigint, start bigint, end bigint, edits int")
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, edit_rate: float = 0.1) -> DataFrame:

@@ -18,6 +18,9 @@ BUCKETS = 2048
 PATH_SIZE, WORD_SIZE, NUMBERS, HIDDEN = 24, 16, 6, 24
 PAGES_AT_ONCE = 64
 CHARS_AT_ONCE = 1 << 22
+#: Pages are labelled together as long as their number times the blocks of the longest stays below this.
+CELLS_AT_ONCE = 1 << 14
+STEPS_AT_ONCE = 1 << 10
 NAME_PART = re.compile(r"[A-Za-z][a-z]*|[0-9]+")
 
 
@@ -75,33 +78,38 @@ class Labeller:
         word = np.add.reduceat(self.weights["word"][features.words], features.word_starts) / np.sqrt(counts)[:, None]
         return np.concatenate([path, word, features.figures], axis=1).astype(np.float32)
 
-    def _run(self, way: str, inputs: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
-        """States for [step, page]; the way back runs over reversed steps."""
+    def _run(self, way: str, inputs: np.ndarray, mask: np.ndarray, learning: bool) -> tuple[np.ndarray, list[tuple]]:
+        """States for [step, page]; the way back runs over reversed steps.  What gradients need
+        is kept only for learning."""
         w, state = self.weights[way + "_state"], np.zeros((inputs.shape[1], HIDDEN), np.float32)
-        ready, cell = inputs @ self.weights[way + "_in"] + self.weights[way + "_bias"], state
+        cell, first = state, None
         states, kept = np.zeros((*inputs.shape[:2], HIDDEN), np.float32), []
         for step in range(len(inputs)) if way == "ahead" else range(len(inputs) - 1, -1, -1):
-            gates = ready[step] + state @ w
+            if first is None or not first <= step < first + STEPS_AT_ONCE:
+                first = step - step % STEPS_AT_ONCE
+                ready = inputs[first:first + STEPS_AT_ONCE] @ self.weights[way + "_in"] + self.weights[way + "_bias"]
+            gates = ready[step - first] + state @ w
             take, keep, show = np.split(_sigmoid(gates[:, :3 * HIDDEN]), 3, axis=1)
             new, on = np.tanh(gates[:, 3 * HIDDEN:]), mask[step][:, None]
             before, previous = cell, state
             cell = (keep * cell + take * new) * on
             seen = np.tanh(cell)
             states[step] = state = show * seen * on
-            kept.append((step, take, keep, show, new, before, previous, seen, on))
+            if learning:
+                kept.append((step, take, keep, show, new, before, previous, seen, on))
         return states, kept
 
     def _places(self, features: Features) -> tuple[np.ndarray, np.ndarray]:
         page = np.repeat(np.arange(len(features.lengths)), features.lengths)
         return np.arange(len(page)) - np.repeat(np.cumsum(features.lengths) - features.lengths, features.lengths), page
 
-    def _forward(self, features: Features) -> tuple:
+    def _forward(self, features: Features, learning: bool = False) -> tuple:
         step, page = self._places(features)
         flat = self._inputs(features)
         inputs = np.zeros((features.lengths.max(), len(features.lengths), flat.shape[1]), np.float32)
         inputs[step, page] = flat
         mask = (np.arange(len(inputs))[:, None] < features.lengths).astype(np.float32)
-        runs = {way: self._run(way, inputs, mask) for way in ("ahead", "back")}
+        runs = {way: self._run(way, inputs, mask, learning) for way in ("ahead", "back")}
         joined = np.concatenate([runs["ahead"][0], runs["back"][0]], axis=2)[step, page]
         return _sigmoid(joined @ self.weights["out"] + self.weights["bias"]), joined, inputs, runs, step, page
 
@@ -111,7 +119,7 @@ class Labeller:
 
     def gradients(self, features: Features, labels: np.ndarray) -> dict[str, np.ndarray]:
         """Derivatives of the mean cross-entropy, by back-propagation through the pages."""
-        found, joined, inputs, runs, step, page = self._forward(features)
+        found, joined, inputs, runs, step, page = self._forward(features, learning=True)
         error = ((found - labels) / len(labels)).astype(np.float32)
         grads = {"out": joined.T @ error, "bias": error.sum(keepdims=True)}
         from_out = np.zeros((*inputs.shape[:2], 2 * HIDDEN), np.float32)
@@ -164,10 +172,16 @@ def trained(pages: int = 6000, rounds: int = 4, rate: float = 0.01, seed: int =
 
 def main_texts(model: Labeller, pages: list[str]) -> list[str]:
     """The main text of each page, its blocks joined by line feeds."""
-    parsed = [blocks(page) for page in pages]
-    full = [page for page in parsed if page]
-    likely = iter(model.probabilities(Features(full))) if full else iter(())
-    return ["\n".join([block.text for block in page if next(likely) > 0.5]) for page in parsed]
+    parsed, texts = [blocks(page) for page in pages], [""] * len(pages)
+    waiting = sorted((len(page), number) for number, page in enumerate(parsed) if page)
+    while waiting:
+        together = [waiting.pop()]
+        while waiting and (len(together) + 1) * together[0][0] <= CELLS_AT_ONCE:
+            together.append(waiting.pop())
+        likely = iter(model.probabilities(Features([parsed[number] for _, number in together])))
+        for _, number in together:
+            texts[number] = "\n".join([block.text for block in parsed[number] if next(likely) > 0.5])
+    return texts
 
 
 def extract(pages: DataFrame, model: Labeller | None = None) -> DataFrame:

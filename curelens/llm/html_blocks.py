@@ -7,7 +7,11 @@ from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][A-Za-z0-9:-]*)((?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
+#: As browsers read them: a quote opens a value only right after the equals sign, and the tag ends at
+#: the next ``>`` otherwise.  A quote that is never closed opens nothing, which keeps the text behind it.
+VALUE = r"\"[^\"]*+\"|'[^']*+'|[^\s>][^\s>]*+"
+ATTRIBUTES = rf"(?:[\s/]++|(?:=[^\s/>=]*+|[^\s/>=]++)(?:\s*+=\s*+(?:{VALUE})?+)?+)*+"
+TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][A-Za-z0-9:-]*+)({ATTRIBUTES})(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.S)
 NAMED = re.compile(r"(?:\A|\s)(?:class|id|role)\s*=\s*(?:\"([^\"]*)|'([^']*)|([^\s\"'>]+))", re.I)
 #: Elements whose content is never shown as text.
 UNSEEN = frozenset("script style title noscript template svg annotation annotation-xml iframe object textarea".split())
@@ -18,9 +22,11 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "small span strike strong sub sup time tt u var wbr "
                    "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
                    "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
-#: Elements that end an open one of the same group when they begin.
-SIBLINGS = {name: group for group in (frozenset({"li"}), frozenset({"dt", "dd"}), frozenset({"tr"}), frozenset({"td", "th"}),
-                                      frozenset({"option"})) for name in group}
+#: Elements that end an open one of the same group when they begin, and the elements around the group.
+GROUPS = {frozenset({"li"}): {"ul", "ol", "menu"}, frozenset({"dt", "dd"}): {"dl"}, frozenset({"tr"}): {"table"},
+          frozenset({"td", "th"}): {"table"}, frozenset({"option"}): {"select", "datalist"}}
+SIBLINGS = {name: group for group in GROUPS for name in group}
+HOLDERS = {name: [group for group, around in GROUPS.items() if name in around] for around in GROUPS.values() for name in around}
 
 
 @dataclass
@@ -39,6 +45,8 @@ class _Reader:
         self.open: list[tuple[str, str]] = []
         self.names: Counter[str] = Counter()
         self.around: Counter[tuple[str, str]] = Counter()
+        #: For each group, how many of it are open inside each open holder.
+        self.within: dict[frozenset[str], list[int]] = {group: [0] for group in GROUPS}
         self.parts: list[str] = []
         self.linked = 0
 
@@ -60,6 +68,10 @@ class _Reader:
                 element = self.open.pop()
                 name = element[0]
                 self.names[name] -= 1
+                if name in SIBLINGS:
+                    self.within[SIBLINGS[name]][-1] -= 1
+                for group in HOLDERS.get(name, ()):
+                    self.within[group].pop()
                 if name not in INLINE:
                     self.around[element] -= 1
                     if not self.around[element]:
@@ -72,7 +84,7 @@ class _Reader:
             self.end_block()
             if self.names["p"]:
                 self.close(frozenset({"p"}))
-            if name in SIBLINGS and self.open and any(x[0] in SIBLINGS[name] for x in self.open[-3:]):
+            if name in SIBLINGS and self.within[SIBLINGS[name]][-1]:
                 self.close(SIBLINGS[name])
         elif name == "br":
             self.parts.append(" ")
@@ -80,13 +92,18 @@ class _Reader:
             words = " ".join(" ".join(found) for found in NAMED.findall(attributes)) if attributes else ""
             self.open.append((name, words))
             self.names[name] += 1
+            if name in SIBLINGS:
+                self.within[SIBLINGS[name]][-1] += 1
+            for group in HOLDERS.get(name, ()):
+                self.within[group].append(0)
             if name not in INLINE:
                 self.around[name, words] += 1
 
     def end(self, name: str) -> None:
         if name not in INLINE:
             self.end_block()
-        self.close(frozenset({name}))
+        if name not in SIBLINGS or self.within[SIBLINGS[name]][-1]:
+            self.close(frozenset({name}))
 
 
 def blocks(html: str) -> list[Block]:
