@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -15,21 +14,21 @@ from curelens.llm.grams import code_points, gram_hashes, mixed
 from curelens.llm.rows import map_rows
 
 SHINGLE_CHARS = 16
-#: Hashes are cut to so many bytes, which keeps fingerprints short.
-HASH_BYTES = 5
+#: Hashes are cut to so many bits, which keeps fingerprints short.
+HASH_BITS = 32
 #: All hashes below this share of their range are kept.
 FRACTION = 1 / 8
 #: A short text keeps at least so many of its smallest hashes.
 LEAST_HASHES = 64
 CHARS_AT_ONCE = 1 << 20
-LIMIT = np.uint64(int(FRACTION * 256**HASH_BYTES))
+LIMIT = np.uint64(int(FRACTION * 2**HASH_BITS))
 
 
 def _hashes(text: str) -> Iterator[np.ndarray]:
     parts = [text.ljust(SHINGLE_CHARS, "\0")] if 0 < len(text) < SHINGLE_CHARS else (
         text[first:first + CHARS_AT_ONCE + SHINGLE_CHARS - 1] for first in range(0, len(text) - SHINGLE_CHARS + 1, CHARS_AT_ONCE))
     for part in parts:
-        yield mixed(gram_hashes(code_points(part), SHINGLE_CHARS)) >> np.uint64(64 - 8 * HASH_BYTES)
+        yield mixed(gram_hashes(code_points(part), SHINGLE_CHARS)) >> np.uint64(64 - HASH_BITS)
 
 
 def sketch(text: str) -> np.ndarray:
@@ -59,51 +58,40 @@ def _reach(hashes: np.ndarray) -> np.uint64:
     return np.uint64(2**64 - 1) if len(hashes) < LEAST_HASHES else max(hashes[-1], LIMIT)
 
 
-def _comparable(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes up to the point where both sketches are complete."""
-    reach = min(_reach(a), _reach(b))
-    return a[:np.searchsorted(a, reach, "right")], b[:np.searchsorted(b, reach, "right")]
-
-
 def containment(a: np.ndarray, b: np.ndarray) -> float:
     """The estimated share of the smaller text's shingles that the other text has too.
 
-    Only hashes up to the point where both sketches are complete are compared.  Two empty
-    texts are alike (1); an empty and another text are not (0).
+    Only hashes up to the point where both sketches are complete are compared: all of them for
+    two short texts, one in eight shingles otherwise.  Two empty texts are alike (1); an empty
+    and another text are not (0).
     """
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    a, b = _comparable(a, b)
+    reach = min(_reach(a), _reach(b))
+    a, b = a[:np.searchsorted(a, reach, "right")], b[:np.searchsorted(b, reach, "right")]
     return len(np.intersect1d(a, b, assume_unique=True)) / max(1, min(len(a), len(b)))
 
 
-def text_containment(text: str, own: np.ndarray, other: str, theirs: np.ndarray) -> float:
-    """The containment of two texts with these sketches.
-
-    If a sketch has fewer than ``LEAST_HASHES`` to compare, its text has few distinct shingles.
-    These are then looked up in the whole other text, so the result is exact.
-    """
-    near = _comparable(own, theirs)
-    few = [(reduce(np.union1d, _hashes(a), np.zeros(0, np.uint64)), b) for a, b, hashes in ((text, other, near[0]), (other, text, near[1]))
-           if len(hashes) < LEAST_HASHES and a and b]
-    if not few:
-        return containment(own, theirs)
-    shingles, against = min(few, key=lambda pair: len(pair[0]))
-    found = np.zeros(len(shingles), bool)
-    for hashes in _hashes(against):
-        places = np.searchsorted(shingles, hashes).clip(max=len(shingles) - 1)
-        found[places[shingles[places] == hashes]] = True
-    return float(found.mean())
-
-
 def packed(hashes: np.ndarray) -> str:
-    """The sketch as text: base64 of its sorted hashes in ``HASH_BYTES`` each, highest first."""
-    return base64.b64encode(hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - HASH_BYTES:].tobytes()).decode()
+    """The sketch as text: the gaps between its sorted hashes in as few bytes as each needs,
+    seven bits in a byte and the eighth set if more follow, in base64."""
+    gaps = np.diff(hashes, prepend=np.uint64(0))
+    sizes = 1 + sum((gaps >> np.uint64(bits)) > 0 for bits in range(7, HASH_BITS, 7))
+    starts, data = np.cumsum(sizes) - sizes, np.zeros(np.sum(sizes), np.uint8)
+    for place in range(int(np.max(sizes, initial=0))):
+        longer = sizes > place
+        more = (sizes[longer] > place + 1).astype(np.uint64) << np.uint64(7)
+        data[starts[longer] + place] = gaps[longer] >> np.uint64(7 * place) & np.uint64(127) | more
+    return base64.b64encode(data.tobytes()).decode()
 
 
 def unpacked(text: str) -> np.ndarray:
-    held = np.frombuffer(base64.b64decode(text), np.uint8).reshape(-1, HASH_BYTES)
-    return np.pad(held, ((0, 0), (8 - HASH_BYTES, 0))).view(">u8").ravel().astype(np.uint64)
+    data = np.frombuffer(base64.b64decode(text), np.uint8)
+    if not len(data):
+        return np.zeros(0, np.uint64)
+    starts = np.concatenate(([0], np.flatnonzero(data < 128)[:-1] + 1))
+    place = np.arange(len(data)) - np.repeat(starts, np.diff(np.append(starts, len(data))))
+    return np.cumsum(np.add.reduceat((data & 127).astype(np.uint64) << (7 * place).astype(np.uint64), starts), dtype=np.uint64)
 
 
 def fingerprints(documents: DataFrame) -> DataFrame:
@@ -155,8 +143,8 @@ def edited_copies(documents: DataFrame) -> DataFrame:
     The next document is the one that follows in descending order of ``doc_id``; the first one
     follows the last.  In the copy, the last third of the text is replaced by the beginning of
     the next document, as many characters of it or all.  Returns ``doc_id``, ``n_chars``,
-    ``edited`` (the copy's SHA-256), both fingerprints and the containment of the document in the
-    copy and in the next document.  A null text counts as empty.  Null ids
+    ``edited`` (the copy's SHA-256), both fingerprints, and the document's :func:`containment` with
+    the copy and with the next document, from their fingerprints.  A null text counts as empty.  Null ids
     come last; rows that repeat an id follow each other in order of text.
     """
     def compared(doc_id: int | None, text: str, own: np.ndarray, following: str, theirs: np.ndarray) -> tuple:
@@ -164,8 +152,7 @@ def edited_copies(documents: DataFrame) -> DataFrame:
         edited = text[:len(text) - moved] + following[:moved]
         copy = sketch(edited) if edited != text else own
         digest = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
-        near_edited, near_next = text_containment(text, own, edited, copy), text_containment(text, own, following, theirs)
-        return doc_id, len(text), digest, packed(own), packed(copy), near_edited, near_next
+        return doc_id, len(text), digest, packed(own), packed(copy), containment(own, copy), containment(own, theirs)
 
     def rows(values: Iterator[tuple]) -> Iterator[tuple]:
         place, held = None, None

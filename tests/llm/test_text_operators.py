@@ -248,11 +248,29 @@ def test_short_texts_are_found_inside_long_ones(spark):
     parts = [long[i * 500:i * 500 + 100] for i in range(100)]
     whole = sketch.sketch(long)
     assert all(sketch.containment(sketch.sketch(part), whole) == 1 for part in parts)
-    half = long[700:760] + words(2, 1)[:60]
+    half = long[700:1300] + words(2, 1)[:600]
     shingles = {half[i:i + 16] for i in range(len(half) - 15)}
     docs = spark.createDataFrame([(4, half), (3, long), (2, parts[0]), (1, long)], "doc_id long, text string")
     found = {r.doc_id: r.near_next for r in sketch.edited_copies(docs).collect()}
-    assert found == {4: sum(x in long for x in shingles) / len(shingles), 3: 1, 2: 1, 1: found[4]}
+    assert (found[3], found[2], found[1]) == (1, 1, found[4]) and abs(found[4] - sum(x in long for x in shingles) / len(shingles)) < 0.15
+
+
+def test_edited_copies_match_brute_force(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text").collect()
+    docs = sorted(((r.doc_id, r.text or "") for r in docs), reverse=True)
+    found, seen = {r.doc_id: r for r in jobs.edited_copy_likeness(spark, sf001).collect()}, {}
+    for (doc_id, text), (next_id, following) in zip(docs, docs[1:] + docs[:1]):
+        r, moved = found[doc_id], len(text) // 3
+        edited = text[:len(text) - moved] + following[:moved]
+        assert (r.n_chars, r.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
+        own, copy, other = map(sketch.unpacked, (r.fingerprint, r.edited_fingerprint, found[next_id].fingerprint))
+        assert (r.near_edited, r.near_next) == (sketch.containment(own, copy), sketch.containment(own, other))
+        assert seen.setdefault(text, r.fingerprint) == r.fingerprint
+        if len(text) > 1000:
+            a, b, c = ({x[i:i + 16] for i in range(len(x) - 15)} for x in (text, edited, following))
+            assert abs(r.near_edited - len(a & b) / min(len(a), len(b))) < 0.2
+            assert len(c) < 1000 or abs(r.near_next - len(a & c) / min(len(a), len(c))) < 0.2
+    assert sum(len(r.fingerprint) for r in found.values()) < 0.65 * sum(len(text.encode()) for _, text in docs)
 
 
 def test_labeller_on_unseen_layouts_and_pages(spark, sf001):
