@@ -55,7 +55,7 @@ def publish_results(spark: SparkSession, scores_table: str, features_table: str,
 def named_result_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     """Name the tables of a folder in a catalogue schema and publish both production models'
     results beside them."""
-    schema = name_tables(spark, base_dir, f"collections_{dataset_key(base_dir)}")
+    schema = name_tables(spark, base_dir, f"collections_{dataset_key(base_dir)}", ["model_scores", "loan_features"])
     return publish_results(spark, f"{schema}.model_scores", f"{schema}.loan_features", f"{schema}.dod_results")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curelens.session import fresh_path
@@ -26,11 +28,11 @@ def replace_table(rows: DataFrame, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def name_tables(spark: SparkSession, base_dir: str, schema: str) -> str:
+def name_tables(spark: SparkSession, base_dir: str, schema: str, names: Sequence[str] = tuple(schemas.TABLES)) -> str:
     """Give the collections tables of a folder names in a catalogue schema, without copying
     them, and return the schema's name.  Names that exist are pointed at the folder."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {schema}")
-    for name in schemas.TABLES:
+    for name in names:
         spark.sql(f"DROP VIEW IF EXISTS {schema}.{name}")
         spark.sql(f"CREATE VIEW {schema}.{name} AS SELECT * FROM parquet.`{table_path(base_dir, name)}`")
     return schema

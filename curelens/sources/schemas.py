@@ -49,7 +49,7 @@ CONSECUTIVE_MOVES = ("2", "3", "2FROM1", "3FROM2", "6FROM2", "6FROM1", "11FROM6"
 _CONSECUTIVE = _cols([f"CONSECUTIVELY_MOVED_TO_DPD{m}_UNTIL_NOW{sfx}"
                       for m in CONSECUTIVE_MOVES for sfx in ("", "_FLAG")], L)
 
-_PAY_MODES = ("UPI", "ATM", "BANK_TRANSFER", "CHEQUE", "CASH")
+PAY_MODES = ("UPI", "ATM", "BANK_TRANSFER", "CHEQUE", "CASH")
 # Account activity read from messages.
 _MESSAGES = [
     ("NO_OF_TOTAL_SMS", L), ("NO_OF_TOTAL_READABLE_SMS", L), ("MAX_TOTAL_DUE_AMOUNT_CC", D),
@@ -60,10 +60,10 @@ _MESSAGES = [
     ("MIN_AVAILABLE_BALANCE", D), ("TOTAL_AVAILABLE_BALANCE", D), ("NUM_AVAILABLE_BALANCE", L),
     ("NUM_CREDIT_TXNS", L), ("NUM_DEBIT_TXNS", L), ("TOTAL_CREDIT_AMOUNT", D), ("MIN_CDT_AMT", D),
     ("MAX_CDT_AMT", D), ("TOTAL_DEBIT_AMOUNT", D), ("MIN_DEBIT_AMOUNT", D), ("MAX_DEBIT_AMOUNT", D),
-    *_cols([f"TOTAL_DEBIT_COUNT_{m}" for m in _PAY_MODES], L),
-    *_cols([f"TOTAL_CREDIT_COUNT_{m}" for m in _PAY_MODES], L),
-    *_cols([f"TOTAL_CREDIT_AMOUNT_{m}" for m in _PAY_MODES], D),
-    *_cols([f"TOTAL_DEBIT_AMOUNT_{m}" for m in _PAY_MODES], D),
+    *_cols([f"TOTAL_DEBIT_COUNT_{m}" for m in PAY_MODES], L),
+    *_cols([f"TOTAL_CREDIT_COUNT_{m}" for m in PAY_MODES], L),
+    *_cols([f"TOTAL_CREDIT_AMOUNT_{m}" for m in PAY_MODES], D),
+    *_cols([f"TOTAL_DEBIT_AMOUNT_{m}" for m in PAY_MODES], D),
     ("NUM_CHEQUE_BOUNCES", L), ("NUM_NACH_BOUNCES", L), ("MIN_BALANCE_BREACH_FLAG", L),
     ("LOAN_DEFAULT_FLAG", L), ("CREDIT_CARD_OVERDUE_FLAG", L), ("LOAN_EMI_OVERDUE_FLAG", L),
     ("CREDIT_CARD_DEFAULT_FLAG", L),
@@ -149,6 +149,16 @@ INSTALMENTS = T.StructType([
     T.StructField("due_amount", D), T.StructField("collected_on_due", D), T.StructField("written_off_at", TS),
 ])
 
+MESSAGES = T.StructType([
+    T.StructField("message_id", L), T.StructField("user_id", L), T.StructField("received_at", TS),
+    T.StructField("kind", S), T.StructField("mode", S), T.StructField("amount", D),
+])
+
+LEDGER_ENTRIES = T.StructType([
+    T.StructField("entry_id", L), T.StructField("user_id", L), T.StructField("customer_id", L),
+    T.StructField("entered_at", TS), T.StructField("kind", S), T.StructField("amount", D),
+])
+
 RUN_LOG = T.StructType([
     T.StructField("run_id", L), T.StructField("dag_id", S), T.StructField("run_type", S),
     T.StructField("started_at", TS), T.StructField("ended_at", TS), T.StructField("status", S),
@@ -165,6 +175,8 @@ TABLES = {
     "repayments": REPAYMENTS,
     "model_scores": MODEL_SCORES,
     "instalments": INSTALMENTS,
+    "messages": MESSAGES,
+    "ledger_entries": LEDGER_ENTRIES,
     "run_log": RUN_LOG,
     "model_features": MODEL_FEATURES,
     "feature_catalogue": FEATURE_CATALOGUE,

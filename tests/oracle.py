@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["loan_features", "loans", "repayments", "model_scores", "run_log", "model_features",
-          "feature_catalogue", "instalments"]
+          "feature_catalogue", "instalments", "messages", "ledger_entries"]
 
 
 def duck(base_dir: str) -> duckdb.DuckDBPyConnection:

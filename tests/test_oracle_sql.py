@@ -2,10 +2,12 @@
 
 import pytest
 
-from curelens.plans import evaluation, features, history, monitoring, portfolio, repayments, runs, scores
+from curelens.plans import activity, evaluation, features, history, monitoring, portfolio, repayments, runs, scores
 from tests.oracle import assert_same, duck
 
 CASES = [
+    ("ledger_customer_activity", activity.ledger_customer_activity, activity.LEDGER_CUSTOMER_ACTIVITY_SQL),
+    ("message_activity", activity.message_activity, activity.MESSAGE_ACTIVITY_SQL),
     ("instalment_settlement", portfolio.instalment_settlement, portfolio.INSTALMENT_SETTLEMENT_SQL),
     ("vintage_delinquency", portfolio.vintage_delinquency, portfolio.VINTAGE_DELINQUENCY_SQL),
     ("threshold_sweep", evaluation.threshold_sweep, evaluation.THRESHOLD_SWEEP_SQL),
