@@ -9,6 +9,7 @@ model/day/segment); only the single chosen threshold is ever collected.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 
 from curelens.functions.grid import score_band
 from curelens.functions.numbers import trim_ascii
-from curelens.operators import ranking, thresholds
+from curelens.operators import ranking, segments, thresholds
+from curelens.operators.cleaning import imputed_categorical
 from curelens.operators.scored import usable
 from curelens.plans.common import (CHALLENGER_MODEL, MAIN_MODEL, MASTER_CTE, TARGET_COVERAGE, USABLE,
-                                   master_scores, scored_rows, table, with_scored)
+                                   day_labels, master_scores, scored_rows, table, with_scored)
 from curelens.sources.tables import as_date, in_date_window
 
 
@@ -171,16 +173,21 @@ def model_version_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.coalesce("positives", F.lit(0)).cast("long").alias("positives"), "auc", "gini"))
 
 
-def champion_challenger_auc(spark: SparkSession, base_dir: str, champion: str = MAIN_MODEL,
-                            challenger: str = CHALLENGER_MODEL) -> DataFrame:
-    """Per day, AUC of both production models on the loan-days both scored."""
+def paired_scores(spark: SparkSession, base_dir: str, champion: str, challenger: str) -> DataFrame:
+    """Labelled loan-days that both models scored, with the scores side by side."""
     rows = scored_rows(spark, base_dir, None).where(F.col("model_name").isin(champion, challenger))
     rows = usable(rows)
-    pair = (rows.groupBy("loan_id", "day")
+    return (rows.groupBy("loan_id", "day")
             .agg(F.max(F.when(F.col("model_name") == champion, F.col("pred_pd"))).alias("s_ds"),
                  F.max(F.when(F.col("model_name") == challenger, F.col("pred_pd"))).alias("s_anl"),
                  F.max("label").alias("label"))
             .where(F.col("s_ds").isNotNull() & F.col("s_anl").isNotNull()))
+
+
+def champion_challenger_auc(spark: SparkSession, base_dir: str, champion: str = MAIN_MODEL,
+                            challenger: str = CHALLENGER_MODEL) -> DataFrame:
+    """Per day, AUC of both production models on the loan-days both scored."""
+    pair = paired_scores(spark, base_dir, champion, challenger)
     counts = pair.groupBy("day").agg(F.count(F.lit(1)).cast("long").alias("rows"))
     ds = ranking.roc_auc(pair, ["day"], score="s_ds").select("day", F.col("auc").alias("auc_ds"))
     anl = ranking.roc_auc(pair, ["day"], score="s_anl").select("day", F.col("auc").alias("auc_anl"))
@@ -188,6 +195,39 @@ def champion_challenger_auc(spark: SparkSession, base_dir: str, champion: str =
             .select("day", "rows", "auc_ds", "auc_anl", (F.col("auc_ds") - F.col("auc_anl")).alias("auc_diff")))
 
 
+def auc_difference_test(spark: SparkSession, base_dir: str, champion: str = MAIN_MODEL,
+                        challenger: str = CHALLENGER_MODEL) -> DataFrame:
+    """Do both production models' AUCs differ by more than chance on the loan-days both scored?
+    DeLong's test for dependent AUCs; one row."""
+    pair = paired_scores(spark, base_dir, champion, challenger)
+    pos, neg, first, second, var_pos, var_neg = ranking.paired_auc_figures(pair, "s_ds", "s_anl").first()
+    difference = error = z = p = None
+    if first is not None:
+        difference = first - second
+    if var_pos is not None and var_neg is not None:
+        error = math.sqrt(var_pos / pos + var_neg / neg)
+        if error > 0:
+            z = difference / error
+            p = math.erfc(abs(z) / math.sqrt(2))
+    return spark.createDataFrame([(pos, neg, first, second, difference, error, z, p)],
+                                 "positives long, negatives long, auc_ds double, auc_anl double, auc_diff double, "
+                                 "std_error double, z double, p_value double")
+
+
+SEGMENT_FEATURES = ("CITY", "DISBURSAL_YM", "LOAN_TYPE", "RISK_BUCKET", "USER_TYPE", "VERIFICATION_TYPE")
+
+
+def weak_flag_segments(spark: SparkSession, base_dir: str, model: str = MAIN_MODEL, most_conditions: int = 3) -> DataFrame:
+    """Groups of flagged loans that cure less often than all around them, so they can be called after all."""
+    flagged = decision_flag(spark, base_dir, model).where("flag = 1").select("loan_id", F.to_date("full_date").alias("day"))
+    labels = day_labels(spark, base_dir, SEGMENT_FEATURES).where(F.col("AUTO_CURE_FLAG").isNotNull())
+    rows = flagged.join(labels.withColumnRenamed("LOAN_ID", "loan_id"), ["loan_id", "day"])
+    rows = rows.select("AUTO_CURE_FLAG", *[imputed_categorical(name).alias(name) for name in SEGMENT_FEATURES])
+    found = segments.weak_segments(rows, SEGMENT_FEATURES, F.col("AUTO_CURE_FLAG") == 1, most_conditions)
+    return found.select(F.array_join("conditions", " & ").alias("segment"), F.size("conditions").alias("conditions"),
+                        "flagged", (F.col("good") / F.col("flagged")).alias("precision"))
+
+
 def binned_roc_auc(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fast AUC/Gini per model over all history from 16,384 score buckets."""
     rows = scored_rows(spark, base_dir, None)

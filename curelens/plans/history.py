@@ -38,6 +38,11 @@ def roll_rate_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return H.roll_rates(_rows(spark, base_dir))
 
 
+def time_to_cure_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of overdue loans that are still overdue at each DPD if nobody calls."""
+    return H.survival(H.history(table(spark, base_dir, "loan_features"), ["CALLED"]))
+
+
 def user_exposure_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per borrower: loans and loan-days in collections, worst DPD, self-cure days."""
     return H.user_rollup(_rows(spark, base_dir))
@@ -48,7 +53,7 @@ def user_exposure_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 DAILY_CTE = """daily AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT LOAN_ID, USER_ID, FULL_DATE, CAST(FULL_DATE AS DATE) AS day, ASONDATE_DPD, NEXT_DAY_DPD,
-           AUTO_CURE_FLAG,
+           AUTO_CURE_FLAG, CALLED,
            row_number() OVER (PARTITION BY LOAN_ID, CAST(FULL_DATE AS DATE)
                               ORDER BY LOADED_AT DESC, FULL_DATE DESC) AS rn
     FROM loan_features WHERE FULL_DATE IS NOT NULL) WHERE rn = 1)"""
@@ -96,3 +101,12 @@ SELECT USER_ID, CAST(count(DISTINCT LOAN_ID) AS BIGINT) AS loans, CAST(count(*)
        max(ASONDATE_DPD) AS max_dpd, CAST(count(*) FILTER (WHERE AUTO_CURE_FLAG = 1) AS BIGINT) AS cured_days,
        CAST(count(AUTO_CURE_FLAG) AS BIGINT) AS labelled_days
 FROM daily GROUP BY USER_ID"""
+
+TIME_TO_CURE_CURVE_SQL = "WITH " + DAILY_CTE + """,
+isl AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY LOAN_ID ORDER BY day) AS INTEGER) AS grp FROM daily),
+free AS (SELECT * FROM isl a WHERE AUTO_CURE_FLAG IS NOT NULL AND NOT EXISTS (
+           SELECT 1 FROM isl b WHERE b.LOAN_ID = a.LOAN_ID AND b.grp = a.grp AND b.day <= a.day AND b.CALLED = 1)),
+t AS (SELECT ASONDATE_DPD AS dpd, count(*) AS r, count(*) FILTER (WHERE AUTO_CURE_FLAG = 1) AS c FROM free GROUP BY ALL),
+s AS (SELECT a.dpd, a.r, a.c, (SELECT product(1 - b.c / b.r) FROM t b WHERE b.dpd <= a.dpd) AS left_,
+             (SELECT sum(b.c / (b.r * (b.r - b.c))) FROM t b WHERE b.dpd <= a.dpd AND b.r > b.c) AS v FROM t a)
+SELECT dpd, r AS at_risk, c AS cured, left_ AS still_overdue, CASE WHEN left_ > 0 THEN left_ * sqrt(v) ELSE 0 END AS std_error FROM s"""

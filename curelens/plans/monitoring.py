@@ -11,7 +11,7 @@ from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curelens.operators import cleaning, drift, ranking
+from curelens.operators import change_points, cleaning, drift, ranking
 from curelens.operators.features import CATEGORICAL, NUMERICAL, ROW_KEYS, long_form
 from curelens.plans.common import (BASELINE_END, BASELINE_START, SPLIT_DATE, master_scores,
                                    scored_rows, spec, table)
@@ -191,3 +191,9 @@ FROM days d"""
 
 SCORE_PSI_SQL = _SCORE_BINS.format(term="(a.a - e.e) * ln(a.a / e.e)", name="psi")
 KL_DIVERGENCE_SQL = _SCORE_BINS.format(term="a.a * ln(a.a / e.e)", name="kl")
+
+
+def drift_onset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Since when each model's scores have run at their present level, and the levels before."""
+    scores = master_scores(spark, base_dir).withColumn("day", F.to_date("full_date"))
+    return change_points.level_changes(scores, "model_name", "day", "pred_pd")

@@ -16,12 +16,12 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curelens.operators import model as M, ranking, thresholds
+from curelens.operators import contributions, model as M, ranking, thresholds
 from curelens.operators.features import FeatureSpec
 from curelens.plans.common import TARGET_COVERAGE, spec, table
 from curelens.plans.evaluation import select_threshold_or_fail, confusion
 from curelens.plans.runs import DEFAULT_START
-from curelens.plans.training import stored_model
+from curelens.plans.training import model_days, stored_model
 from curelens.operators.runs import start_dates
 from curelens.session import dataset_key as _key, work_path
 from curelens.sinks.tables import (done_keys, mark_done, publish, publish_by_name, read_published, sink_conform,
@@ -194,6 +194,15 @@ def batch_score(spark: SparkSession, base_dir: str, model_path: str | None = Non
     return scored.select("LOAN_ID", "FULL_DATE", "LOADED_AT", M.SCORE)
 
 
+def score_contributions(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """How much each model feature raised or lowered the log-odds of self-cure, for every loan-day."""
+    s, stored = spec(spark, base_dir), stored_model(spark, base_dir, model_path)
+    out = M.transformed(model_days(spark, base_dir), stored, s)
+    trees = stored.pipeline.stages[-1]
+    keep = [trees.getFeaturesCol(), "probability"]
+    return contributions.explained(out.select("LOAN_ID", "day", *keep), trees, s.names)
+
+
 def incremental_scan(spark: SparkSession, base_dir: str, run_id: int | None = None,
                      end="2026-05-31") -> DataFrame:
     """Loan-feature rows from a run's data start date (from the run log) up to ``end``."""

@@ -30,6 +30,7 @@ CASES = [
     ("days_since_dpd_level", history.days_since_dpd_level, history.DAYS_SINCE_DPD_LEVEL_SQL),
     ("loan_episode_summary", history.loan_episode_summary, history.LOAN_EPISODE_SUMMARY_SQL),
     ("roll_rate_matrix", history.roll_rate_matrix, history.ROLL_RATE_MATRIX_SQL),
+    ("time_to_cure_curve", history.time_to_cure_curve, history.TIME_TO_CURE_CURVE_SQL),
     ("user_exposure_rollup", history.user_exposure_rollup, history.USER_EXPOSURE_ROLLUP_SQL),
     ("repayment_dedup", repayments.repayment_dedup, repayments.REPAYMENT_DEDUP_SQL),
     ("daily_repayment_totals", repayments.daily_repayment_totals, repayments.DAILY_REPAYMENT_TOTALS_SQL),
