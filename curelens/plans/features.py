@@ -14,8 +14,8 @@ from curelens.operators.features import (NUMERICAL, ROW_KEYS, feature_list_check
                                          ordered_feature_names, type_map)
 from curelens.operators.feature_base import feature_table
 from curelens.plans.common import SPLIT_DATE, spec, table
-from curelens.session import dataset_key, fresh_path, work_path
-from curelens.sinks.tables import publish, read_published
+from curelens.session import fresh_path
+from curelens.sinks.tables import replace_table, result_name
 from curelens.sources import schemas
 from curelens.sources.tables import as_date, feature_window_scan as window_scan, read_csv_manifest
 
@@ -84,30 +84,28 @@ def feature_cleaning(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.feature_cleaning(table(spark, base_dir, "loan_features"), spec(spark, base_dir))
 
 
-def validate_rows(features: DataFrame, catalogue: DataFrame, quarantine_path: str) -> DataFrame:
+def validate_rows(features: DataFrame, catalogue: DataFrame, quarantine: str) -> DataFrame:
     """Write the quarantined values (text in catalogue-numerical string columns that
     is not a number) with their row keys, and pass every row on unchanged."""
     types = type_map(catalogue)
     checked = [f.name for f in features.schema.fields
                if f.dataType.simpleString() == "string" and types.get(f.name) == NUMERICAL]
-    publish(cleaning.numeric_text_violations(features, checked), quarantine_path)
+    replace_table(cleaning.numeric_text_violations(features, checked), quarantine)
     return features
 
 
-def feature_row_validation(spark: SparkSession, base_dir: str, quarantine_path: str | None = None) -> DataFrame:
+def feature_row_validation(spark: SparkSession, base_dir: str, quarantine: str | None = None) -> DataFrame:
     """Text values of catalogue-numerical string columns that are not numbers: the
     quarantine table written by :func:`validate_rows`, read back."""
-    path = quarantine_path or work_path(spark, "quarantine", f"loan_features-{dataset_key(base_dir)}")
-    validate_rows(table(spark, base_dir, "loan_features"), table(spark, base_dir, "feature_catalogue"), path)
-    return read_published(spark, path)
+    quarantine = quarantine or result_name("quarantine", base_dir)
+    validate_rows(table(spark, base_dir, "loan_features"), table(spark, base_dir, "feature_catalogue"), quarantine)
+    return spark.table(quarantine)
 
 
-def categorical_encode(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+def categorical_encode(spark: SparkSession, base_dir: str, table_name: str | None = None) -> DataFrame:
     """Code dictionary of each categorical model feature over the whole table,
     stored beside the models so that scoring can use it instead of its own batch."""
-    path = path or work_path(spark, "models", f"dictionary-{dataset_key(base_dir)}")
-    publish(encoding.fit_dictionary(impute_categorical(spark, base_dir)), path)
-    return read_published(spark, path)
+    return replace_table(encoding.fit_dictionary(impute_categorical(spark, base_dir)), table_name or result_name("dictionary", base_dir))
 
 
 def feature_null_profile(spark: SparkSession, base_dir: str) -> DataFrame:

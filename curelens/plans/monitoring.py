@@ -16,8 +16,7 @@ from curelens.operators.features import CATEGORICAL, NUMERICAL, ROW_KEYS, long_f
 from curelens.plans.common import (BASELINE_END, BASELINE_START, SPLIT_DATE, master_scores,
                                    scored_rows, spec, table)
 from curelens.plans.features import split_parts
-from curelens.session import dataset_key, work_path
-from curelens.sinks.tables import publish, read_published
+from curelens.sinks.tables import replace_table, result_name
 from curelens.sources.tables import as_date, in_date_window
 
 IV_KEEP = 0.01          # information value needed to keep a feature
@@ -64,7 +63,7 @@ def score_z_score(spark: SparkSession, base_dir: str, baseline_start=BASELINE_ST
 
 
 def model_monitoring_run(spark: SparkSession, base_dir: str, baseline_start=BASELINE_START,
-                         baseline_end=BASELINE_END, table_path: str | None = None) -> DataFrame:
+                         baseline_end=BASELINE_END, table_name: str | None = None) -> DataFrame:
     """Daily monitoring table per model: rows, Gini, KS, PSI and KL; published."""
     keys = ["model_name", "day"]
     rows = scored_rows(spark, base_dir, None).select(*keys, "full_date", "pred_pd", "label")
@@ -78,12 +77,10 @@ def model_monitoring_run(spark: SparkSession, base_dir: str, baseline_start=BASE
     d = drift.score_drift(rows, _baseline(baseline_start, baseline_end))
     out = (counts.join(gini, keys, "left").join(ks, keys, "left").join(d, keys, "left")
            .select(*keys, "rows", "gini", "ks", "psi", "kl"))
-    path = table_path or work_path(spark, "monitoring", f"daily_model_monitoring-{dataset_key(base_dir)}")
     try:
-        publish(out, path)
+        return replace_table(out, table_name or result_name("monitoring", base_dir))
     finally:
         rows.unpersist()
-    return read_published(spark, path)
 
 
 def _numeric_long(spark: SparkSession, base_dir: str) -> tuple:

@@ -12,8 +12,7 @@ from curelens.operators import dedup, thresholds
 from curelens.operators.scored import labelled_scores
 from curelens.plans.common import CHALLENGER_MODEL, MAIN_MODEL, TARGET_COVERAGE, with_scored
 from curelens.session import dataset_key
-from curelens.sinks.named import name_tables, replace_table
-from curelens.sinks.tables import sink_conform
+from curelens.sinks.tables import name_tables, replace_table, sink_conform
 
 MODELS = (MAIN_MODEL, CHALLENGER_MODEL)
 

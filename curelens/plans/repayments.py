@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curelens.operators import dedup, repayments as R
 from curelens.operators.history import history
 from curelens.plans.common import master_scores, table
-from curelens.session import dataset_key, work_path
-from curelens.sinks.tables import publish, read_published
+from curelens.sinks.tables import replace_table, result_name
 
 
 def clean_repayments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,12 +30,11 @@ def repayment_channel_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.channel_running_totals(daily, clean_repayments(spark, base_dir))
 
 
-def repayment_outcome_merge(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+def repayment_outcome_merge(spark: SparkSession, base_dir: str, table_name: str | None = None) -> DataFrame:
     """Master score rows with next-day successful repayment outcomes, written as
     the outcome table and read back."""
-    path = table_path or work_path(spark, "outcomes", f"next_day_repayment-{dataset_key(base_dir)}")
-    publish(R.next_day_outcomes(master_scores(spark, base_dir), clean_repayments(spark, base_dir)), path)
-    return read_published(spark, path)
+    outcomes = R.next_day_outcomes(master_scores(spark, base_dir), clean_repayments(spark, base_dir))
+    return replace_table(outcomes, table_name or result_name("repayment_outcomes", base_dir))
 
 
 # Expected-result SQL (DuckDB) for the jobs above.

@@ -16,9 +16,7 @@ from curelens.operators import allocation, audit
 from curelens.operators.features import ordered_feature_names
 from curelens.plans.common import (CHALLENGER_MODEL, MAIN_MODEL, MASTER_CTE, SPLIT_DATE, day_labels,
                                    master_scores, table)
-from curelens.session import dataset_key as _key, work_path
-from curelens.sinks.tables import (publish, read_partitioned, read_published,
-                                   upsert_latest_partitioned)
+from curelens.sinks.tables import merge_latest, merged_table, replace_table, result_name
 from curelens.sources.tables import as_date, in_date_window
 
 MASTER_KEYS = ["loan_id", "full_date", "model_name"]
@@ -31,27 +29,22 @@ MASTER_SCHEMA = ("loan_id long, full_date timestamp_ntz, model_name string, user
                  "model_version string, pred_pd double, scored_at timestamp_ntz")
 
 
-def master_path(spark: SparkSession, base_dir: str) -> str:
-    return work_path(spark, "master", f"scores_by_day-{_key(base_dir)}")
-
-
-def merge_into_master(batch: DataFrame, path: str) -> None:
+def merge_into_master(batch: DataFrame, name: str) -> None:
     """Upsert score rows into the master table, partitioned by score day: a batch
     rewrites only the days it touches, and the latest ``scored_at`` wins."""
-    upsert_latest_partitioned(batch.select(*MASTER_COLUMNS), path, MASTER_KEYS, ["scored_at"],
-                              F.to_date("full_date"))
+    merge_latest(batch.select(*MASTER_COLUMNS), name, MASTER_KEYS, ["scored_at"], F.to_date("full_date"))
 
 
-def read_master(spark: SparkSession, path: str) -> DataFrame | None:
-    return read_partitioned(spark, path, MASTER_SCHEMA)
+def read_master(spark: SparkSession, name: str) -> DataFrame:
+    return merged_table(spark, name, MASTER_SCHEMA)
 
 
-def master_scores_upsert(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+def master_scores_upsert(spark: SparkSession, base_dir: str, table_name: str | None = None) -> DataFrame:
     """Merge every score batch into the published master table (latest score per
     loan, day and model); merging the same batches again changes nothing."""
-    path = table_path or master_path(spark, base_dir)
-    merge_into_master(table(spark, base_dir, "model_scores"), path)
-    return read_master(spark, path)
+    name = table_name or result_name("master_scores", base_dir)
+    merge_into_master(table(spark, base_dir, "model_scores"), name)
+    return read_master(spark, name)
 
 
 def assemble_modules(master: DataFrame) -> DataFrame:
@@ -72,7 +65,7 @@ def module_score_assembly(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def combined_prediction_run(spark: SparkSession, base_dir: str, split=SPLIT_DATE,
-                            version: str = "v1", table_path: str | None = None) -> DataFrame:
+                            version: str = "v1", table_name: str | None = None) -> DataFrame:
     """Combine the module scores with a second model and write the result into
     the master score table.
 
@@ -105,15 +98,15 @@ def combined_prediction_run(spark: SparkSession, base_dir: str, split=SPLIT_DATE
         "loan_id", "full_date", F.lit(COMBINED_MODEL).alias("model_name"), "user_id",
         F.lit(version).alias("model_version"),
         vector_to_array("probability").getItem(1).alias("pred_pd"), "scored_at")
-    path = table_path or work_path(spark, "master", f"scores_with_combined-{_key(base_dir)}")
-    master_scores_upsert(spark, base_dir, path)
-    merge_into_master(scored, path)
+    name = table_name or result_name("master_scores_with_combined", base_dir)
+    master_scores_upsert(spark, base_dir, name)
+    merge_into_master(scored, name)
     rows.unpersist()
-    return read_master(spark, path).where(F.col("model_name") == COMBINED_MODEL)
+    return read_master(spark, name).where(F.col("model_name") == COMBINED_MODEL)
 
 
 def ab_test_allocation(spark: SparkSession, base_dir: str, day="2026-05-20", arm_size: int = 65,
-                       seed: int | None = None, table_path: str | None = None) -> DataFrame:
+                       seed: int | None = None, table_name: str | None = None) -> DataFrame:
     """Split the day's newly overdue loans (DPD 1) into two disjoint random halves
     and keep each half's ``arm_size`` best loans by its own model's score.
 
@@ -140,11 +133,11 @@ def ab_test_allocation(spark: SparkSession, base_dir: str, day="2026-05-20", arm
         cand = members.where(F.col("MODEL_TYPE") == arm).join(scores, "LOAN_ID")
         arms.append(allocation.top_k(cand, arm_size, F.col("PRED_PD").desc(), F.col("LOAN_ID").asc()))
     picked = arms[0].unionByName(arms[1]).select("LOAN_ID", "MODEL_TYPE", "PRED_PD")
-    root = table_path or work_path(spark, "allocation", f"{d}-{_key(base_dir)}")
-    publish(members, f"{root}/membership")
-    publish(picked, f"{root}/allocation")
+    name = table_name or result_name(f"allocation_{d:%Y%m%d}", base_dir)
+    replace_table(members, f"{name}_members")
+    picked = replace_table(picked, name)
     ranked.unpersist()
-    return read_published(spark, f"{root}/allocation")
+    return picked
 
 
 def scoring_input_audit(spark: SparkSession, base_dir: str) -> DataFrame:

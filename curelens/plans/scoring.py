@@ -23,9 +23,9 @@ from curelens.plans.evaluation import select_threshold_or_fail, confusion
 from curelens.plans.runs import DEFAULT_START
 from curelens.plans.training import model_days, stored_model
 from curelens.operators.runs import start_dates
-from curelens.session import dataset_key as _key, work_path
-from curelens.sinks.tables import (done_keys, mark_done, publish, publish_by_name, read_published, sink_conform,
-                                   truncate_published, write_day_partitions)
+from curelens.session import work_path
+from curelens.sinks import files
+from curelens.sinks.tables import overwrite_partitions, partitioned_table, replace_table, result_name, sink_conform
 from curelens.sources.tables import as_date, feature_window_scan
 
 log = logging.getLogger(__name__)
@@ -35,10 +35,6 @@ IDENTITY = ["LOAN_ID", "USER_ID", "FULL_DATE"]
 MAIN_DAG = "cure_score_ds_daily"
 
 
-def result_path(spark: SparkSession, base_dir: str, name: str) -> str:
-    return work_path(spark, "results", f"{name}-{_key(base_dir)}")
-
-
 def result_columns(s: FeatureSpec) -> list[str]:
     """Raw listed features, then identity, score, flag and label."""
     tail = [*IDENTITY, M.SCORE, FLAG, "AUTO_CURE_FLAG"]
@@ -84,21 +80,18 @@ def score_window(spark: SparkSession, base_dir: str, start, end, cut_off: float
 
 def daily_scoring_run(spark: SparkSession, base_dir: str, start="2026-05-30", end="2026-05-31",
                       cut_off: float = TARGET_COVERAGE, model_path: str | None = None,
-                      table_path: str | None = None, table_name: str | None = None) -> DataFrame:
-    """Score every loan-day row of ``[start, end)`` and replace the result table, also the
-    catalogue table ``table_name`` if one is given."""
-    table_path = table_path or result_path(spark, base_dir, "daily_scoring")
+                      table_name: str | None = None) -> DataFrame:
+    """Score every loan-day row of ``[start, end)`` and replace the result table ``table_name``;
+    the run's figures go to a table of that name with ``_report`` behind it."""
+    name = table_name or result_name("daily_scoring", base_dir)
     flagged, scored, t, s = score_window(spark, base_dir, start, end, cut_off, model_path)
     figures = report(flagged)
-    publish(sink_conform(flagged.select(*[F.col(f"`{c}`") for c in result_columns(s)])), table_path)
-    publish(spark.createDataFrame([(str(as_date(start)), str(as_date(end)), t, figures["precision"],
+    result = replace_table(sink_conform(flagged.select(*[F.col(f"`{c}`") for c in result_columns(s)])), name)
+    replace_table(spark.createDataFrame([(str(as_date(start)), str(as_date(end)), t, figures["precision"],
                                     figures["recall"], figures["gini"])],
                                   "start string, end string, threshold double, precision double, "
-                                  "recall double, gini double"), f"{table_path}/_report")
+                                  "recall double, gini double"), f"{name}_report")
     scored.unpersist()
-    result = read_published(spark, table_path)
-    if table_name is not None:
-        publish_by_name(result, table_name)
     return result
 
 
@@ -126,17 +119,17 @@ def run_start_date(spark: SparkSession, base_dir: str, run_id: int | None = None
 
 def incremental_scoring_run(spark: SparkSession, base_dir: str, run_id: int | None = None,
                             end="2026-05-31", cut_off: float = TARGET_COVERAGE,
-                            model_path: str | None = None, table_path: str | None = None) -> DataFrame:
+                            model_path: str | None = None, table_name: str | None = None) -> DataFrame:
     """Scheduled run: score all loan-days since the run's start date and publish.
 
-    The result is written as a new version and switched in with one commit, so
-    a rerun (also after a stop) leaves exactly one run's rows.
+    The result replaces the table whole, so a rerun (also after a stop) leaves exactly
+    one run's rows.
     """
     start = run_start_date(spark, base_dir, run_id, before=end)
     if start >= as_date(end):
         raise ValueError(f"start date {start} is not before end date {end}; nothing published")
-    table_path = table_path or result_path(spark, base_dir, "incremental_scoring")
-    return daily_scoring_run(spark, base_dir, start, end, cut_off, model_path, table_path)
+    return daily_scoring_run(spark, base_dir, start, end, cut_off, model_path,
+                             table_name or result_name("incremental_scoring", base_dir))
 
 
 def _chunks(days: list[dt.date], size: int) -> list[list[dt.date]]:
@@ -145,7 +138,7 @@ def _chunks(days: list[dt.date], size: int) -> list[list[dt.date]]:
 
 def result_backfill_restart(spark: SparkSession, base_dir: str, first="2026-05-01", last="2026-05-30",
                             cut_off: float = TARGET_COVERAGE, model_path: str | None = None,
-                            table_path: str | None = None, chunk_days: int = 7,
+                            table_name: str | None = None, chunk_days: int = 7,
                             rerun: bool = False, stop_after_chunks: int | None = None) -> DataFrame:
     """Backfill daily scoring over ``[first, last]`` into RUN_DAY partitions.
 
@@ -155,10 +148,11 @@ def result_backfill_restart(spark: SparkSession, base_dir: str, first="2026-05-0
     as finished.  A restarted job skips finished days, so it resumes at the
     first unfinished one; ``rerun=True`` replaces every day's partition.
     """
-    table_path = table_path or result_path(spark, base_dir, "backfill")
+    name = table_name or result_name("backfill", base_dir)
+    progress = work_path(spark, "progress", name)
     d0, d1 = as_date(first), as_date(last)
     days = [d0 + dt.timedelta(days=i) for i in range((d1 - d0).days + 1)]
-    finished = set() if rerun else done_keys(spark, table_path)
+    finished = set() if rerun else set(files.list_names(spark, progress))
     todo = [d for d in days if f"RUN_DAY={d}" not in finished]
     s = spec(spark, base_dir)
     stored = stored_model(spark, base_dir, model_path)
@@ -176,13 +170,11 @@ def result_backfill_restart(spark: SparkSession, base_dir: str, first="2026-05-0
         flagged = scored.join(F.broadcast(chosen), "RUN_DAY", "left").withColumn(
             FLAG, thresholds.flag_column(M.SCORE, F.col("threshold")).cast("long"))
         out = sink_conform(flagged.select(*[F.col(f"`{c}`") for c in result_columns(s)], "RUN_DAY"))
-        write_day_partitions(out, table_path, "RUN_DAY")
+        overwrite_partitions(out, name, "RUN_DAY")
         scored.unpersist()
         for d in chunk:
-            mark_done(spark, table_path, f"RUN_DAY={d}")
-    done = spark.read.parquet(table_path) if todo or finished else None
-    if done is None:
-        raise ValueError("nothing to backfill")
+            files.write_text(spark, f"{progress}/RUN_DAY={d}", "done")
+    done = partitioned_table(spark, name)
     cols = ["RUN_DAY"] + [c for c in done.columns if c != "RUN_DAY"]
     return done.where(F.col("RUN_DAY").between(F.lit(d0), F.lit(d1))).select(*cols)
 
@@ -210,10 +202,10 @@ def incremental_scan(spark: SparkSession, base_dir: str, run_id: int | None = No
     return feature_window_scan(spark, base_dir, min(start, as_date(end)), end)
 
 
-def table_truncate(spark: SparkSession, base_dir: str, table_path: str | None = None) -> DataFrame:
+def table_truncate(spark: SparkSession, base_dir: str, table_name: str | None = None) -> DataFrame:
     """Empty the published daily result table, keeping its schema; no-op when absent.
     Returns the table as it is afterwards."""
-    table_path = table_path or result_path(spark, base_dir, "daily_scoring")
-    truncate_published(spark, table_path)
-    current = read_published(spark, table_path)
-    return current if current is not None else spark.createDataFrame([], "LOAN_ID long")
+    name = table_name or result_name("daily_scoring", base_dir)
+    if not spark.catalog.tableExists(name):
+        return spark.createDataFrame([], "LOAN_ID long")
+    return replace_table(spark.table(name).limit(0), name)

@@ -3,9 +3,6 @@ same code works on local disk, HDFS or an object store."""
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 
@@ -20,48 +17,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> bool:
-    """Create a small text file; with ``overwrite=False`` creation fails if it exists.
-
-    Returns False when the file already existed (another writer won).
-    """
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, also over an earlier one."""
     fs, p = _fs(spark, path)
-    if overwrite:
-        _fill(fs.create(p, True), text)
-        return True
-    if fs.exists(p):
-        return False
-    # The file appears under its name only when it is complete, so a writer that is
-    # stopped leaves nothing that readers would take for a commit.
-    jvm = spark.sparkContext._jvm
-    draft = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}-{uuid.uuid4().hex}")
-    _fill(fs.create(draft, False), text)
-    try:
-        return _rename_new(spark, fs, draft, p)
-    finally:
-        fs.delete(draft, False)
-
-
-def _fill(stream, text: str) -> None:
+    stream = fs.create(p, True)
     try:
         stream.write(bytearray(text.encode("utf-8")))
     finally:
         stream.close()
 
 
-def _rename_new(spark: SparkSession, fs, source, target) -> bool:
-    """Give a file its final name unless that is taken; of two writers one succeeds."""
-    if fs.getScheme() == "file":
-        # A local rename would replace the target; a link never does.
-        try:
-            os.link(source.toUri().getPath(), target.toUri().getPath())
-            return True
-        except FileExistsError:
-            return False
-    # Other file systems refuse to rename onto an existing file.
-    return bool(fs.rename(source, target))
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     stream = fs.open(p)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curelens.session import dataset_key as _key, work_path
-from curelens.sinks.tables import read_partitioned, upsert_latest_partitioned
+from curelens.sinks.tables import merge_latest, merged_table, result_name
 from curelens.sources import schemas
 
 
@@ -51,8 +51,9 @@ def _run(query_df: DataFrame, handler, checkpoint: str, mode: str = "append") ->
 
 
 def stream_paths(spark: SparkSession, job: str, folder: str, root: str | None = None) -> tuple[str, str]:
+    """The job's checkpoint folder and the name of its table; ``root`` sets both apart."""
     base = root or work_path(spark, "streaming_jobs", f"{job}-{_key(folder)}")
-    return f"{base}/checkpoint", f"{base}/table"
+    return f"{base}/merged", result_name(job, root or folder)
 
 
 FEATURE_KEYS = ["LOAN_ID", "FULL_DATE"]
@@ -66,11 +67,10 @@ def streaming_feature_dedup(spark: SparkSession, folder: str, root: str | None =
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         if batch.take(1):
-            upsert_latest_partitioned(batch, out, FEATURE_KEYS, ["LOADED_AT"], F.to_date("FULL_DATE"))
+            merge_latest(batch, out, FEATURE_KEYS, ["LOADED_AT"], F.to_date("FULL_DATE"))
 
     _run(table_stream(spark, folder, "loan_features"), merge, checkpoint)
-    current = read_partitioned(spark, out, schemas.LOAN_FEATURES)
-    return current if current is not None else spark.createDataFrame([], schemas.LOAN_FEATURES)
+    return merged_table(spark, out, schemas.LOAN_FEATURES)
 
 
 POSITION_COLUMNS = ["loan_id", "paid_amount", "bounces", "last_paid_at"]
@@ -95,7 +95,7 @@ def _merge_latest_batch(batch: DataFrame, batch_id: int, out: str, keys: list[st
     # batch's row replaces the earlier one, and a replayed batch re-writes the
     # same rows, so the merge is idempotent.
     rows = batch.withColumn("_batch", F.lit(batch_id).cast("long"))
-    upsert_latest_partitioned(rows, out, keys, ["_batch"], part)
+    merge_latest(rows, out, keys, ["_batch"], part)
 
 
 def streaming_repayment_status(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -115,10 +115,7 @@ def streaming_repayment_status(spark: SparkSession, folder: str, root: str | Non
             _merge_latest_batch(batch.select(*POSITION_COLUMNS), batch_id, out, ["loan_id"], bucket)
 
     _run(repayment_positions(table_stream(spark, folder, "repayments")), merge, checkpoint, "update")
-    current = read_partitioned(spark, out, POSITION_SCHEMA)
-    if current is None:
-        return spark.createDataFrame([], POSITION_SCHEMA).select(*POSITION_COLUMNS)
-    return current.select(*POSITION_COLUMNS)
+    return merged_table(spark, out, POSITION_SCHEMA).select(*POSITION_COLUMNS)
 
 
 MONITOR_COLUMNS = ["model_name", "day", "rows", "scored", "mean_pd", "last_scored_at"]
@@ -147,7 +144,4 @@ def streaming_score_monitor(spark: SparkSession, folder: str, root: str | None =
             _merge_latest_batch(rows, batch_id, out, ["model_name", "day"], F.col("day"))
 
     _run(score_monitor(table_stream(spark, folder, "model_scores")), merge, checkpoint, "update")
-    current = read_partitioned(spark, out, MONITOR_SCHEMA)
-    if current is None:
-        return spark.createDataFrame([], MONITOR_SCHEMA).select(*MONITOR_COLUMNS)
-    return current.select(*MONITOR_COLUMNS)
+    return merged_table(spark, out, MONITOR_SCHEMA).select(*MONITOR_COLUMNS)

@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from curelens.plans import features, scoring
-from curelens.sinks.tables import publish, read_published
+from curelens.sinks.tables import replace_table
 from tests import brute
 
 
@@ -36,9 +36,8 @@ def test_batch_score_covers_every_row(spark, sf0001):
 
 
 def test_truncate_keeps_schema_and_ignores_absent_tables(spark, sf0001):
-    path = os.path.join(tempfile.mkdtemp(prefix="curelens-tr-"), "t")
-    assert scoring.table_truncate(spark, sf0001, path).count() == 0           # never published: no-op
-    assert read_published(spark, path) is None
-    publish(spark.createDataFrame([(1, "a")], "LOAN_ID long, X string"), path)
-    out = scoring.table_truncate(spark, sf0001, path)
+    assert scoring.table_truncate(spark, sf0001, "truncated").count() == 0  # never published: no-op
+    assert not spark.catalog.tableExists("truncated")
+    replace_table(spark.createDataFrame([(1, "a")], "LOAN_ID long, X string"), "truncated")
+    out = scoring.table_truncate(spark, sf0001, "truncated")
     assert out.count() == 0 and out.columns == ["LOAN_ID", "X"]

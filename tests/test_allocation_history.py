@@ -72,12 +72,8 @@ def test_binned_auc_close_to_exact_per_model(spark, sf001):
 
 
 def test_ab_membership_halves(spark, sf001):
-    import os
-    import tempfile
-    from curelens.sinks.tables import read_published
-    root = tempfile.mkdtemp(prefix="curelens-ab-")
-    scores.ab_test_allocation(spark, sf001, day="2026-05-12", table_path=root)
-    members = read_published(spark, os.path.join(root, "membership")).collect()
+    scores.ab_test_allocation(spark, sf001, day="2026-05-12", table_name="halves")
+    members = spark.table("halves_members").collect()
     n = len(members)
     ds = sum(1 for m in members if m["MODEL_TYPE"] == "DS")
     assert ds == n // 2 and len({m["LOAN_ID"] for m in members}) == n

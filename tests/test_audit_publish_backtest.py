@@ -82,7 +82,7 @@ def test_publishing_replaces_columns_and_fails_whole(spark, sf0001):
 
 @pytest.fixture(scope="module")
 def report(spark, sf001):
-    found = backtest.walk_forward_backtest(spark, sf001, table_path=tempfile.mkdtemp(prefix="curelens-walk-"))
+    found = backtest.walk_forward_backtest(spark, sf001, table_name="backtest")
     return found.orderBy("week_start").collect()
 
 
@@ -109,7 +109,7 @@ def test_later_rows_do_not_change_earlier_weeks(spark, sf001, report):
             rows = rows.withColumn("AUTO_CURE_FLAG", F.when(later, 1 - F.col("AUTO_CURE_FLAG")).otherwise(F.col("AUTO_CURE_FLAG")))
             rows = rows.where("FULL_DATE < '2026-04-20'").coalesce(1)
         rows.write.parquet(f"{folder}/{name}.parquet")
-    changed = backtest.walk_forward_backtest(spark, folder, table_path=os.path.join(folder, "report"))
+    changed = backtest.walk_forward_backtest(spark, folder, table_name="changed_backtest")
     changed = changed.orderBy("week_start").collect()
     assert [tuple(r)[:4] for r in changed[:2]] == [tuple(r)[:4] for r in report[:2]]
     for old, new in zip(report[:2], changed[:2]):

@@ -29,8 +29,7 @@ def test_score_z_score(spark, sf001):
 
 
 def test_monitoring_table_matches_standalone_jobs(spark, sf001):
-    path = os.path.join(tempfile.mkdtemp(prefix="curelens-mon-"), "t")
-    mon = {(r["model_name"], r["day"]): r for r in monitoring.model_monitoring_run(spark, sf001, table_path=path).collect()}
+    mon = {(r["model_name"], r["day"]): r for r in monitoring.model_monitoring_run(spark, sf001, table_name="monitored").collect()}
     ks = {(r["model_name"], r["day"]): r["ks"] for r in evaluation.ks_statistic(spark, sf001).collect()}
     psi = {(r["model_name"], r["day"]): r["psi"] for r in monitoring.score_psi(spark, sf001).collect()}
     kl = {(r["model_name"], r["day"]): r["kl"] for r in monitoring.kl_divergence(spark, sf001).collect()}

@@ -10,7 +10,6 @@ from curelens.operators import dedup
 from curelens.operators.encoding import dense_codes
 from curelens.operators.runs import start_dates
 from curelens.plans import features, history, repayments
-from curelens.sinks import files, tables
 from curelens.sources import schemas
 from curelens.sources.tables import read_table
 from curelens.streaming import jobs as streaming
@@ -36,31 +35,6 @@ def test_default_window_has_no_limits(spark, sf0001):
     assert features.feature_window_scan(spark, folder).count() == 2
 
 
-def test_stopped_commit_loses_nothing(spark):
-    path, day = fresh() + "/t", F.col("k") % 2
-    tables.upsert_latest_partitioned(spark.createDataFrame([(1, 1)], "k long, v long"), path, ["k"], ["v"], day)
-    open(f"{path}/_commits/{2:012d}", "w").close()  # what a writer leaves that stops while it commits
-    assert tables.read_partitioned(spark, path, "k long, v long").count() == 1
-    tables.upsert_latest_partitioned(spark.createDataFrame([(3, 1)], "k long, v long"), path, ["k"], ["v"], day)
-    assert {r.k for r in tables.read_partitioned(spark, path, "k long, v long").collect()} == {1, 3}
-
-
-def test_concurrent_merge_is_done_again(spark, monkeypatch):
-    path, day = fresh() + "/t", F.col("k") % 2
-    batch = lambda k: spark.createDataFrame([(k, 1)], "k long, v long")
-    tables.upsert_latest_partitioned(batch(1), path, ["k"], ["v"], day)
-    write, waiting = files.write_text, [batch(3)]
-
-    def late(session, name, text, overwrite=False):
-        if waiting:  # another writer commits between this one's read and its commit
-            tables.upsert_latest_partitioned(waiting.pop(), path, ["k"], ["v"], day)
-        return write(session, name, text, overwrite)
-
-    monkeypatch.setattr(files, "write_text", late)
-    tables.upsert_latest_partitioned(batch(5), path, ["k"], ["v"], day)
-    assert {r.k for r in tables.read_partitioned(spark, path, "k long, v long").collect()} == {1, 3, 5}
-
-
 def test_key_filters_reach_the_scan(spark, sf0001):
     latest = dedup.master_scores_upsert(read_table(spark, sf0001, "model_scores")).where("model_name = 'DS_MODEL'")
     plan = latest._jdf.queryExecution().executedPlan().toString()

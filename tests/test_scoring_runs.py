@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from curelens.operators import thresholds
 from curelens.plans import scoring, training
 from curelens.plans.evaluation import select_threshold_or_fail
-from curelens.sinks.tables import read_published
 
 
 @pytest.fixture(scope="module")
@@ -29,8 +28,8 @@ def test_training_report(model):
 
 def test_daily_run_rules(spark, sf001, model):
     path, _ = model
-    table = os.path.join(tempfile.mkdtemp(prefix="curelens-res-"), "r")
-    out = scoring.daily_scoring_run(spark, sf001, "2026-05-20", "2026-05-23", model_path=path, table_path=table)
+    table = "runs_res"
+    out = scoring.daily_scoring_run(spark, sf001, "2026-05-20", "2026-05-23", model_path=path, table_name=table)
     raw = spark.read.parquet(os.path.join(sf001, "loan_features.parquet"))
     window = raw.where((F.to_date("FULL_DATE") >= "2026-05-20") & (F.to_date("FULL_DATE") < "2026-05-23"))
     assert out.count() == window.count()
@@ -44,33 +43,32 @@ def test_daily_run_rules(spark, sf001, model):
     # The raw, uncleaned feature values are published, not the cleaned ones.
     assert out.select("AMOUNT").where(F.col("AMOUNT") == "--").count() == window.where(F.col("AMOUNT") == "--").count()
     with pytest.raises(ValueError):
-        scoring.daily_scoring_run(spark, sf001, "2027-01-01", "2027-01-02", model_path=path, table_path=table)
-    assert read_published(spark, table).count() == window.count()
+        scoring.daily_scoring_run(spark, sf001, "2027-01-01", "2027-01-02", model_path=path, table_name=table)
+    assert spark.table(table).count() == window.count()
 
 
 def test_incremental_rerun_is_clean(spark, sf001, model):
     path, _ = model
-    table = os.path.join(tempfile.mkdtemp(prefix="curelens-inc-"), "r")
-    first = scoring.incremental_scoring_run(spark, sf001, run_id=1180, model_path=path, table_path=table)
+    table = "runs_inc"
+    first = scoring.incremental_scoring_run(spark, sf001, run_id=1180, model_path=path, table_name=table)
     start = scoring.run_start_date(spark, sf001, 1180)
     assert start == dt.date(2026, 5, 25)
     n = first.count()
-    again = scoring.incremental_scoring_run(spark, sf001, run_id=1180, model_path=path, table_path=table)
+    again = scoring.incremental_scoring_run(spark, sf001, run_id=1180, model_path=path, table_name=table)
     assert again.count() == n and again.exceptAll(first).count() == 0
     with pytest.raises(ValueError):
-        scoring.incremental_scoring_run(spark, sf001, run_id=1180, end="2026-05-20", model_path=path, table_path=table)
+        scoring.incremental_scoring_run(spark, sf001, run_id=1180, end="2026-05-20", model_path=path, table_name=table)
 
 
 def test_backfill_resumes_without_gaps_or_repeats(spark, sf001, model):
     path, _ = model
-    root = tempfile.mkdtemp(prefix="curelens-bf-")
-    stopped, clean = os.path.join(root, "stopped"), os.path.join(root, "clean")
+    stopped, clean = "backfill_stopped", "backfill_clean"
     kw = dict(first="2026-05-01", last="2026-05-10", model_path=path, chunk_days=3)
     with pytest.raises(RuntimeError):
-        scoring.result_backfill_restart(spark, sf001, table_path=stopped, stop_after_chunks=2, **kw)
-    resumed = scoring.result_backfill_restart(spark, sf001, table_path=stopped, **kw)
-    twice = scoring.result_backfill_restart(spark, sf001, table_path=stopped, **kw)
-    single = scoring.result_backfill_restart(spark, sf001, table_path=clean, **kw)
+        scoring.result_backfill_restart(spark, sf001, table_name=stopped, stop_after_chunks=2, **kw)
+    resumed = scoring.result_backfill_restart(spark, sf001, table_name=stopped, **kw)
+    twice = scoring.result_backfill_restart(spark, sf001, table_name=stopped, **kw)
+    single = scoring.result_backfill_restart(spark, sf001, table_name=clean, **kw)
     assert resumed.count() == single.count() == twice.count()
     assert resumed.exceptAll(single).count() == 0
     per_day = {r["RUN_DAY"]: r["n"] for r in resumed.groupBy("RUN_DAY").agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -87,16 +85,16 @@ def test_backfill_resumes_without_gaps_or_repeats(spark, sf001, model):
 
 def test_combined_prediction_run_is_replayable(spark, sf001):
     from curelens.plans import scores
-    table = os.path.join(tempfile.mkdtemp(prefix="curelens-comb-"), "m")
-    first = scores.combined_prediction_run(spark, sf001, table_path=table)
+    table = "runs_comb"
+    first = scores.combined_prediction_run(spark, sf001, table_name=table)
     n = first.count()
     assert n == scores.module_score_assembly(spark, sf001).count()
     assert first.where((F.col("pred_pd") < 0) | (F.col("pred_pd") > 1) | F.col("pred_pd").isNull()).count() == 0
-    again = scores.combined_prediction_run(spark, sf001, table_path=table)
+    again = scores.combined_prediction_run(spark, sf001, table_name=table)
     assert again.count() == n and again.exceptAll(first).count() == 0
     master = scores.read_master(spark, table)
     assert master.where(F.col("model_name") != "COMBINED_MODEL").count() == scores.master_scores_upsert(
-        spark, sf001, os.path.join(tempfile.mkdtemp(prefix="curelens-m-"), "m")).count()
+        spark, sf001, "runs_m").count()
 
 
 def test_external_scorer_matches_spark_expression(spark, sf001, model):

@@ -17,17 +17,14 @@ def scratch():
     return tempfile.mkdtemp(prefix="curelens-t-")
 
 
-def test_publish_switches_atomically(spark):
-    path = os.path.join(scratch(), "t")
-    assert T.read_published(spark, path) is None
-    T.publish(spark.range(3), path)
-    T.publish(spark.range(5), path)
-    assert T.read_published(spark, path).count() == 5
-    bad = spark.range(4).select((F.col("id") / F.when(F.col("id") < 3, 1)).cast("long").alias("id"))
-    failing = bad.select(F.when(F.col("id").isNull(), F.raise_error(F.lit("boom"))).otherwise(F.col("id")).alias("id"))
-    with pytest.raises(Exception):
-        T.publish(failing, path)
-    assert T.read_published(spark, path).count() == 5
+def test_replacing_a_table(spark):
+    T.replace_table(spark.range(3), "replaced")
+    assert T.replace_table(spark.range(5), "replaced").count() == 5
+    fail = F.when(F.col("id") == 3, F.raise_error(F.lit("boom"))).otherwise(F.col("id"))
+    with pytest.raises(Exception, match="boom"):  # a failed run leaves the earlier table
+        T.replace_table(spark.range(4).select(fail.alias("id")), "replaced")
+    assert spark.table("replaced").count() == 5
+    assert T.replace_table(spark.range(2).withColumnRenamed("id", "other"), "replaced").columns == ["other"]
 
 
 def test_sink_conform(spark):
@@ -39,29 +36,27 @@ def test_sink_conform(spark):
         T.sink_conform(spark.createDataFrame([(1, 2)], "a int, A int"))
 
 
-def test_upsert_latest_is_order_free_and_replayable(spark):
-    path = os.path.join(scratch(), "m")
-    rows = [(1, "d", 10, 0.1), (1, "d", 20, 0.2), (2, "d", 5, None), (2, "d", 7, 0.9), (2, "d", 9, None)]
-    df = spark.createDataFrame(rows, "k long, m string, ts long, v double")
-    a, b = df.where("ts < 8"), df.where("ts >= 8")
-    T.upsert_latest(b, path, ["k", "m"], ["ts"])
-    T.upsert_latest(a, path, ["k", "m"], ["ts"])
-    T.upsert_latest(a, path, ["k", "m"], ["ts"])
-    got = sorted(tuple(r) for r in T.read_published(spark, path).collect())
-    assert got == [(1, "d", 20, 0.2), (2, "d", 9, None)]
-
-
-def test_partitioned_upsert_touches_only_batch_days(spark):
-    path = os.path.join(scratch(), "p")
-    df = spark.createDataFrame([(1, "2026-03-01", 1), (2, "2026-03-02", 1), (1, "2026-03-01", 2)],
-                               "k long, day string, ts long")
-    T.upsert_latest_partitioned(df.where("ts = 1"), path, ["k", "day"], ["ts"], F.col("day"))
-    first = T._partition_map(spark, path)
-    T.upsert_latest_partitioned(df.where("ts = 2"), path, ["k", "day"], ["ts"], F.col("day"))
-    second = T._partition_map(spark, path)
+def test_merging_is_order_free_and_replayable(spark):
+    rows = [(1, "d", 10, 0.1), (1, "d", 20, 0.2), (2, None, 5, None), (2, None, 7, 0.9), (2, None, 9, None)]
+    schema = "k long, day string, ts long, v double"
+    df = spark.createDataFrame(rows, schema)
+    for batch in (df.where("ts >= 8"), df.where("ts < 8"), df.where("ts < 8"), df.limit(0)):
+        T.merge_latest(batch, "merged", ["k", "day"], ["ts"], F.col("day"))
+    assert sorted(T.merged_table(spark, "merged", schema).collect()) == [(1, "d", 20, 0.2), (2, None, 9, None)]
+    spark.sql("DROP TABLE merged")  # a session whose catalogue does not know the table finds its rows
+    assert T.merged_table(spark, "merged", schema).count() == 2
+    assert T.merged_table(spark, "never_merged", schema).count() == 0
+
+
+def test_merging_rewrites_only_touched_partitions(spark):
+    df = spark.createDataFrame([(1, "2026-03-01", 1), (2, "2026-03-02", 1), (1, "2026-03-01", 2)], "k long, day string, ts long")
+    files = lambda: {r["day"]: r["f"] for r in spark.table("touched").select("day", F.input_file_name().alias("f")).collect()}
+    T.merge_latest(df.where("ts = 1"), "touched", ["k", "day"], ["ts"], F.col("day"))
+    first = files()
+    T.merge_latest(df.where("ts = 2"), "touched", ["k", "day"], ["ts"], F.col("day"))
+    second = files()
     assert second["2026-03-02"] == first["2026-03-02"] and second["2026-03-01"] != first["2026-03-01"]
-    got = sorted(tuple(r) for r in T.read_partitioned(spark, path, df.schema).collect())
-    assert got == [(1, "2026-03-01", 2), (2, "2026-03-02", 1)]
+    assert sorted(T.merged_table(spark, "touched", df.schema).collect()) == [(1, "2026-03-01", 2), (2, "2026-03-02", 1)]
 
 
 def arrow(base_dir, name):
@@ -122,11 +117,3 @@ def test_streaming_score_monitor_in_any_batching(spark, sf0001):
         ok = g["pred_pd"].dropna()
         assert r["rows"] == len(g) and r["scored"] == len(ok)
         assert (r["mean_pd"] is None and ok.empty) or abs(r["mean_pd"] - ok.mean()) < 1e-12
-
-
-def test_commit_file_is_created_once(spark):
-    from curelens.sinks import files
-    path = os.path.join(scratch(), "commit")
-    assert files.write_text(spark, path, "a") is True
-    assert files.write_text(spark, path, "b") is False
-    assert files.read_text(spark, path) == "a"

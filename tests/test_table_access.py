@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from curelens.operators.thresholds import flag_column
 from curelens.plans import features, scores
 from curelens.plans.common import read_table
-from curelens.sinks.tables import publish_by_name
+from curelens.sinks.tables import replace_table
 from tests import brute
 
 
@@ -33,7 +33,7 @@ def test_tables_by_name(spark, sf0001):
     assert got.columns == want.columns and got.exceptAll(want).count() == 0 and got.count() == want.count() > 0
     assert features.feature_type_resolution(spark, "catalog:named_tables").count() > 0
     for frame in (want, want.limit(1)):  # the second replaces the first
-        publish_by_name(frame, "named_tables.result")
+        replace_table(frame, "named_tables.result")
     assert spark.table("named_tables.result").count() == 1
 
 
@@ -78,8 +78,8 @@ def test_inclusive_flag(spark):
 
 
 def test_allocation_takes_the_highest_scores(spark, sf001):
-    everyone = scores.ab_test_allocation(spark, sf001, day="2026-05-20", arm_size=10**6, table_path=tempfile.mkdtemp()).collect()
-    picked = scores.ab_test_allocation(spark, sf001, day="2026-05-20", arm_size=5, table_path=tempfile.mkdtemp()).collect()
+    everyone = scores.ab_test_allocation(spark, sf001, day="2026-05-20", arm_size=10**6, table_name="everyone").collect()
+    picked = scores.ab_test_allocation(spark, sf001, day="2026-05-20", arm_size=5, table_name="picked").collect()
     for arm in ("DS", "ANL"):
         ranked = sorted((-r["PRED_PD"], r["LOAN_ID"]) for r in everyone if r["MODEL_TYPE"] == arm)
         assert sorted((-r["PRED_PD"], r["LOAN_ID"]) for r in picked if r["MODEL_TYPE"] == arm) == ranked[:5]
