@@ -196,16 +196,16 @@ FROM model_features m"""
 
 
 def feature_base_build(spark: SparkSession, base_dir: str, start=None, end=None) -> DataFrame:
-    """Rebuild the overdue loan-day feature rows that the loan master and the
-    repayment feed determine (days past due under a 30-day instalment cycle,
-    repayments by channel, bounces, DPD entries, recency and climbs).  Without limits
-    the days run from the first repayment to the last."""
-    loans = table(spark, base_dir, "loans")
+    """Rebuild the overdue loan-day feature rows from their sources: the schedule, repayments,
+    messages and customer ledgers.  Without limits the days run from the first repayment to
+    the last day on which an instalment falls due."""
+    loans, instalments = table(spark, base_dir, "loans"), table(spark, base_dir, "instalments")
     reps = dedup.repayment_dedup(table(spark, base_dir, "repayments"))
-    first, last = reps.agg(F.to_date(F.min("paid_at")), F.to_date(F.max("paid_at"))).first()
-    if first is None:
-        raise ValueError("the repayment feed is empty")
-    return feature_table(loans, reps, as_date(start or first), as_date(end or last + dt.timedelta(days=1)))
+    first, last = reps.agg(F.to_date(F.min("paid_at"))).first()[0], instalments.agg(F.to_date(F.max("due_date"))).first()[0]
+    if first is None or last is None:
+        raise ValueError("the repayment feed or the schedule is empty")
+    return feature_table(loans, reps, instalments, as_date(start or first), as_date(end or last + dt.timedelta(days=1)),
+                         table(spark, base_dir, "messages"), table(spark, base_dir, "ledger_entries"))
 
 
 def csv_manifest_scan(spark: SparkSession, base_dir: str) -> DataFrame:

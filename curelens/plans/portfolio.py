@@ -2,43 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curelens.operators import dedup
+from curelens.operators.repayments import settlement
 from curelens.plans.common import table
 
 
-def _cents(amount: Column) -> Column:
-    return F.round(amount * 100).cast("long")
-
-
 def instalment_settlement(spark: SparkSession, base_dir: str) -> DataFrame:
-    """When each instalment was settled, and how many days late.
-
-    A loan's successful repayments cover what its standing orders left open, oldest
-    instalment first.  An instalment is settled on the first day on which the loan's
-    repayments so far reach the sum of its shortfalls up to that instalment, but not
-    before it is due; never, if the loan was written off by then.
-    """
-    paid = dedup.repayment_dedup(table(spark, base_dir, "repayments")).where("status = 'SUCCESS' AND amount > 0")
-    by_day = paid.groupBy("loan_id", F.to_date("paid_at").alias("paid_on")).agg(F.sum(_cents(F.col("amount"))).alias("cents"))
-    upto = Window.partitionBy("loan_id").orderBy("paid_on").rowsBetween(Window.unboundedPreceding, 0)
-    by_day = by_day.select("loan_id", "paid_on", F.sum("cents").over(upto).alias("reach"))
-    open_cents = F.greatest(_cents(F.col("due_amount") - F.col("collected_on_due")), F.lit(0))
-    order = Window.partitionBy("loan_id").orderBy("due_date", "instalment_id").rowsBetween(Window.unboundedPreceding, 0)
-    due = table(spark, base_dir, "instalments").withColumn("open", open_cents).withColumn("reach", F.sum("open").over(order))
-    # Going down from the greatest sum, the earliest day seen so far is the first that
-    # reaches an instalment's sum; days come before instalments with the same sum.
-    rows = by_day.withColumn("kind", F.lit(0)).unionByName(due.withColumn("kind", F.lit(1)), allowMissingColumns=True)
-    down = Window.partitionBy("loan_id").orderBy(F.desc("reach"), "kind").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("covered", F.min("paid_on").over(down)).where("kind = 1")
-    due_day = F.to_date("due_date")
-    covered = F.when(F.col("covered").isNotNull(), F.greatest("covered", due_day))
-    in_time = F.col("written_off_at").isNull() | (covered < F.to_date("written_off_at"))
-    settled = F.when(F.col("open") == 0, due_day).otherwise(F.when(in_time, covered))
-    return rows.select("instalment_id", "loan_id", due_day.alias("due_day"), (F.col("open") / 100).alias("shortfall"),
-                       settled.alias("settled_on"), F.datediff(settled, due_day).alias("days_late"))
+    """When each instalment was settled, and how many days late."""
+    paid = dedup.repayment_dedup(table(spark, base_dir, "repayments"))
+    return settlement(table(spark, base_dir, "instalments"), paid).drop("written_off_on")
 
 
 def vintage_delinquency(spark: SparkSession, base_dir: str) -> DataFrame:

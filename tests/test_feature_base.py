@@ -6,7 +6,7 @@ from curelens.operators.feature_base import feature_table
 
 
 def test_days_past_due_and_repayments(spark):
-    # Made-up loan for the test: disbursed 2026-01-01, instalments of 100 every 30 days.
+    # Made-up loan for the test: disbursed 2026-01-01, instalments of 100 on three days; the last is written off.
     loans = spark.createDataFrame(
         [(1, 9, dt.datetime(2026, 1, 1, 10), 1000.0, 180, 100.0, "EMI", 2000, None)],
         "loan_id long, user_id long, disbursed_at timestamp_ntz, principal double, tenure_days long, "
@@ -16,14 +16,19 @@ def test_days_past_due_and_repayments(spark):
         (2, 1, dt.datetime(2026, 3, 6, 9), dt.datetime(2026, 3, 6, 10), 100.0, "NACH", "BOUNCED", None),
     ], "repayment_id long, loan_id long, paid_at timestamp_ntz, received_at timestamp_ntz, amount double, "
        "channel string, status string, payment_ref string")
+    schedule = spark.createDataFrame([
+        (i, 1, dt.datetime(2026, month, day), 100.0, taken, gone)
+        for i, (month, day, taken, gone) in enumerate([(1, 31, 100.0, None), (3, 2, 0.0, None), (4, 1, 0.0, dt.datetime(2026, 4, 10))])],
+        "instalment_id long, loan_id long, due_date timestamp_ntz, due_amount double, collected_on_due double, written_off_at timestamp_ntz")
     rows = {r["FULL_DATE"].date(): r for r in
-            feature_table(loans, reps, dt.date(2026, 3, 1), dt.date(2026, 4, 15)).collect()}
-    # Due dates: day 30k after 2026-01-01 -> 01-31, 03-02, 04-01, ...; 03-02 is the first in the span.
+            feature_table(loans, reps, schedule, dt.date(2026, 3, 1), dt.date(2026, 4, 15)).collect()}
     assert dt.date(2026, 3, 2) not in rows            # due that day: not yet overdue
     assert rows[dt.date(2026, 3, 3)]["ASONDATE_DPD"] == 1
     assert dt.date(2026, 3, 5) not in rows            # paid on 03-05
     assert rows[dt.date(2026, 4, 2)]["ASONDATE_DPD"] == 1
+    assert dt.date(2026, 4, 9) in rows and dt.date(2026, 4, 10) not in rows
     r = rows[dt.date(2026, 4, 2)]
+    assert (r["AMOUNT"], r["INSTANCE_NUMBER"], r["TOTAL_EXPECTED_AMOUNT"]) == ("100.00", 3, 300.0)
     assert r["NACH_REPAYMENTS_UNTIL_NOW"] == 100.0 and r["TOTAL_REPAYMENTS_UNTIL_NOW"] == 100.0
     assert r["NUM_NACH_BOUNCE_UNTIL_NOW"] == 1 and r["NUM_NACH_BOUNCE_LAST30_DAYS"] == 1
     assert r["DAYS_SINCE_LAST_PAYMENT"] == "28"
@@ -37,9 +42,10 @@ def test_wide_history_columns_equal_long_form_operators(spark, sf0001):
     from curelens.operators import dedup, feature_base as FB, history as H
     loans = spark.read.parquet(os.path.join(sf0001, "loans.parquet"))
     reps = dedup.repayment_dedup(spark.read.parquet(os.path.join(sf0001, "repayments.parquet")))
+    due = spark.read.parquet(os.path.join(sf0001, "instalments.parquet"))
     start, end = dt.date(2026, 3, 1), dt.date(2026, 6, 1)
-    wide = FB.feature_table(loans, reps, start, end).withColumn("day", F.to_date("FULL_DATE"))
-    hin = FB.build_features(loans, reps, start, end).select(
+    wide = FB.feature_table(loans, reps, due, start, end).withColumn("day", F.to_date("FULL_DATE"))
+    hin = FB.build_features(loans, reps, due, start, end).select(
         F.col("loan_id").alias("LOAN_ID"), "day", "dnum", "ASONDATE_DPD")
     names = dict(zip(H.LEVELS, ("1", "2", "3", "4", "5", "10", "10PLUS")))
     ent, since = H.rolling_dpd_entries(hin), H.days_since_level(hin)
@@ -50,3 +56,17 @@ def test_wide_history_columns_equal_long_form_operators(spark, sf0001):
                        | (F.col("until_now") != F.col(f"WENT_INTO_DPD{nm}_UNTIL_NOW"))).count() == 0
         d = since.where(F.col("level") == lv).join(wide, ["LOAN_ID", "day"])
         assert d.where(~F.col("days_ago").cast("long").eqNullSafe(F.col(f"DAYS_AGO_INDPD{nm}"))).count() == 0
+
+
+def test_rebuilt_rows_match_the_feature_table(spark, sf001):
+    from pyspark.sql import functions as F
+    from curelens.operators import dedup
+    from curelens.plans import activity, features
+    from curelens.plans.common import table
+    built = features.feature_base_build(spark, sf001).withColumn("day", F.to_date("FULL_DATE")).cache()
+    given = dedup.daily_rows(table(spark, sf001, "loan_features").select("LOAN_ID", "FULL_DATE", "LOADED_AT", F.col("ASONDATE_DPD").alias("dpd")))
+    both = built.join(given.select("LOAN_ID", "day", "dpd"), ["LOAN_ID", "day"], "full")
+    assert both.count() == given.count() and both.where(F.col("ASONDATE_DPD").eqNullSafe(F.col("dpd"))).count() == given.count()
+    known = activity.message_activity(spark, sf001).join(built.select("USER_ID", "day", F.col("NO_OF_TOTAL_SMS").alias("n")), ["USER_ID", "day"])
+    assert known.count() > 0 and known.where(~F.col("n").eqNullSafe(F.col("NO_OF_TOTAL_SMS"))).count() == 0
+    assert len(set(built.columns)) == len(built.columns) > 150
