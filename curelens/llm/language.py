@@ -116,21 +116,27 @@ def mixtures(model: LanguageModel, texts: list[str]) -> tuple[np.ndarray, np.nda
     """The proportions of each text's languages, one column each and the last for none of them,
     and by how much log-likelihood that last one beats all languages, in the stretches where it does.
 
-    Every text is fitted with all languages first, then with only its 1, 2, ... strongest.
-    The set whose log-likelihood is greatest after :data:`PENALTY` is kept.
+    Every text is fitted with all languages first, then with only its 1, 2, ... strongest, until
+    one more no longer raises the log-likelihood by :data:`PENALTY`.  So a text in few languages
+    costs little more if many are known.
     """
     scores = [_stretch_scores(model, text) for text in texts]
     starts = np.cumsum([0, *map(len, scores[:-1])])
     sizes = np.array([len(x) for x in scores])
     flat = np.concatenate(scores).astype(np.float64)
-    full, likelihood = _fit(flat, starts, np.ones((len(texts), flat.shape[1])))
-    rank = np.argsort(np.argsort(-full, axis=1, kind="stable"), axis=1)
+    full, _ = _fit(flat, starts, np.ones((len(texts), flat.shape[1])))
+    order = np.argsort(-full, axis=1, kind="stable")
     price = PENALTY * np.log2(1 + sizes)
-    best, value = full, likelihood - price * flat.shape[1]
-    for size in range(1, flat.shape[1]):
-        shares, likelihood = _fit(flat, starts, (rank < size).astype(float))
-        better = likelihood - price * size > value
-        best, value = np.where(better[:, None], shares, best), np.where(better, likelihood - price * size, value)
+    best, value, rising = np.zeros_like(full), np.full(len(texts), -np.inf), np.ones(len(texts), bool)
+    for size in range(1, flat.shape[1] + 1):
+        strongest = order[:, :size]
+        shares, likelihood = _fit(np.take_along_axis(flat, np.repeat(strongest, sizes, axis=0), axis=1), starts, np.ones((len(texts), size)))
+        rising &= likelihood - price * size > value
+        if not rising.any():
+            break
+        value = np.where(rising, likelihood - price * size, value)
+        best[rising] = 0
+        best[np.flatnonzero(rising)[:, None], strongest[rising]] = shares[rising]
     foreign = (flat[:, -1] - flat[:, :-1].max(axis=1, initial=-np.inf)).clip(min=0)
     return best, np.add.reduceat(foreign, starts)
 

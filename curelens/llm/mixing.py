@@ -8,6 +8,8 @@ from curelens.llm.components import stored
 
 #: Exponents tried at once; each round narrows the range to one of their gaps.
 EXPONENTS = 32
+#: Above 1 large sources gain; at this exponent the largest one is nearly all of the mixture.
+MOST_EXPONENT = 64.0
 ROUNDS = 5
 #: A plan with so few rows (about 40 bytes each) is sent to all executors.
 BROADCAST_ROWS = 100_000
@@ -24,20 +26,27 @@ def _figures(totals: DataFrame, exponents: list[float]) -> dict[float, tuple[flo
     table = totals.select("share", F.explode(F.array(*map(F.lit, exponents))).alias("exponent"))
     raised, repeats = F.pow("share", "exponent"), F.pow("share", F.col("exponent") - 1)
     rows = table.groupBy("exponent").agg(
-        F.log(F.sum(raised)) - F.sum(raised * F.col("exponent") * F.log("share")) / F.sum(raised), F.max(repeats) / F.min(repeats))
+        F.log(F.sum(raised)) - F.sum(raised * F.col("exponent") * F.log("share")) / F.sum(raised), F.try_divide(F.max(repeats), F.min(repeats)))
     return {exponent: (entropy, spread) for exponent, entropy, spread in rows.collect()}
 
 
 def solve_exponent(totals: DataFrame, target_entropy: float | None, most_repeats: float | None) -> float:
-    """The smallest exponent from 0 to 1 that meets the limits.
+    """The smallest exponent that meets the limits.
 
     Entropy and repetition both fall as the exponent grows from 0 (equal weights) to 1 (the
-    corpus as it is).  The range is cut into ``EXPONENTS`` gaps at a time instead of two.
+    corpus as it is).  Beyond 1 entropy falls further, but repetition rises again.  Limits that no
+    exponent meets raise an error.  The range is cut into ``EXPONENTS`` gaps at a time instead of two.
     """
-    def meets(entropy: float, spread: float) -> bool:
-        return (target_entropy is None or entropy <= target_entropy) and (most_repeats is None or spread <= most_repeats)
+    def meets(entropy: float, spread: float | None) -> bool:
+        return (target_entropy is None or entropy <= target_entropy) and (
+            most_repeats is None or high > 1 or spread is not None and spread <= most_repeats)
 
     low, high = 0.0, 1.0
+    ends = _figures(totals, [1.0, MOST_EXPONENT])
+    if ends and not meets(*ends[1.0]):
+        low, high = 1.0, MOST_EXPONENT
+        if not meets(*ends[MOST_EXPONENT]):
+            raise ValueError(f"no weights of these sources have an entropy of {target_entropy} or less")
     for _ in range(ROUNDS):
         tried = [low + (high - low) * i / EXPONENTS for i in range(EXPONENTS + 1)]
         figures = _figures(totals, tried)
@@ -45,6 +54,8 @@ def solve_exponent(totals: DataFrame, target_entropy: float | None, most_repeats
         low, high = tried[max(at - 1, 0)], tried[at]
         if at == 0:
             break
+    if low >= 1 and most_repeats is not None and not (_figures(totals, [high])[high][1] or float("inf")) <= most_repeats:
+        raise ValueError(f"an entropy of {target_entropy} needs more than {most_repeats} repeats")
     return high
 
 
@@ -92,13 +103,18 @@ def _block(blocks: int, seed: int) -> Column:
 def mix(documents: DataFrame, plan: DataFrame, blocks: int = 256, seed: int = 0) -> DataFrame:
     """``documents`` repeated as the plan says, with ``blocks`` and ``seed`` as in :func:`mix_plan`.
 
-    Adds ``mix_copy``, from 0 up, and ``mix_weight``, the weight of the source.
+    Adds ``mix_copy``, from 0 up, and ``mix_weight``, the weight of the source; columns of these
+    names that the documents have already are replaced, and others may have any name.  Rows that
+    repeat each other are used equally often.
     """
-    plan = stored(plan.filter("copies > 0"), "plan").select(
-        F.col("source").alias("mix_source"), F.col("block").alias("mix_block"), F.col("weight").alias("mix_weight"), "copies")
+    made = ("mix_weight", "mix_copy")
+    kept = [column for column in documents.columns if column not in made]
+    prefix = "_" * (1 + max((len(column) for column in kept), default=0))  # longer than any name there is
+    source, block, place, copies, weight = (prefix + name for name in ("source", "block", "place", "copies", "weight"))
+    plan = stored(plan.filter("copies > 0"), "plan").toDF(source, block, weight, copies)
     if plan.count() <= BROADCAST_ROWS:
         plan = F.broadcast(plan)
-    placed = documents.withColumn("mix_place", _block(blocks, seed))
-    joined = placed.join(plan, F.col("source").eqNullSafe(F.col("mix_source")) & (F.col("mix_place") == F.col("mix_block")))
-    copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1)).alias("mix_copy")
-    return joined.select(*documents.columns, "mix_weight", copy)
+    placed = documents.select(*[F.col(f"`{column}`") for column in kept], _block(blocks, seed).alias(place))
+    joined = placed.join(plan, F.col("source").eqNullSafe(F.col(source)) & (F.col(place) == F.col(block)))
+    return joined.select(*[F.col(f"`{column}`") for column in kept], F.col(weight).alias("mix_weight"),
+                         F.explode(F.sequence(F.lit(0), F.col(copies) - 1)).alias("mix_copy"))

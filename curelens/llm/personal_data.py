@@ -33,13 +33,14 @@ LINKED = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+|\+?[0-
 SORT = r"(?i:[ _-]?(?:no\.|(?:access|number|no|id|key|code)(?![a-z]))){0,2}"
 VALUE = re.compile(SORT + r"[\"']? ?[:=#]? ?[\"']?"
                    r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b|[A-Za-z0-9][A-Za-z0-9_/+-]{6,})")
-#: A secret that is assigned: all that stands in quotes, or up to white space or a separator.
-SECRET = re.compile(SORT + r"[\"']? ?[:=] ?(?:\"([^\"\n]{4,})\"|'([^'\n]{4,})'|([^\s\"'<>,;&]{3,}[^\s\"'<>,;&.)]))")
+#: A secret that is assigned: all that stands in quotes, or up to white space or a separator.  A plain
+#: word that another one follows begins a sentence.
+SECRET = re.compile(SORT + r"[\"']? ?[:=] ?(?:\"([^\"\n]{4,})\"|'([^'\n]{4,})'|(?![A-Za-z]+ +[A-Za-z])([^\s\"'<>,;&]{3,}[^\s\"'<>,;&.)]))")
 #: A token, with or without dots inside.
 TOKEN = re.compile(SORT + r"[\"']? ?[:=]? ?(?:Bearer )?[\"']?([A-Za-z0-9](?:\.?[A-Za-z0-9_/+-]){6,}=*)")
 SCHEMES = ("http://", "https://", "ftp://", "sftp://", "ssh://", "mailto:", "tel:", "sms:")
-SECRETS, TOKENS = ("password", "passwd", "secret"), ("token", "api_key", "apikey")
-CUES = ("iban", "account", "acct", "passport", "ssn", "customer", *SECRETS, *TOKENS)
+SECRETS, TOKENS = ("password", "passwd", "secret"), ("token", "api_key", "api-key", "apikey")
+CUES = ("iban", "account", "acct", "passport", "ssn", "customer", *SECRETS, *TOKENS, "apiKey")
 
 
 @cache
@@ -92,6 +93,11 @@ def _is_account(value: str) -> bool:
     return sum(char in string.digits for char in value) >= 4
 
 
+def _is_token(value: str) -> bool:
+    """With digits among its letters, or longer than words are."""
+    return sum(char in string.digits for char in value) >= 2 or len(value) >= 24
+
+
 class _Finder:
     """The spans of one text; ``after`` holds for each kind where the next one may begin."""
 
@@ -133,10 +139,12 @@ class _Finder:
 
     def cue(self, place: int, end: int) -> None:
         before = self.text[place - 1:place]
-        if place >= self.after["account"] and not before.isalnum() and not self.text[end:end + 1].isalpha():
+        inner = before.islower() and self.text[place].isupper()  # as in accessToken
+        if place >= self.after["account"] and (inner or not before.isalnum()) and not self.text[end:end + 1].isalpha():
             word = self.text[place:end].lower()
             if word not in SECRETS or not self.take("account", SECRET.match(self.text, end), bool):
-                self.take("account", (VALUE if word not in SECRETS + TOKENS else TOKEN).match(self.text, end), _is_account)
+                pattern, valid = (TOKEN, _is_token) if word in TOKENS else (TOKEN if word in SECRETS else VALUE, _is_account)
+                self.take("account", pattern.match(self.text, end), valid)
 
 
 def find(text: str | None) -> dict[str, list[tuple[int, int]]]:
@@ -159,7 +167,8 @@ def listed(spans: dict[str, list[tuple[int, int]]], kinds: tuple[str, ...] = KIN
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """Personal data in every document: ``doc_id``, the number of spans of each kind, ``base``
-    (the spans of the first four kinds as text) and ``spans`` (those of all kinds)."""
+    (the spans of the first four kinds as text) and ``spans`` (those of all kinds).  Repeated rows
+    give repeated rows, and an empty table gives none."""
     def rows(values: Iterator[tuple]) -> Iterator[tuple]:
         for doc_id, text in values:
             spans = find(text)

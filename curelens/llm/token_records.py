@@ -195,16 +195,19 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
         for part, path, held in _files(values):
             system, base = fs.FileSystem.from_uri(f"{root}/records")
             with system.open_input_stream(f"{base}/{path}") as stream:
-                start = 0
+                start = place = 0
                 for group in _spans(held):
                     frames, payloads, sizes, sums = [], [], [], []
-                    for doc_id, _, _, width in group:
+                    for doc_id, offset, _, width in group:
+                        if offset != place:
+                            raise ValueError(f"the index does not fit {path}")
                         head = stream.read(12)
                         size, check = struct.unpack("<QI", head)
                         payloads.append(stream.read(size))
                         sizes.append(head[:8])
                         sums.append((check, struct.unpack("<I", stream.read(4))[0]))
                         frames.append((doc_id, width))
+                        place += size + 16
                     if sums != list(zip(masked_checksums(sizes), masked_checksums(payloads))):
                         raise ValueError(f"damaged record in {path}")
                     for (doc_id, width), payload in zip(frames, payloads):
@@ -216,6 +219,34 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     return read.join(files, "part").select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
 
 
+def fetch_records(spark: SparkSession, folder: str, wanted: DataFrame) -> DataFrame:
+    """``doc_id`` and ``ids`` of the records of the wanted ``doc_id`` alone.
+
+    Each record is read at its offset, whatever lies before it, and its checksums are verified.
+    Documents without a record are left out; a document with several records has a row for each.
+    """
+    root = folder if "://" in folder or folder.startswith("file:") else f"file://{os.path.abspath(folder)}"
+    index = spark.read.schema(INDEX).parquet(f"{folder}/index").join(wanted.select("doc_id").distinct(), "doc_id")
+    placed = index.select("part", "file", "doc_id", "offset", "id_bytes").repartition("file").sortWithinPartitions("file", "offset")
+
+    def rows(values: Iterator[tuple]) -> Iterator[tuple]:
+        for _, path, held in _files(values):
+            system, base = fs.FileSystem.from_uri(f"{root}/records")
+            with system.open_input_file(f"{base}/{path}") as stream:
+                for doc_id, offset, width in held:
+                    stream.seek(offset)
+                    head = stream.read(12)
+                    size, check = struct.unpack("<QI", head)
+                    if [check] != masked_checksums([head[:8]]):
+                        raise ValueError(f"no record at {offset} of {path}")
+                    payload = stream.read(size)
+                    if [struct.unpack("<I", stream.read(4))[0]] != masked_checksums([payload]):
+                        raise ValueError(f"damaged record in {path}")
+                    yield doc_id, np.frombuffer(payload, f"<u{width}").tolist()
+
+    return map_rows(placed, rows, "doc_id bigint, ids array<bigint>")
+
+
 def _files(values: Iterator[tuple]) -> Iterator[tuple[int, str, Iterator[tuple]]]:
     """The index rows of each file in turn."""
     from itertools import groupby

@@ -1,11 +1,17 @@
-"""Page text and benchmark search where earlier versions lost something."""
+"""Cases in which text, records, names or targets are easily lost."""
 
+import os
 import random
 import resource
+import time
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from curelens.llm import benchmark_overlap, block_labeller, html_blocks
+from curelens.llm import benchmark_overlap, block_labeller, html_blocks, language, mixing, personal_data, token_records
+from curelens.session import fresh_path
 
 
 @pytest.mark.parametrize("html, texts", [  # all made up
@@ -75,3 +81,56 @@ def test_passages_match_brute_force(spark, monkeypatch, at_once):
     for r in found:  # a passage may take in the spaces around it
         own = plain(wanted[r.item_id])
         assert sellers(own, f" {plain(texts[r.doc_id][r.start:r.end])} ") <= r.edits <= len(own) // 10
+
+
+@pytest.mark.parametrize("text, value", [  # all made up
+    ("apiKey=ab12cd34ef", "ab12cd34ef"), ("api-key: ab12cd34ef", "ab12cd34ef"), ("accessToken: ab12cd34ef", "ab12cd34ef"),
+    ("clientSecret = s3cr3t-thing", "s3cr3t-thing"), ("userPassword=hunter-two", "hunter-two"), ("The password: swordfish.", "swordfish"),
+    ("The secret: patience and practice", None), ("Password: Your password must be long", None), ("mytoken: ab12cd34ef", None)])
+def test_secrets_in_settings_and_prose(text, value):
+    assert [text[a:b] for a, b in personal_data.find(text)["account"]] == ([value] if value else [])
+
+
+def test_columns_of_any_name_can_be_mixed(spark):
+    rows = [(i, "some words here", "ab"[i % 3 == 0], 5, 6, 7, 8, 9) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies int, mix_copy int, block int, mix_source int, `a.b` int")
+    mixed = mixing.mix(docs, mixing.mix_plan(docs, most_repeats=1.0))
+    assert sorted(mixed.columns) == sorted([*docs.columns, "mix_weight"])
+    assert mixed.count() == 60 and mixed.where("copies = 5 and mix_copy = 0 and `a.b` = 9").count() == 60
+
+
+def test_entropy_below_the_corpus_is_met_or_refused(spark):
+    shares = np.array([0.7, 0.2, 0.1])
+    totals = spark.createDataFrame([(float(x),) for x in shares], "share double")
+    exponent = mixing.solve_exponent(totals, 0.4, None)
+    weights = shares**exponent / (shares**exponent).sum()
+    assert exponent > 1 and abs(-(weights * np.log(weights)).sum() - 0.4) < 1e-3
+    with pytest.raises(ValueError, match="repeats"):
+        mixing.solve_exponent(totals, 0.4, 1.5)
+    with pytest.raises(ValueError, match="entropy"):
+        mixing.solve_exponent(spark.createDataFrame([(0.5,), (0.5,)], "share double"), 0.4, None)
+
+
+def test_records_are_fetched_by_offset(spark, sf0001):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs, folder = spark.read.parquet(f"{sf0001}/documents.parquet"), fresh_path(spark, "records")
+    token_records.write_records(docs, folder, path, 2)
+    some = docs.where("doc_id % 3 = 1").orderBy(F.rand(1)).select("doc_id", "text")
+    plain = Tokenizer.from_file(path)
+    expected = {r.doc_id: [*plain.encode(r.text or "", add_special_tokens=False).ids, 2] for r in some.collect()}
+    assert {r.doc_id: r.ids for r in token_records.fetch_records(spark, folder, some).collect()} == expected and expected
+
+
+def test_many_languages_cost_little_more():
+    rng = np.random.default_rng(0)
+    texts = ["".join(rng.choice(list("abcdefgh "), 3000)) for _ in range(50)]
+    took = {}
+    for count in (4, 99):
+        model = language.LanguageModel([f"l{i:02}" for i in range(count)], np.log(rng.dirichlet(np.ones(language.BUCKETS), count + 1)).T.astype(np.float32))
+        runs = []
+        for _ in range(3):
+            began = time.perf_counter()
+            language.mixtures(model, texts)
+            runs.append(time.perf_counter() - began)
+        took[count] = min(runs)
+    assert took[99] < 30 * took[4]
