@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curelens.operators import change_points, cleaning, drift, ranking
-from curelens.operators.features import CATEGORICAL, NUMERICAL, ROW_KEYS, long_form
+from curelens.operators.features import CATEGORICAL, NUMERICAL, ROW_KEYS, FeatureSpec, long_form
 from curelens.plans.common import (BASELINE_END, BASELINE_START, SPLIT_DATE, master_scores,
                                    scored_rows, spec, table)
 from curelens.plans.features import split_parts
@@ -99,12 +99,14 @@ def feature_psi(spark: SparkSession, base_dir: str, split=SPLIT_DATE) -> DataFra
     return drift.binned_psi(values).select("feature", "psi", "bins")
 
 
-def information_value_screen(spark: SparkSession, base_dir: str, split=SPLIT_DATE,
-                             keep_at: float = IV_KEEP) -> DataFrame:
-    """Information value of each listed feature for the label on the training part."""
-    features, s = _numeric_long(spark, base_dir)
+def labelled_training_rows(features: DataFrame, split=SPLIT_DATE) -> DataFrame:
+    """The rows up to the split date whose outcome is known."""
     instant = dt.datetime.combine(as_date(split), dt.time())
-    train = split_parts(features, instant).where((F.col("part") == "train") & F.col("AUTO_CURE_FLAG").isNotNull())
+    return split_parts(features, instant).where((F.col("part") == "train") & F.col("AUTO_CURE_FLAG").isNotNull())
+
+
+def information_values(train: DataFrame, s: FeatureSpec) -> DataFrame:
+    """``(feature, iv)`` of the features for the label; none for a feature without rows."""
     train = train.withColumn("_label", F.col("AUTO_CURE_FLAG"))
     cats = s.of_type(CATEGORICAL)
     nums = s.not_of_type(CATEGORICAL)
@@ -125,7 +127,14 @@ def information_value_screen(spark: SparkSession, base_dir: str, split=SPLIT_DAT
     cat_binned = (long_form(wide, ["_label"], cats, "string")
                   .groupBy("feature", "_label", F.concat(F.lit("="), F.col("value")).alias("bin"))
                   .agg(F.count(F.lit(1)).alias("c")))
-    iv = drift.information_value(num_binned.unionByName(cat_binned), label="_label", weight="c")
+    return drift.information_value(num_binned.unionByName(cat_binned), label="_label", weight="c")
+
+
+def information_value_screen(spark: SparkSession, base_dir: str, split=SPLIT_DATE,
+                             keep_at: float = IV_KEEP) -> DataFrame:
+    """Information value of each listed feature for the label on the training part."""
+    features, s = _numeric_long(spark, base_dir)
+    iv = information_values(labelled_training_rows(features, split), s)
     listed = spark.createDataFrame([(i, n) for i, n in enumerate(s.names)], "ordinal int, feature string")
     return (F.broadcast(listed).join(iv, "feature", "left")
             .select("ordinal", "feature", F.coalesce("iv", F.lit(0.0)).alias("iv"))
