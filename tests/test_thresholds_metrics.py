@@ -149,8 +149,8 @@ def test_grouped_results_do_not_depend_on_partitioning(spark):
     a = sorted(ranking.roc_auc(df, ["g"]).collect())
     b = sorted(ranking.roc_auc(df.repartition(7), ["g"], ).collect())
     assert a == b
-    c = sorted(ranking.cumulative_distribution(ranking.score_distribution(df, ["g"]), ["g"], coarse_bins=3).collect())
-    d = sorted(ranking.cumulative_distribution(ranking.score_distribution(df, ["g"]), ["g"], coarse_bins=4096).collect())
+    c = sorted(ranking.cumulative_distribution(ranking.score_distribution(df, ["g"]), ["g"], octave_bins=1).collect())
+    d = sorted(ranking.cumulative_distribution(ranking.score_distribution(df, ["g"]), ["g"], octave_bins=4096).collect())
     assert c == d
 
 
@@ -168,3 +168,18 @@ def test_ks_statistic(spark):
     ks = ranking.ks_statistic(frame(spark, EIGHT)).first()
     # tpr - fpr peaks at 0.75 (score 0.75: tpr 3/4, fpr 1/4) and 0.375 (tpr 1, fpr 1/2)
     assert ks["ks"] == pytest.approx(0.5) and ks["ks_score"] == 0.375
+
+
+def test_crowded_scores_spread_over_bins_in_order(spark):
+    rng = np.random.default_rng(4)
+    edges = [-math.inf, -1e300, -2.0, -1e-300, 0.0, 5e-324, 1e-9, 0.25, np.nextafter(0.5, 0), 0.5, np.nextafter(0.5, 1), np.nextafter(1, 0),
+             1.0, np.nextafter(1, 2), 7.5, 1e300, math.inf]
+    scores = sorted({*edges, *rng.random(4000), *(rng.random(4000) * 1e-4), *(1 - rng.random(4000) * 1e-4), *rng.normal(0, 5, 4000)})
+    df = spark.createDataFrame([(float(s), int(rng.random() < 0.3)) for s in scores], SCHEMA)
+    bins = df.select("pred_pd", ranking._crowded_bin(F.col("pred_pd"), ranking.OCTAVE_BINS).alias("b")).orderBy("pred_pd").toPandas()
+    assert bins["b"].is_monotonic_increasing
+    crowd = bins[bins["pred_pd"].between(0, 1e-4)]
+    assert crowd["b"].value_counts().max() < len(crowd) / 100
+    cum = ranking.cumulative_distribution(ranking.score_distribution(df)).orderBy("score").toPandas()
+    labels = df.orderBy("pred_pd").toPandas()["label"].to_numpy()
+    assert (cum["cum_pos"].to_numpy() == labels[::-1].cumsum()[::-1]).all()
