@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curelens.sinks import files
 from curelens.sources import schemas
 
 CATALOG = "catalog:"
@@ -34,17 +35,30 @@ def check_schema(name: str, stored: StructType, declared: StructType) -> None:
         raise ValueError(f"table {name} differs from its declared schema: {'; '.join(faults)}")
 
 
+# Modification times of the tables whose stored columns were found right, by (session, path).
+_CHECKED: dict = {}
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one collections table from ``base_dir``, its declared columns only."""
+    """Read one collections table from ``base_dir``, its declared columns only.
+
+    A file or folder is opened to compare its columns once, and again after it has changed.
+    """
+    declared = schemas.TABLES.get(name)
     if base_dir.startswith(CATALOG):
         rows = spark.table(f"{base_dir[len(CATALOG):]}.{name}")
-    else:
-        rows = spark.read.parquet(table_path(base_dir, name))
-    declared = schemas.TABLES.get(name)
+        if declared is None:
+            return rows
+        check_schema(name, rows.schema, declared)
+        return rows.select(*[F.col(f"`{column}`") for column in declared.names])
+    path = table_path(base_dir, name)
     if declared is None:
-        return rows
-    check_schema(name, rows.schema, declared)
-    return rows.select(*[F.col(f"`{column}`") for column in declared.names])
+        return spark.read.parquet(path)
+    key, stamp = (id(spark), path), files.modified(spark, path)
+    if stamp is None or _CHECKED.get(key) != stamp:
+        check_schema(name, spark.read.parquet(path).schema, declared)
+        _CHECKED[key] = stamp
+    return spark.read.schema(declared).parquet(path)
 
 
 def as_date(value) -> dt.date:

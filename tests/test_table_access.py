@@ -23,6 +23,17 @@ def test_changed_columns_fail_the_read(spark, sf0001, change, fault):
         read_table(spark, folder, "loans")
 
 
+def test_table_is_checked_again_after_a_change(spark, sf0001):
+    folder, loans = tempfile.mkdtemp(prefix="curelens-schema-"), spark.read.parquet(f"{sf0001}/loans.parquet")
+    loans.write.parquet(f"{folder}/loans.parquet")
+    assert sorted(read_table(spark, folder, "loans").collect()) == sorted(read_table(spark, folder, "loans").collect()) != []
+    loans.limit(1).write.mode("append").parquet(f"{folder}/loans.parquet")
+    assert read_table(spark, folder, "loans").count() == loans.count() + 1
+    loans.drop("principal").write.mode("overwrite").parquet(f"{folder}/loans.parquet")
+    with pytest.raises(ValueError, match="principal is missing"):
+        read_table(spark, folder, "loans")
+
+
 def test_tables_by_name(spark, sf0001):
     spark.sql(f"CREATE DATABASE named_tables LOCATION '{tempfile.mkdtemp(prefix='curelens-db-')}'")
     for name in ("loan_features", "model_features", "feature_catalogue"):
