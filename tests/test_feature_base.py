@@ -70,3 +70,10 @@ def test_rebuilt_rows_match_the_feature_table(spark, sf001):
     known = activity.message_activity(spark, sf001).join(built.select("USER_ID", "day", F.col("NO_OF_TOTAL_SMS").alias("n")), ["USER_ID", "day"])
     assert known.count() > 0 and known.where(~F.col("n").eqNullSafe(F.col("NO_OF_TOTAL_SMS"))).count() == 0
     assert len(set(built.columns)) == len(built.columns) > 150
+
+
+def test_calendars_are_not_gathered_for_joins(spark, sf0001):
+    from curelens.plans import activity, features
+    for job in (features.feature_base_build, activity.message_activity, activity.ledger_customer_activity):
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
