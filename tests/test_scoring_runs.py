@@ -122,3 +122,22 @@ def test_external_scorer_matches_spark_expression(spark, sf001, model):
     joined = got.select("LOAN_ID", "LOADED_AT", "PRED_PD").join(want, ["LOAN_ID", "LOADED_AT"])
     assert got.count() == rows.count()
     assert joined.where(F.abs(F.col("PRED_PD") - F.col("w")) > 1e-9).count() == 0
+
+
+def test_boosting_reads_many_small_partitions_in_few_tasks(spark, monkeypatch):
+    from curelens.operators import model as M
+    from curelens.operators.features import NUMERICAL, FeatureSpec
+    from pyspark.sql import functions as F, types as T
+    read, fit = [], M.GBTClassifier.fit
+
+    def watched(self, data):
+        read.append((data.rdd.getNumPartitions(), data.count()))
+        return fit(self, data)
+
+    monkeypatch.setattr(M.GBTClassifier, "fit", watched)
+    rows = spark.range(0, 400, 1, 100).select(F.col("id").alias("X"), (F.col("id") % 2).alias("AUTO_CURE_FLAG"))
+    features = FeatureSpec(("X",), {"X": NUMERICAL}, {"X": T.LongType()})
+    M.train(rows, features, max_iter=1)
+    monkeypatch.setattr(M, "ROWS_A_TASK", 10)
+    M.train(rows, features, max_iter=1)
+    assert read == [(spark.sparkContext.defaultParallelism, 400), (40, 400)]
