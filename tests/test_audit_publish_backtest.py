@@ -114,3 +114,22 @@ def test_later_rows_do_not_change_earlier_weeks(spark, sf001, report):
     assert [tuple(r)[:4] for r in changed[:2]] == [tuple(r)[:4] for r in report[:2]]
     for old, new in zip(report[:2], changed[:2]):
         assert abs(old["auc_retrained"] - new["auc_retrained"]) < 0.02
+
+
+def test_backtest_reads_its_rows_in_few_tasks(spark, sf0001, monkeypatch):
+    from curelens.operators import model as M
+    from curelens.plans.backtest import walk_forward_backtest
+    read, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+
+    def watched(rows, *args, **kwargs):
+        read.append(rows.rdd.getNumPartitions())
+        raise InterruptedError
+
+    monkeypatch.setattr(M, "train", watched)
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        with pytest.raises(InterruptedError):
+            walk_forward_backtest(spark, sf0001)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert read and max(read) <= spark.sparkContext.defaultParallelism
