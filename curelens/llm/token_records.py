@@ -19,6 +19,8 @@ from collections.abc import Iterator
 from functools import cache, lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
@@ -26,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from curelens.llm.checksums import masked_checksums
 from curelens.llm.rows import map_rows
 
-CHARS_AT_ONCE = 1 << 20
+CHARS_AT_ONCE = 1 << 22
 BYTES_AT_ONCE = 1 << 22
 #: Bounds the memory for words whose ids are kept, to about 200 MB.
 WORDS_KEPT = 1_000_000
@@ -97,22 +99,36 @@ class Encoder:
         """The ids of each text, as packed integers of ``dtype``."""
         if not self.by_word:
             return [self._whole(text) for text in texts]
-        apart = [any(token in text for token in self.added) for text in texts]
-        split = [[""] if whole else text.split(" ") for text, whole in zip(texts, apart)]
-        if len(self.words) > WORDS_KEPT:
-            self.words.clear()
-        firsts = [words.pop(0) for words in split]
-        self._learn(set().union(*split).difference(self.words))
-        encoded, known = [], self.words.__getitem__
-        for text, whole, first, words in zip(texts, apart, firsts, split):
-            try:
-                if whole or words and (not first or first[-1].isspace()):
-                    encoded.append(self._whole(text))
-                else:
-                    encoded.append(self._whole(first) + b"".join(map(known, words)))
-            except TypeError:  # a word that cannot be encoded apart from its neighbours
-                encoded.append(self._whole(text))
-        return encoded
+        firsts, rests = [], []
+        for text in texts:
+            first, space, rest = text.partition(" ")
+            whole = any(token in text for token in self.added) or space and (not first or first[-1].isspace())
+            firsts.append(text if whole else first)
+            rests.append(rest if space and not whole else None)
+        # Arrow numbers the distinct words and later joins their ids, so Python sees each word once.
+        split = pc.split_pattern(pa.array(rests, pa.large_string()), " ")
+        numbered = split.flatten().dictionary_encode()
+        ids = self._ids(numbered.dictionary.to_numpy(zero_copy_only=False).tolist()).take(numbered.indices)
+        lengths = pc.fill_null(pc.list_value_length(split), 0).to_numpy()
+        ends = np.cumsum(lengths)
+        missing = np.flatnonzero(ids.is_null().to_numpy(zero_copy_only=False)) if ids.null_count else np.empty(0, int)
+        # Texts with a word that cannot be encoded apart from its neighbours.
+        for i in set(np.searchsorted(ends, missing, "right").tolist()):
+            firsts[i], rests[i] = texts[i], None
+        if not len(ids):
+            return list(map(self._whole, firsts))
+        _, offsets, data = ids.buffers()
+        places = np.frombuffer(offsets, np.int64)[ids.offset:]
+        data = memoryview(data or b"")
+        spans = zip(firsts, rests, places[ends - lengths].tolist(), places[ends].tolist())
+        return [self._whole(first) + (b"" if rest is None else data[a:b]) for first, rest, a, b in spans]
+
+    def _ids(self, words: list[str]) -> pa.Array:
+        """The ids of distinct words, null for those that cannot be encoded apart."""
+        if len(self.words) > WORDS_KEPT:  # the words at hand include the most frequent ones
+            self.words = {word: self.words[word] for word in words if word in self.words}
+        self._learn(set(words).difference(self.words))
+        return pa.array(list(map(self.words.__getitem__, words)), pa.large_binary())
 
 
 @cache
@@ -126,7 +142,7 @@ def _batches(values: Iterator[tuple]) -> Iterator[list[tuple]]:
     for value in values:
         held.append(value)
         chars += len(value[1] or "")
-        if chars > CHARS_AT_ONCE or len(held) >= 1000:
+        if chars > CHARS_AT_ONCE or len(held) >= 10_000:
             yield held
             held, chars = [], 0
     if held:

@@ -229,6 +229,17 @@ def test_word_by_word_encoding_is_exact():
     assert [np.frombuffer(ids, encoder.dtype).tolist() for ids in encoder.encode(texts)] == expected
 
 
+def test_full_word_store_keeps_the_words_at_hand(monkeypatch):
+    encoder = token_records.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder.encode(["so the cat sat"])
+    learned, learn = [], encoder._learn
+    monkeypatch.setattr(token_records, "WORDS_KEPT", 1)
+    monkeypatch.setattr(encoder, "_learn", lambda words: (learned.append(words), learn(words)))
+    ids = encoder.encode(["so the cat ran"])
+    assert learned == [{"ran"}] and set(encoder.words) == {"the", "cat", "ran"}
+    assert encoder.tokenizer.decode(np.frombuffer(ids[0], encoder.dtype).tolist()) == "so the cat ran"
+
+
 def test_checksum_of_the_standard_text():
     crc = 0xE3069283  # CRC-32C of the digits 1 to 9
     assert checksums.masked_checksums([b"123456789"]) == [((crc >> 15 | crc << 17) + checksums.MASK_DELTA) & 0xFFFFFFFF]
